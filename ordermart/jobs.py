@@ -12,9 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import checks
-from ordermart.plans import increments, load, profiling, reports, stage, unnest, warehouse
+from ordermart.plans import (
+    estimates,
+    identities,
+    increments,
+    load,
+    profiling,
+    ratings,
+    reports,
+    stage,
+    unnest,
+    warehouse,
+)
 from ordermart.schema import SPECS
 from ordermart.session import scratch_path
+from ordermart.sources import csv, jdbc, json_feed
 from ordermart.sources.tables import read_order_docs, read_table
 
 
@@ -311,3 +323,79 @@ def load_daily_batches(spark: SparkSession, data_dir: str, warehouse_dir: str |
         target = scratch_path(spark, "warehouse")
         load.seed_warehouse(stored_snapshot(spark, data_dir), target)
     return load.load_daily_batches(_docs(spark, data_dir), target)
+
+
+# --- sources and sinks ------------------------------------------------------
+
+def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON line of the landing feed, marked corrupt or summarized."""
+    return json_feed.scan_json(read_table(spark, data_dir, "order_feed"))
+
+
+def ingest_order_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the landing feed, skip repeats, quarantine unreadable lines and write typed documents.
+
+    Returns a summary of the written documents.
+    """
+    target = out_dir or scratch_path(spark, "ingest")
+    docs, quarantine = json_feed.ingest_feed(read_table(spark, data_dir, "order_feed"))
+    docs.write.mode("append").parquet(f"{target}/documents")
+    quarantine.write.mode("append").parquet(f"{target}/quarantine")
+    return json_feed.ingest_summary(spark.read.parquet(f"{target}/documents"))
+
+
+def sink_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the customer table as CSV and read it back with its own schema."""
+    target = path or scratch_path(spark, "dim_customer-csv")
+    customers = dim_customer(spark, data_dir)
+    csv.write_csv(customers, target)
+    return csv.read_csv(spark, target, SPECS["dim_customer"].struct_type())
+
+
+def sink_jdbc(spark: SparkSession, data_dir: str, url: str, properties: dict[str, str]) -> DataFrame:
+    """Append the product table to the JDBC table ``dim_product``, skipping stored keys."""
+    return jdbc.append_new_rows(dim_product(spark, data_dir), url, "dim_product",
+                                ["product_id"], properties)
+
+
+def create_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Create absent warehouse tables; without a folder, start from the stored snapshot."""
+    target = warehouse_dir
+    if target is None:
+        target = scratch_path(spark, "warehouse")
+        load.seed_warehouse(stored_snapshot(spark, data_dir), target)
+    return load.create_tables(spark, target)
+
+
+# --- estimates, identities and models --------------------------------------
+
+def _sales_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    docs = _docs(spark, data_dir)
+    cats = warehouse.build_dim_category(docs)
+    return warehouse.build_fact_sales(docs), warehouse.build_dim_product(docs, cats), cats
+
+
+def approx_distinct_customers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per product category."""
+    return estimates.approx_distinct_customers_by_category(*_sales_model(spark, data_dir))
+
+
+def approx_net_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of net amount per sale per category."""
+    return estimates.approx_net_quantiles_by_category(*_sales_model(spark, data_dir))
+
+
+def approx_top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products taking at least one percent of all units sold."""
+    return estimates.approx_top_products_by_units(warehouse.build_fact_sales(_docs(spark, data_dir)))
+
+
+def merge_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids grouped transitively by shared e-mail address."""
+    return identities.merge_identities(_docs(spark, data_dir))
+
+
+def predict_review_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out reviews with received and predicted ratings."""
+    reviews = warehouse.build_dim_product_review(_docs(spark, data_dir))
+    return ratings.predict_review_rating(reviews)

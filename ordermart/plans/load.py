@@ -146,8 +146,8 @@ def load_warehouse_quarantine(docs: DataFrame, warehouse_dir: str) -> DataFrame:
 
     Returns (table_name, loaded_rows, quarantined_rows) for all nine tables.
     """
-    flagged = flag_rows(stage(build_warehouse(docs)))
-    return write_with_quarantine(flagged, warehouse_dir)
+    flagged = flag_rows(build_warehouse(docs))
+    return write_with_quarantine(flagged, warehouse_dir).checkpoint(eager=True)
 
 
 def reload_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -162,10 +162,19 @@ def reload_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
 
     spark = docs.sparkSession
     stored = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
-    before = {name: (df.count() if df is not None else 0) for name, df in stored.items()}
     present = {name: df for name, df in stored.items() if df is not None}
-    flagged = flag_rows(stage(increment(docs, stored)), stored_keys=present)
-    counts = write_with_quarantine(flagged, warehouse_dir)
+    sizes = [df.agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
+             .select(F.lit(name).alias("table_name"), "stored_rows") for name, df in present.items()]
+    before = {name: 0 for name in SPECS}
+    if sizes:
+        union = sizes[0]
+        for s in sizes[1:]:
+            union = union.unionByName(s)
+        before.update({r["table_name"]: r["stored_rows"] for r in union.collect()})
+    # flag_rows materializes every new table before the first write, so the
+    # appends below never feed back into the rows being computed.
+    flagged = flag_rows(increment(docs, stored), stored_keys=present)
+    counts = write_with_quarantine(flagged, warehouse_dir).checkpoint(eager=True)
     stored_rows = spark.createDataFrame(list(before.items()), "table_name string, stored_rows bigint")
     return stored_rows.join(counts, "table_name").select(
         "table_name", "stored_rows", "loaded_rows", "quarantined_rows")
