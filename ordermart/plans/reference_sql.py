@@ -1,0 +1,453 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns.
+
+These are test oracles, written independently of the Spark plans: they run
+over the landing tables registered as views under their own names
+(``order_docs``, ``flat_stage``, ``wh_category``, ...) and use window
+functions over explicit document order instead of the library's operators.
+Names equal ignoring case and accents are compared as
+``lower(strip_accents(name))``.
+"""
+
+from __future__ import annotations
+
+# White space stripped from tag ends: the Unicode White_Space characters
+# (tab to carriage return, space, U+0085, U+00A0, U+1680, U+2000 to U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000) plus U+001C to U+001F.
+_WS = r"[\t-\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _dec(expr: str, p: int, s: int) -> str:
+    """Round a double half away from zero from its shortest text; overflow gives null."""
+    return f"TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL({p},{s}))"
+
+
+_LINES = """
+lines AS (
+  SELECT batch_date, received_at, id, customer,
+         generate_subscripts(products, 1) - 1 AS line_pos, unnest(products) AS line
+  FROM order_docs
+)"""
+
+_CATEGORIES = """
+cat_src AS (
+  SELECT line.category AS name, lower(strip_accents(line.category)) AS k,
+         batch_date, received_at, id, line_pos FROM lines
+),
+cat_first AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY batch_date, received_at, id, line_pos, name) AS rn
+  FROM cat_src
+),
+dim_category AS (
+  SELECT CAST(row_number() OVER (ORDER BY batch_date, received_at, id, line_pos, name) AS INTEGER) AS category_id,
+         name AS category_name
+  FROM cat_first WHERE rn = 1
+)"""
+
+_TAGS = f"""
+tag_raw AS (
+  SELECT line.id AS product_id, batch_date, received_at, id, line_pos,
+         generate_subscripts(line.tags, 1) AS tag_pos, unnest(line.tags) AS raw
+  FROM lines
+),
+tag_src AS (
+  SELECT *, regexp_replace(raw, '^{_WS}+|{_WS}+$', '', 'g') AS tag FROM tag_raw
+),
+tag_clean AS (
+  SELECT *, lower(strip_accents(tag)) AS k FROM tag_src WHERE tag IS NOT NULL AND length(tag) > 0
+),
+tag_first AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY batch_date, received_at, id, line_pos, tag_pos, tag) AS rn
+  FROM tag_clean
+),
+dim_tag AS (
+  SELECT CAST(row_number() OVER (ORDER BY tag) AS INTEGER) AS tag_id, tag AS tag_name
+  FROM tag_first WHERE rn = 1
+)"""
+
+_PRODUCTS = f"""
+prod_first AS (
+  SELECT line, row_number() OVER (PARTITION BY line.id ORDER BY batch_date, received_at, id, line_pos) AS rn
+  FROM lines
+),
+dim_product AS (
+  SELECT line.id AS product_id, line.title AS product_title, line.description AS product_description,
+         {_dec('line.price', 10, 2)} AS product_price, {_dec('line.rating', 3, 2)} AS product_rating,
+         line.stock AS product_stock, {_dec('line.weight', 10, 2)} AS product_weight,
+         {_dec('line.dimensions.height', 10, 2)} AS product_height,
+         {_dec('line.dimensions.width', 10, 2)} AS product_width,
+         {_dec('line.dimensions.depth', 10, 2)} AS product_depth,
+         line.sku AS product_sku, c.category_id
+  FROM prod_first p
+  LEFT JOIN dim_category c
+    ON lower(strip_accents(p.line.category)) IS NOT DISTINCT FROM lower(strip_accents(c.category_name))
+  WHERE rn = 1
+)"""
+
+_FACT = f"""
+sale_src AS (
+  SELECT id AS order_key, line.id AS product_id, customer.id AS customer_id, line.quantity AS quantity,
+         line.total AS total, line.discountedTotal AS disc, batch_date, received_at, id, line_pos
+  FROM lines
+),
+sale_first AS (
+  SELECT *, row_number() OVER (PARTITION BY order_key, product_id, customer_id, quantity, total, disc
+                               ORDER BY batch_date, received_at, id, line_pos) AS rn
+  FROM sale_src
+),
+fact_sales AS (
+  SELECT row_number() OVER (ORDER BY batch_date, received_at, id, line_pos) AS sale_id,
+         CAST(order_key AS VARCHAR) AS order_id, product_id, customer_id, quantity,
+         {_dec('total', 10, 2)} AS sales_total, {_dec('disc', 10, 2)} AS discount_total
+  FROM sale_first WHERE rn = 1
+)"""
+
+_REVIEWS = f"""
+rev_lines AS (
+  SELECT batch_date, received_at, id, line_pos, line.id AS product_id,
+         CASE WHEN len(coalesce(line.reviews, [])) = 0 THEN [NULL] ELSE line.reviews END AS rs
+  FROM lines
+),
+rev_src AS (
+  SELECT batch_date, received_at, id, line_pos, product_id,
+         generate_subscripts(rs, 1) AS review_pos, unnest(rs) AS r
+  FROM rev_lines
+),
+rev_first AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id, r.rating, r.comment, r.date, r.reviewerName, r.reviewerEmail
+                               ORDER BY batch_date, received_at, id, line_pos, review_pos) AS rn
+  FROM rev_src
+),
+dim_product_review AS (
+  SELECT row_number() OVER (ORDER BY batch_date, received_at, id, line_pos, review_pos) AS review_id,
+         product_id, {_dec('r.rating', 3, 2)} AS review_rating, r.comment AS review_comment,
+         CASE WHEN regexp_matches(r.date,
+              '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?$')
+              THEN CAST(try_strptime(substr(r.date, 1, 10), '%Y-%m-%d') AS DATE) END AS review_date,
+         r.reviewerName AS reviewer_name, r.reviewerEmail AS reviewer_email
+  FROM rev_first WHERE rn = 1
+)"""
+
+_CUSTOMERS = f"""
+cust_first AS (
+  SELECT customer.id AS customer_id, customer,
+         row_number() OVER (PARTITION BY customer.id ORDER BY batch_date, received_at, id) AS rn
+  FROM order_docs
+),
+cust AS (SELECT * FROM cust_first WHERE rn = 1),
+dim_customer_demo AS (
+  SELECT customer_id AS demographics_id,
+         CASE WHEN regexp_matches(customer.birthDate, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+              THEN CAST(try_strptime(customer.birthDate, '%Y-%m-%d') AS DATE) END AS customer_birthdate,
+         upper(substr(customer.gender, 1, 1)) || lower(substr(customer.gender, 2)) AS customer_gender,
+         customer.company.title AS customer_job
+  FROM cust
+),
+dim_address AS (
+  SELECT customer_id AS address_id, customer.address.address AS address_line,
+         customer.address.city AS city, customer.address.state AS state,
+         customer.address.postalCode AS postal_code, customer.address.country AS country,
+         {_dec('customer.address.coordinates.lat', 10, 6)} AS coordinates_lat,
+         {_dec('customer.address.coordinates.lng', 10, 6)} AS coordinates_lng
+  FROM cust
+),
+dim_customer AS (
+  SELECT customer_id, customer.firstName AS first_name, customer.lastName AS last_name,
+         customer.email AS email, customer_id AS demographics_id, customer_id AS address_id
+  FROM cust
+)"""
+
+_BRIDGE = """
+bridge_product_tag AS (
+  SELECT DISTINCT t.product_id, d.tag_id
+  FROM tag_clean t JOIN dim_tag d ON t.k = lower(strip_accents(d.tag_name))
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(p.strip("\n") for p in parts) + "\n"
+
+
+DIM_CATEGORY_SQL = _with(_LINES, _CATEGORIES) + "SELECT * FROM dim_category"
+DIM_TAG_SQL = _with(_LINES, _TAGS) + "SELECT * FROM dim_tag"
+DIM_PRODUCT_SQL = _with(_LINES, _CATEGORIES, _PRODUCTS) + "SELECT * FROM dim_product"
+BRIDGE_PRODUCT_TAG_SQL = _with(_LINES, _TAGS, _BRIDGE) + "SELECT * FROM bridge_product_tag"
+DIM_PRODUCT_REVIEW_SQL = _with(_LINES, _REVIEWS) + "SELECT * FROM dim_product_review"
+DIM_CUSTOMER_DEMO_SQL = _with(_CUSTOMERS) + "SELECT * FROM dim_customer_demo"
+DIM_ADDRESS_SQL = _with(_CUSTOMERS) + "SELECT * FROM dim_address"
+DIM_CUSTOMER_SQL = _with(_CUSTOMERS) + "SELECT * FROM dim_customer"
+FACT_SALES_SQL = _with(_LINES, _FACT) + "SELECT * FROM fact_sales"
+
+SALES_BY_CATEGORY_SQL = _with(_LINES, _CATEGORIES, _PRODUCTS, _FACT) + """
+SELECT c.category_name, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(f.sales_total) AS DECIMAL(20,2)) AS gross, CAST(sum(f.discount_total) AS DECIMAL(20,2)) AS net
+FROM fact_sales f
+JOIN dim_product p ON f.product_id IS NOT DISTINCT FROM p.product_id
+JOIN dim_category c ON p.category_id = c.category_id
+GROUP BY c.category_id, c.category_name"""
+
+SALES_BY_CUSTOMER_SQL = _with(_LINES, _FACT, _CUSTOMERS) + """
+SELECT f.customer_id, c.first_name, c.last_name,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS n_orders, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(f.sales_total) AS DECIMAL(20,2)) AS gross, CAST(sum(f.discount_total) AS DECIMAL(20,2)) AS net
+FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+WHERE f.customer_id IS NOT NULL
+GROUP BY f.customer_id, c.first_name, c.last_name"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = _with(_LINES, _CATEGORIES, _PRODUCTS, _FACT) + """
+, net AS (
+  SELECT product_id, sum(discount_total) AS net FROM fact_sales
+  WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(discount_total) IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY net DESC, n.product_id) AS INTEGER) AS rank, n.product_id,
+       p.product_title, CAST(net AS DECIMAL(20,2)) AS net
+FROM net n LEFT JOIN dim_product p ON n.product_id = p.product_id
+ORDER BY net DESC, n.product_id LIMIT 10"""
+
+SALES_BY_COUNTRY_SQL = _with(_LINES, _FACT, _CUSTOMERS) + """
+SELECT a.country, a.state, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS n_customers,
+       CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(f.discount_total) AS DECIMAL(20,2)) AS net
+FROM fact_sales f
+LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+LEFT JOIN dim_address a ON c.address_id = a.address_id
+GROUP BY a.country, a.state"""
+
+TAG_SALES_SQL = _with(_LINES, _TAGS, _BRIDGE, _FACT) + """
+, per_product AS (
+  SELECT product_id, count(*) AS n_lines, sum(quantity) AS units, sum(discount_total) AS net
+  FROM fact_sales GROUP BY product_id
+)
+SELECT b.tag_id, t.tag_name, CAST(count(DISTINCT b.product_id) AS BIGINT) AS n_products,
+       CAST(coalesce(sum(p.n_lines), 0) AS BIGINT) AS n_lines,
+       CAST(coalesce(sum(p.units), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(p.net), 0) AS DECIMAL(20,2)) AS net
+FROM bridge_product_tag b JOIN dim_tag t ON b.tag_id = t.tag_id
+LEFT JOIN per_product p ON b.product_id = p.product_id
+GROUP BY b.tag_id, t.tag_name"""
+
+REVIEW_SUMMARY_BY_PRODUCT_SQL = _with(_LINES, _REVIEWS) + """
+SELECT product_id, CAST(count(*) AS BIGINT) AS n_review_rows, CAST(count(review_rating) AS BIGINT) AS n_reviews,
+       CAST(avg(review_rating) AS DOUBLE) AS avg_rating,
+       min(review_date) AS first_review_date, max(review_date) AS last_review_date
+FROM dim_product_review GROUP BY product_id"""
+
+WAREHOUSE_ROW_COUNTS_SQL = _with(_LINES, _CATEGORIES, _TAGS, _BRIDGE, _PRODUCTS, _REVIEWS, _CUSTOMERS, _FACT) + """
+SELECT 'dim_category' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM dim_category
+UNION ALL SELECT 'dim_tag', count(*) FROM dim_tag
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'bridge_product_tag', count(*) FROM bridge_product_tag
+UNION ALL SELECT 'dim_product_review', count(*) FROM dim_product_review
+UNION ALL SELECT 'dim_customer_demo', count(*) FROM dim_customer_demo
+UNION ALL SELECT 'dim_address', count(*) FROM dim_address
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales"""
+
+DAILY_BATCH_VOLUME_SQL = """
+SELECT batch_date, CAST(count(*) AS BIGINT) AS n_documents, CAST(count(DISTINCT id) AS BIGINT) AS n_orders,
+       CAST(sum(coalesce(len(products), 0)) AS BIGINT) AS n_lines,
+       CAST(sum(coalesce(list_sum([coalesce(p.quantity, 0) FOR p IN products]), 0)) AS BIGINT) AS units,
+       CAST(count(DISTINCT customer.id) AS BIGINT) AS n_customers
+FROM order_docs GROUP BY batch_date"""
+
+LATE_ARRIVALS_BY_BATCH_SQL = """
+SELECT batch_date, CAST(count(*) AS BIGINT) AS n_documents,
+       CAST(count(*) FILTER (WHERE batch_date - CAST(received_at AS DATE) >= 2) AS BIGINT) AS n_late,
+       CAST(max(batch_date - CAST(received_at AS DATE)) AS INTEGER) AS max_delay_days
+FROM order_docs GROUP BY batch_date"""
+
+DOCUMENT_REPLAYS_SQL = """
+SELECT id AS order_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT batch_date) AS BIGINT) AS n_batches,
+       min(batch_date) AS first_batch, max(batch_date) AS last_batch,
+       count(DISTINCT (products, total, discountedTotal, totalProducts, totalQuantity, customer)) = 1 AS identical
+FROM order_docs GROUP BY id HAVING count(*) > 1"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = f"""
+WITH firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_date, received_at) AS rn FROM order_docs
+),
+sums AS (
+  SELECT id,
+         {_dec('total', 12, 2)} AS declared_total,
+         CAST(coalesce(list_sum([coalesce({_dec('p.total', 12, 2)}, 0) FOR p IN products]), 0) AS DECIMAL(12,2)) AS lines_total,
+         totalQuantity AS declared_quantity,
+         CAST(coalesce(list_sum([coalesce(p.quantity, 0) FOR p IN products]), 0) AS BIGINT) AS lines_quantity,
+         totalProducts AS declared_products,
+         CAST(coalesce(len(products), 0) AS INTEGER) AS n_lines
+  FROM firsts WHERE rn = 1
+)
+SELECT id AS order_id, declared_total, lines_total, declared_quantity, lines_quantity, declared_products, n_lines
+FROM sums
+WHERE declared_total IS DISTINCT FROM lines_total
+   OR CAST(declared_quantity AS BIGINT) IS DISTINCT FROM lines_quantity
+   OR declared_products IS DISTINCT FROM n_lines"""
+
+PRODUCT_ATTRIBUTE_CONFLICTS_SQL = _with(_LINES) + """
+, v AS (
+  SELECT line.id AS product_id, line.price AS price,
+         (line.title, line.description, line.category, line.price, line.rating, line.stock, line.sku,
+          line.weight, line.dimensions) AS version,
+         row_number() OVER (PARTITION BY line.id ORDER BY batch_date, received_at, id, line_pos) AS rn
+  FROM lines WHERE line.id IS NOT NULL
+)
+SELECT product_id, CAST(count(DISTINCT version) AS BIGINT) AS n_versions,
+       CAST(count(DISTINCT price) AS BIGINT) AS n_prices, min(price) AS min_price, max(price) AS max_price,
+       max(price) FILTER (WHERE rn = 1) AS first_price
+FROM v GROUP BY product_id HAVING count(DISTINCT version) > 1"""
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = """
+WITH d AS (
+  SELECT customer.id AS customer_id, customer.email AS email, batch_date, received_at, id FROM order_docs
+  WHERE customer.id IS NOT NULL
+),
+e AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY batch_date, received_at, id) AS first_rn,
+         row_number() OVER (PARTITION BY customer_id ORDER BY batch_date DESC, received_at DESC, id DESC) AS last_rn
+  FROM d WHERE email IS NOT NULL
+),
+counts AS (SELECT customer_id, count(*) AS n_documents FROM d GROUP BY customer_id)
+SELECT e.customer_id, CAST(count(DISTINCT email) AS BIGINT) AS n_emails, CAST(max(c.n_documents) AS BIGINT) AS n_documents,
+       max(email) FILTER (WHERE first_rn = 1) AS first_email, max(email) FILTER (WHERE last_rn = 1) AS last_email
+FROM e JOIN counts c ON e.customer_id = c.customer_id
+GROUP BY e.customer_id HAVING count(DISTINCT email) > 1"""
+
+EXPLODE_PRODUCTS_SQL = """
+WITH padded AS (
+  SELECT *, CASE WHEN len(coalesce(products, [])) = 0 THEN [NULL] ELSE products END AS ps FROM order_docs
+),
+l AS (
+  SELECT id, customer, batch_date, received_at, len(products) AS n,
+         generate_subscripts(ps, 1) - 1 AS pos, unnest(ps) AS line FROM padded
+)
+SELECT id AS order_id, CASE WHEN coalesce(n, 0) > 0 THEN CAST(pos AS INTEGER) END AS line_pos,
+       line.id AS product_id, line.title AS product_title, line.category AS product_category,
+       line.price AS product_price, line.quantity AS product_quantity, line.total AS product_total,
+       line.discountedTotal AS product_discountedTotal,
+       CAST(len(line.tags) AS INTEGER) AS n_tags, CAST(len(line.reviews) AS INTEGER) AS n_reviews,
+       customer.id AS customer_id, batch_date, received_at
+FROM l"""
+
+CAPITALIZE_GENDER_SQL = """
+SELECT raw_gender, g AS gender, CASE WHEN g IS NOT NULL THEN g IN ('Male', 'Female') END AS allowed
+FROM (SELECT DISTINCT customer.gender AS raw_gender,
+             upper(substr(customer.gender, 1, 1)) || lower(substr(customer.gender, 2)) AS g
+      FROM order_docs)"""
+
+STRIP_TAGS_SQL = f"""
+WITH t AS (SELECT DISTINCT unnest(line.tags) AS raw_tag FROM (SELECT unnest(products) AS line FROM order_docs))
+SELECT raw_tag, regexp_replace(raw_tag, '^{_WS}+|{_WS}+$', '', 'g') AS tag FROM t WHERE raw_tag IS NOT NULL"""
+
+REVIEW_DATE_SQL = """
+WITH t AS (
+  SELECT DISTINCT r.date AS date_text
+  FROM (SELECT unnest(line.reviews) AS r FROM (SELECT unnest(products) AS line FROM order_docs))
+  WHERE r.date IS NOT NULL
+),
+d AS (
+  SELECT date_text,
+         CASE WHEN regexp_matches(date_text,
+              '^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$')
+              THEN CAST(try_strptime(substr(date_text, 1, 10), '%Y-%m-%d') AS DATE) END AS review_date
+  FROM t
+)
+SELECT date_text, review_date, review_date IS NOT NULL AS valid FROM d"""
+
+CONTINUE_KEYS_SQL = _with(_LINES) + """
+, inc AS (
+  SELECT line.category AS name, lower(strip_accents(line.category)) AS k, batch_date, received_at, id, line_pos
+  FROM lines WHERE line.category IS NOT NULL
+),
+new_first AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY batch_date, received_at, id, line_pos, name) AS rn
+  FROM inc WHERE k NOT IN (SELECT lower(strip_accents(category_name)) FROM wh_category)
+)
+SELECT category_id, category_name FROM wh_category
+UNION ALL
+SELECT CAST((SELECT coalesce(max(category_id), 0) FROM wh_category)
+            + row_number() OVER (ORDER BY batch_date, received_at, id, line_pos, name) AS INTEGER), name
+FROM new_first WHERE rn = 1"""
+
+CHECK_RATING_RANGE_SQL = _with(_LINES, _REVIEWS) + """
+SELECT 'dim_product_review' AS table_name, 'rating_range' AS rule, 'review_rating' AS column_name,
+       CAST(review_id AS VARCHAR) AS row_key
+FROM dim_product_review WHERE review_rating < 0 OR review_rating > 5"""
+
+CHECK_GENDER_DOMAIN_SQL = _with(_CUSTOMERS) + """
+SELECT DISTINCT 'dim_customer_demo' AS table_name, 'gender_domain' AS rule, 'customer_gender' AS column_name,
+       CAST(demographics_id AS VARCHAR) AS row_key
+FROM dim_customer_demo WHERE customer_gender IS NOT NULL AND customer_gender NOT IN ('Male', 'Female')"""
+
+# Number text in the extract: trimmed, decimal with sign, fraction and exponent.
+_NUM = "TRY_CAST(trim({c}) AS DECIMAL({p},{s}))"
+
+
+def _num(c: str, p: int, s: int) -> str:
+    return _NUM.format(c=c, p=p, s=s)
+
+
+def _int(c: str, t: str) -> str:
+    return f"TRY_CAST({_num(c, 38, 0)} AS {t})"
+
+
+COERCE_TYPES_SQL = f"""
+SELECT row_no, order_id, {_int('product_id', 'BIGINT')} AS product_id,
+       {_num('product_price', 10, 2)} AS product_price, {_num('product_rating', 3, 2)} AS product_rating,
+       {_int('product_stock', 'INTEGER')} AS product_stock, {_num('product_weight', 10, 2)} AS product_weight,
+       {_num('product_review_rating', 3, 2)} AS review_rating, {_int('product_quantity', 'INTEGER')} AS product_quantity,
+       {_num('product_total', 10, 2)} AS product_total,
+       {_num('product_discountedTotal', 10, 2)} AS product_discountedTotal,
+       {_int('customer_id', 'BIGINT')} AS customer_id,
+       CASE WHEN regexp_matches(customer_birthDate, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+            THEN CAST(try_strptime(customer_birthDate, '%Y-%m-%d') AS DATE) END AS birth_date,
+       {_num('customer_address_coordinates_lat', 10, 6)} AS coordinates_lat,
+       {_num('customer_address_coordinates_lng', 10, 6)} AS coordinates_lng
+FROM flat_stage"""
+
+FACT_SALES_FROM_STAGE_SQL = f"""
+WITH typed AS (
+  SELECT row_no, order_id, {_int('product_id', 'BIGINT')} AS product_id, {_int('customer_id', 'BIGINT')} AS customer_id,
+         {_int('product_quantity', 'INTEGER')} AS quantity, {_num('product_total', 10, 2)} AS sales_total,
+         {_num('product_discountedTotal', 10, 2)} AS discount_total
+  FROM flat_stage
+),
+firsts AS (
+  SELECT order_id, product_id, customer_id, quantity, sales_total, discount_total, min(row_no) AS first_row
+  FROM typed WHERE product_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY first_row) AS sale_id, order_id, product_id, customer_id, quantity,
+       sales_total, discount_total
+FROM firsts"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "dim_category": DIM_CATEGORY_SQL,
+    "dim_tag": DIM_TAG_SQL,
+    "dim_product": DIM_PRODUCT_SQL,
+    "bridge_product_tag": BRIDGE_PRODUCT_TAG_SQL,
+    "dim_product_review": DIM_PRODUCT_REVIEW_SQL,
+    "dim_customer_demo": DIM_CUSTOMER_DEMO_SQL,
+    "dim_address": DIM_ADDRESS_SQL,
+    "dim_customer": DIM_CUSTOMER_SQL,
+    "fact_sales": FACT_SALES_SQL,
+    "sales_by_category": SALES_BY_CATEGORY_SQL,
+    "sales_by_customer": SALES_BY_CUSTOMER_SQL,
+    "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE_SQL,
+    "sales_by_country": SALES_BY_COUNTRY_SQL,
+    "tag_sales": TAG_SALES_SQL,
+    "review_summary_by_product": REVIEW_SUMMARY_BY_PRODUCT_SQL,
+    "warehouse_row_counts": WAREHOUSE_ROW_COUNTS_SQL,
+    "daily_batch_volume": DAILY_BATCH_VOLUME_SQL,
+    "late_arrivals_by_batch": LATE_ARRIVALS_BY_BATCH_SQL,
+    "document_replays": DOCUMENT_REPLAYS_SQL,
+    "order_total_reconciliation": ORDER_TOTAL_RECONCILIATION_SQL,
+    "product_attribute_conflicts": PRODUCT_ATTRIBUTE_CONFLICTS_SQL,
+    "customer_attribute_conflicts": CUSTOMER_ATTRIBUTE_CONFLICTS_SQL,
+    "explode_products": EXPLODE_PRODUCTS_SQL,
+    "capitalize_gender": CAPITALIZE_GENDER_SQL,
+    "strip_tags": STRIP_TAGS_SQL,
+    "review_date": REVIEW_DATE_SQL,
+    "continue_keys": CONTINUE_KEYS_SQL,
+    "check_rating_range": CHECK_RATING_RANGE_SQL,
+    "check_gender_domain": CHECK_GENDER_DOMAIN_SQL,
+    "coerce_types": COERCE_TYPES_SQL,
+    "fact_sales_from_stage": FACT_SALES_FROM_STAGE_SQL,
+}

@@ -133,7 +133,7 @@ def review_summary_by_product(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_review_rows"),
         F.count("review_rating").cast("bigint").alias("n_reviews"),
-        F.avg("review_rating").cast("double").alias("avg_rating"),
+        F.avg(F.col("review_rating").cast("double")).alias("avg_rating"),
         F.min("review_date").alias("first_review_date"),
         F.max("review_date").alias("last_review_date"))
 
