@@ -74,3 +74,20 @@ def explode_line_reviews(lines: DataFrame) -> DataFrame:
 def sized(c: Column) -> Column:
     """Number of elements of an array column; null when the array is null."""
     return F.when(c.isNotNull(), F.size(c))
+
+
+def line_fields(fields: dict[str, str]) -> Column:
+    """The products array reduced to the named line fields (``path -> name``).
+
+    Taking ``products.<path>`` arrays and zipping them lets the Parquet
+    reader skip every other nested column (long descriptions and review
+    texts), which exploding the whole ``products`` array would read.
+    """
+    return F.arrays_zip(*[F.col(f"products.{path}").alias(name) for path, name in fields.items()])
+
+
+def explode_line_fields(docs: DataFrame, fields: dict[str, str], keep: list[str],
+                        outer: bool = False) -> DataFrame:
+    """One row per line with ``line_pos`` and a ``line`` struct of only the named fields."""
+    gen = F.posexplode_outer if outer else F.posexplode
+    return docs.select(*keep, gen(line_fields(fields)).alias("line_pos", "line"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import fold_key
 from ordermart.operators.keys import number_rows
-from ordermart.operators.nested import doc_position
+from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.plans import warehouse
 from ordermart.schema import SPECS
 
@@ -41,7 +41,7 @@ def continue_categories(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
     New names equal ignoring case and accents are one, spelled as first seen;
     they are numbered in order of first appearance.
     """
-    lines = docs.select("batch_date", "received_at", "id", F.posexplode("products").alias("line_pos", "line"))
+    lines = explode_line_fields(docs, {"category": "category"}, ["batch_date", "received_at", "id"])
     cats = (lines.select(doc_position("line_pos").alias("pos"), F.col("line.category").alias("name"))
             .where(F.col("name").isNotNull()))
     first = (cats.groupBy(fold_key(F.col("name")).alias("_k"))

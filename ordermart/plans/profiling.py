@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import double_to_decimal
 from ordermart.operators.keys import first_row_per_key
-from ordermart.operators.nested import doc_position, sized
+from ordermart.operators.nested import doc_position, explode_line_fields, sized
 
 
-def _line_quantity_sum(products: str = "products"):
-    """Sum of line quantities of a document, nulls ignored, 0 when none."""
-    return F.aggregate(F.coalesce(F.col(products), F.array()),
-                       F.lit(0).cast("bigint"),
-                       lambda acc, p: acc + F.coalesce(p["quantity"].cast("bigint"), F.lit(0).cast("bigint")))
+def _line_quantity_sum():
+    """Sum of line quantities of a document, nulls ignored, 0 when none.
+
+    Works on the ``products.quantity`` array alone, so the scan reads only
+    that nested column.
+    """
+    zero = F.lit(0).cast("bigint")
+    return F.aggregate(F.coalesce(F.col("products.quantity"), F.array().cast("array<int>")), zero,
+                       lambda acc, q: acc + F.coalesce(q.cast("bigint"), zero))
+
+
+def _line_count():
+    """Number of lines of a document, 0 when products is null."""
+    return F.coalesce(sized(F.col("products.quantity")), F.lit(0))
 
 
 def daily_batch_volume(docs: DataFrame) -> DataFrame:
     """Documents, orders, lines, units and customers per daily batch."""
     per_doc = docs.select("batch_date", "id", F.col("customer.id").alias("customer_id"),
-                          F.coalesce(sized(F.col("products")), F.lit(0)).alias("n_lines"),
+                          _line_count().alias("n_lines"),
                           _line_quantity_sum().alias("units"))
     return per_doc.groupBy("batch_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_documents"),
@@ -80,8 +89,8 @@ def order_total_reconciliation(docs: DataFrame) -> DataFrame:
     """
     cents = "decimal(12,2)"
     lines_total = F.aggregate(
-        F.coalesce(F.col("products"), F.array()), F.lit(0).cast(cents),
-        lambda acc, p: (acc + F.coalesce(double_to_decimal(p["total"], 12, 2), F.lit(0).cast(cents))).cast(cents))
+        F.coalesce(F.col("products.total"), F.array().cast("array<double>")), F.lit(0).cast(cents),
+        lambda acc, t: (acc + F.coalesce(double_to_decimal(t, 12, 2), F.lit(0).cast(cents))).cast(cents))
     per_doc = docs.select(
         "id", doc_position().alias("pos"),
         double_to_decimal(F.col("total"), 12, 2).alias("declared_total"),
@@ -89,7 +98,7 @@ def order_total_reconciliation(docs: DataFrame) -> DataFrame:
         F.col("totalQuantity").alias("declared_quantity"),
         _line_quantity_sum().alias("lines_quantity"),
         F.col("totalProducts").alias("declared_products"),
-        F.coalesce(sized(F.col("products")), F.lit(0)).alias("n_lines"))
+        _line_count().alias("n_lines"))
     values = ["declared_total", "lines_total", "declared_quantity", "lines_quantity",
               "declared_products", "n_lines"]
     first = first_row_per_key(per_doc, ["id"], "pos", values)
@@ -114,8 +123,8 @@ def product_attribute_conflicts(docs: DataFrame) -> DataFrame:
     Versions are first reduced to distinct (product, version) pairs with the
     version's first position, so a hot product shuffles one row per version.
     """
-    lines = docs.select("batch_date", "received_at", "id",
-                        F.posexplode("products").alias("line_pos", "line"))
+    lines = explode_line_fields(docs, {"id": "id", **{f: f for f in _VERSION_FIELDS}},
+                                ["batch_date", "received_at", "id"])
     versions = (lines.select(F.col("line.id").alias("product_id"),
                              doc_position("line_pos").alias("pos"),
                              F.struct(*[F.col(f"line.{f}").alias(f) for f in _VERSION_FIELDS]).alias("v"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import capitalize_first, iso_date_text, strip_unicode_space
-from ordermart.operators.nested import explode_line_reviews, explode_lines, leaf_columns, sized
+from ordermart.operators.nested import explode_line_fields, explode_line_reviews, leaf_columns, sized
 
 _ORDER_FIELDS = {"id": "order_id", "total": "order_total", "discountedTotal": "order_discountedTotal",
                  "totalProducts": "order_totalProducts", "totalQuantity": "order_totalQuantity"}
@@ -26,7 +26,9 @@ def flatten_customers(docs: DataFrame) -> DataFrame:
 
 def explode_products(docs: DataFrame) -> DataFrame:
     """One row per order line; an order without lines keeps one row with null line columns."""
-    lines = explode_lines(docs.select("id", "products", "customer", "batch_date", "received_at"))
+    fields = {f: f for f in ("id", "title", "category", "price", "quantity", "total", "discountedTotal",
+                             "tags", "reviews")}
+    lines = explode_line_fields(docs, fields, ["id", "customer", "batch_date", "received_at"], outer=True)
     return lines.select(
         F.col("id").alias("order_id"), F.col("line_pos").cast("int").alias("line_pos"),
         F.col("line.id").alias("product_id"), F.col("line.title").alias("product_title"),
@@ -39,7 +41,8 @@ def explode_products(docs: DataFrame) -> DataFrame:
 
 def explode_reviews(docs: DataFrame) -> DataFrame:
     """One row per review of each line; lines without reviews keep one row of nulls."""
-    lines = explode_lines(docs.select("id", "products", "customer", "batch_date"))
+    lines = explode_line_fields(docs, {"id": "id", "reviews": "reviews"}, ["id", "customer", "batch_date"],
+                                outer=True)
     reviews = explode_line_reviews(lines)
     return reviews.select(
         F.col("id").alias("order_id"), F.col("line_pos").cast("int").alias("line_pos"),
@@ -53,8 +56,8 @@ def explode_reviews(docs: DataFrame) -> DataFrame:
 
 def strip_tags(docs: DataFrame) -> DataFrame:
     """Every distinct raw tag text (nulls left out) with its Unicode-stripped form."""
-    raw = (docs.select(F.explode("products").alias("line"))
-           .select(F.explode("line.tags").alias("raw_tag"))
+    raw = (docs.select(F.explode(F.col("products.tags")).alias("tags"))
+           .select(F.explode("tags").alias("raw_tag"))
            .where(F.col("raw_tag").isNotNull())
            .distinct())
     return raw.select("raw_tag", strip_unicode_space(F.col("raw_tag")).alias("tag"))
@@ -70,8 +73,8 @@ def capitalize_gender(docs: DataFrame) -> DataFrame:
 
 def review_dates(docs: DataFrame) -> DataFrame:
     """Every distinct non-null review date text with the date written in it."""
-    texts = (docs.select(F.explode("products").alias("line"))
-             .select(F.explode("line.reviews").alias("r"))
+    texts = (docs.select(F.explode(F.col("products.reviews")).alias("reviews"))
+             .select(F.explode("reviews").alias("r"))
              .select(F.col("r.date").alias("date_text"))
              .where(F.col("date_text").isNotNull())
              .distinct())

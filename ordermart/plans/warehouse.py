@@ -30,7 +30,7 @@ from ordermart.functions import (
     unfold,
 )
 from ordermart.operators.keys import first_appearance, first_row_per_key, number_rows
-from ordermart.operators.nested import doc_position
+from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.schema import SPECS, TableSpec
 
 
@@ -39,15 +39,15 @@ def public(table: DataFrame, spec: TableSpec) -> DataFrame:
     return table.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns])
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Order lines of documents that have any, with their document position."""
-    return docs.select("batch_date", "received_at", "id", "customer",
-                       F.posexplode("products").alias("line_pos", "line"))
+def _lines(docs: DataFrame, fields: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines of documents that have any, with their document position and
+    only the named line fields (``path -> name``), so scans stay narrow."""
+    return explode_line_fields(docs, fields, ["batch_date", "received_at", "id", *keep])
 
 
 def _clean_tags(docs: DataFrame) -> DataFrame:
     """Stripped, non-blank tags of every line with product id and position."""
-    tags = _lines(docs).select(
+    tags = _lines(docs, {"id": "id", "tags": "tags"}).select(
         F.col("line.id").alias("product_id"),
         "batch_date", "received_at", "id", "line_pos",
         F.posexplode("line.tags").alias("tag_pos", "raw_tag"))
@@ -61,7 +61,7 @@ def build_dim_category(docs: DataFrame) -> DataFrame:
     Spelled as first seen; a null category is one row with a null name.
     ``category_id`` is 1..N in order of first appearance.
     """
-    cats = _lines(docs).select(doc_position("line_pos").alias("pos"),
+    cats = _lines(docs, {"category": "category"}).select(doc_position("line_pos").alias("pos"),
                                F.col("line.category").alias("name"))
     first = (cats.groupBy(fold_key(F.col("name")).alias("_k"))
                  .agg(F.min(F.struct("pos", "name")).alias("_m"))
@@ -99,14 +99,16 @@ def lookup_category(df: DataFrame, category: str, dim_category: DataFrame) -> Da
 _PRODUCT_FIELDS = {
     "title": "product_title", "description": "product_description", "category": "category",
     "price": "price", "rating": "rating", "stock": "product_stock", "sku": "product_sku",
-    "weight": "weight", "dimensions.height": "height", "dimensions.width": "width",
-    "dimensions.depth": "depth",
+    "weight": "weight", "height": "height", "width": "width", "depth": "depth",
 }
+_PRODUCT_PATHS = {"id": "id", "title": "title", "description": "description", "category": "category",
+                  "price": "price", "rating": "rating", "stock": "stock", "sku": "sku", "weight": "weight",
+                  "dimensions.height": "height", "dimensions.width": "width", "dimensions.depth": "depth"}
 
 
 def first_product_lines(docs: DataFrame) -> DataFrame:
     """One row per product id with the raw attributes of its first line."""
-    lines = _lines(docs).select(
+    lines = _lines(docs, _PRODUCT_PATHS).select(
         F.col("line.id").alias("product_id"), doc_position("line_pos").alias("pos"),
         *[F.col(f"line.{src}").alias(dst) for src, dst in _PRODUCT_FIELDS.items()])
     return first_row_per_key(lines, ["product_id"], "pos", list(_PRODUCT_FIELDS.values()))
@@ -155,7 +157,7 @@ def review_candidates(docs: DataFrame) -> DataFrame:
     compared before typing, so reviews differing only in time of day stay two
     rows.
     """
-    reviews = (_lines(docs)
+    reviews = (_lines(docs, {"id": "id", "reviews": "reviews"})
                .select("batch_date", "received_at", "id", "line_pos",
                        F.col("line.id").alias("product_id"),
                        F.posexplode_outer("line.reviews").alias("review_pos", "r"))
@@ -235,7 +237,8 @@ _SALE_TUPLE = ("order_key", "product_id", "customer_id", "quantity", "total", "d
 
 def sale_lines(docs: DataFrame) -> DataFrame:
     """Raw sale tuples of every line with their position."""
-    return _lines(docs).select(
+    fields = {"id": "id", "quantity": "quantity", "total": "total", "discountedTotal": "discountedTotal"}
+    return _lines(docs, fields, keep=("customer",)).select(
         doc_position("line_pos").alias("pos"),
         F.col("id").alias("order_key"), F.col("line.id").alias("product_id"),
         F.col("customer.id").alias("customer_id"), F.col("line.quantity").alias("quantity"),

@@ -23,6 +23,12 @@ _OPTIONS = {
 }
 
 
+# Text the parser gives an unquoted empty field while reading; Spark then
+# reads it as null.  A stored value equal to it would also read as null, so it
+# is made of control characters that text columns do not hold.
+_READ_NULL = "\u0000\u0001null\u0001\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a CSV folder: a header line, no index column, one line per row.
 
@@ -39,7 +45,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     With a schema, values are typed by it; without one, column types are
     inferred.  Empty fields read as null.
     """
-    reader = spark.read.options(**{**_OPTIONS, "emptyValue": ""}).option("multiLine", "true")
+    # An unquoted empty field reads as the parser's null text, which Spark
+    # turns into null; a quoted empty field stays empty text.
+    reader = spark.read.options(**{**_OPTIONS, "nullValue": _READ_NULL, "emptyValue": ""}) \
+        .option("multiLine", "true")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions import fold_key
-from ordermart.operators.nested import doc_position
+from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.plans import load, reports, warehouse
 from ordermart.sources import json_feed
 from ordermart.streaming import store
@@ -146,8 +146,8 @@ def start_sales_by_category(docs: DataFrame, state_dir: str, checkpoint_dir: str
                 cond = c if cond is None else cond & c
             candidates = candidates.join(earlier, cond, "left_anti")
         store.write_batch(candidates, state_dir, "sales", batch_id)
-        lines = batch.select("batch_date", "received_at", "id",
-                             F.posexplode("products").alias("line_pos", "line"))
+        lines = explode_line_fields(batch, {"id": "id", "category": "category"},
+                                    ["batch_date", "received_at", "id"])
         firsts = lines.select(F.col("line.id").alias("product_id"), doc_position("line_pos").alias("pos"),
                               F.col("line.category").alias("category"))
         store.upsert_first(firsts, f"{state_dir}/products", ["product_id"], "pos", ["category"])
