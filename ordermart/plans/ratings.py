@@ -2,14 +2,16 @@
 
 A Spark ML pipeline: comment words hashed into term frequencies and weighted
 by inverse document frequency, the product id one-hot encoded, and a linear
-regression on both.  Reviews are split into training and held-out sets by a
-hash of the review itself, so the split is repeatable and independent of
-partitioning.
+regression on both.  The regularization strength is chosen on a validation
+split of the training reviews, so a table whose ratings carry little signal
+gets a model close to the mean instead of an over-fitted one.  Reviews are
+split into training and held-out sets by a hash of the review itself, so the
+split is repeatable and independent of partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -18,11 +20,14 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_BUCKETS = 5  # one review in five is held out for evaluation
+REG_PARAMS = (0.01, 0.3, 10.0)
 
 
 def rated_reviews(reviews: DataFrame) -> DataFrame:
@@ -37,22 +42,28 @@ def rated_reviews(reviews: DataFrame) -> DataFrame:
         .alias("held_out"))
 
 
-def rating_pipeline() -> Pipeline:
+def rating_pipeline(regression: LinearRegression) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="comment", outputCol="words", pattern=r"\W+", minTokenLength=2),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         StringIndexer(inputCol="product", outputCol="product_ix", handleInvalid="keep"),
         OneHotEncoder(inputCol="product_ix", outputCol="product_vec", handleInvalid="keep"),
         VectorAssembler(inputCols=["tfidf", "product_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50),
+        regression,
     ])
 
 
-def train_rating_model(reviews: DataFrame) -> tuple[PipelineModel, DataFrame]:
+def train_rating_model(reviews: DataFrame) -> tuple[TrainValidationSplitModel, DataFrame]:
     """Fit on the training reviews; return the model and the held-out reviews."""
     data = rated_reviews(reviews)
-    model = rating_pipeline().fit(data.where(~F.col("held_out")))
+    regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50)
+    search = TrainValidationSplit(
+        estimator=rating_pipeline(regression),
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
+        evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
+        trainRatio=0.8, seed=11)
+    model = search.fit(data.where(~F.col("held_out")))
     return model, data.where(F.col("held_out"))
 
 
