@@ -20,8 +20,13 @@ from ordermart.plans import warehouse
 from ordermart.schema import SPECS
 
 
-def _max_key(df: DataFrame | None, column: str) -> int:
-    """Largest stored key, 0 for an empty or absent table (one scalar)."""
+def _max_key(df: DataFrame | None, column: str, known: dict[str, int] | None = None) -> int:
+    """Largest stored key, 0 for an empty or absent table (one scalar).
+
+    ``known`` holds maxima already computed by the caller, keyed by column.
+    """
+    if known is not None and column in known:
+        return known[column]
     if df is None:
         return 0
     value = df.agg(F.max(column)).first()[0]
@@ -35,7 +40,8 @@ def _new_names(first: DataFrame, name: str, stored: DataFrame | None, stored_nam
     return first.join(keys, fold_key(F.col(name)) == F.col("_sk"), "left_anti")
 
 
-def continue_categories(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
+def continue_categories(stored: DataFrame | None, docs: DataFrame,
+                        max_keys: dict[str, int] | None = None) -> DataFrame:
     """Stored categories unchanged plus new ones numbered after the stored maximum.
 
     New names equal ignoring case and accents are one, spelled as first seen;
@@ -49,18 +55,19 @@ def continue_categories(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
              .select(F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
     new = _new_names(first, "category_name", stored, "category_name")
     keyed = number_rows(new, ["_first", "category_name"], "category_id",
-                        start=_max_key(stored, "category_id") + 1, type_name="int")
+                        start=_max_key(stored, "category_id", max_keys) + 1, type_name="int")
     out = keyed.select("category_id", "category_name")
     if stored is not None:
         out = stored.select(F.col("category_id").cast("int"), "category_name").unionByName(out)
     return out
 
 
-def continue_tags(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
+def continue_tags(stored: DataFrame | None, docs: DataFrame,
+                  max_keys: dict[str, int] | None = None) -> DataFrame:
     """Stored tags unchanged plus new stripped tags numbered after the stored maximum, by name."""
-    fresh = warehouse.build_dim_tag(docs).select("tag_name")
-    new = _new_names(fresh, "tag_name", stored, "tag_name")
-    keyed = number_rows(new, ["tag_name"], "tag_id", start=_max_key(stored, "tag_id") + 1, type_name="int")
+    new = _new_names(warehouse.tag_spellings(docs), "tag_name", stored, "tag_name")
+    keyed = number_rows(new, ["tag_name"], "tag_id", start=_max_key(stored, "tag_id", max_keys) + 1,
+                        type_name="int")
     out = keyed.select("tag_id", "tag_name")
     if stored is not None:
         out = stored.select(F.col("tag_id").cast("int"), "tag_name").unionByName(out)
@@ -99,14 +106,14 @@ def _occurrence(df: DataFrame, values: list[str], order: str) -> DataFrame:
 
 
 def new_tuple_rows(incoming_typed: DataFrame, stored: DataFrame | None, values: list[str],
-                   key: str, first_col: str = "_first") -> DataFrame:
+                   key: str, first_col: str = "_first", max_keys: dict[str, int] | None = None) -> DataFrame:
     """Incoming rows (typed, with first position) that are not yet stored, keyed after the stored maximum."""
     inc = _occurrence(incoming_typed, values, first_col)
     if stored is not None:
         st = _occurrence(stored, values, key).select(*values, "_occ")
         inc = _anti_null_safe(inc, st, [*values, "_occ"])
     inc = inc.drop("_occ")
-    return number_rows(inc, [first_col, *values], key, start=_max_key(stored, key) + 1)
+    return number_rows(inc, [first_col, *values], key, start=_max_key(stored, key, max_keys) + 1)
 
 
 REVIEW_VALUES = ["product_id", "review_rating", "review_comment", "review_date",
@@ -114,16 +121,18 @@ REVIEW_VALUES = ["product_id", "review_rating", "review_comment", "review_date",
 SALE_VALUES = ["order_id", "product_id", "customer_id", "quantity", "sales_total", "discount_total"]
 
 
-def new_reviews(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
+def new_reviews(stored: DataFrame | None, docs: DataFrame,
+                max_keys: dict[str, int] | None = None) -> DataFrame:
     """Incoming distinct reviews not yet stored, keyed after the stored maximum (staged form)."""
     typed = warehouse.type_reviews(warehouse.review_candidates(docs))
-    return new_tuple_rows(typed, stored, REVIEW_VALUES, "review_id").drop("_first")
+    return new_tuple_rows(typed, stored, REVIEW_VALUES, "review_id", max_keys=max_keys).drop("_first")
 
 
-def new_sales(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
+def new_sales(stored: DataFrame | None, docs: DataFrame,
+              max_keys: dict[str, int] | None = None) -> DataFrame:
     """Incoming distinct sales not yet stored, keyed after the stored maximum (staged form)."""
     typed = warehouse.type_sales(warehouse.sale_candidates(docs))
-    return new_tuple_rows(typed, stored, SALE_VALUES, "sale_id").drop("_first")
+    return new_tuple_rows(typed, stored, SALE_VALUES, "sale_id", max_keys=max_keys).drop("_first")
 
 
 def new_bridge_pairs(stored: DataFrame | None, tags: DataFrame, docs: DataFrame) -> DataFrame:
@@ -132,10 +141,15 @@ def new_bridge_pairs(stored: DataFrame | None, tags: DataFrame, docs: DataFrame)
     return _anti_null_safe(pairs, stored, ["product_id", "tag_id"])
 
 
-def increment(docs: DataFrame, stored: dict[str, DataFrame | None]) -> dict[str, DataFrame]:
-    """New rows of all nine tables for ``docs`` against the ``stored`` warehouse (staged form)."""
-    categories = continue_categories(stored.get("dim_category"), docs)
-    tags = continue_tags(stored.get("dim_tag"), docs)
+def increment(docs: DataFrame, stored: dict[str, DataFrame | None],
+              max_keys: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """New rows of all nine tables for ``docs`` against the ``stored`` warehouse (staged form).
+
+    ``max_keys`` may carry the stored maxima of the generated keys
+    (category_id, tag_id, review_id, sale_id) when the caller has them.
+    """
+    categories = continue_categories(stored.get("dim_category"), docs, max_keys)
+    tags = continue_tags(stored.get("dim_tag"), docs, max_keys)
     customers = warehouse.first_customer_docs(docs)
     out = {
         "dim_category": _anti_null_safe(categories, stored.get("dim_category"), ["category_id"]),
@@ -147,8 +161,8 @@ def increment(docs: DataFrame, stored: dict[str, DataFrame | None]) -> dict[str,
         "dim_product": new_products(stored.get("dim_product"), categories, docs),
         "dim_customer": _anti_null_safe(warehouse.build_dim_customer(customers),
                                         stored.get("dim_customer"), ["customer_id"]),
-        "dim_product_review": new_reviews(stored.get("dim_product_review"), docs),
+        "dim_product_review": new_reviews(stored.get("dim_product_review"), docs, max_keys),
         "bridge_product_tag": new_bridge_pairs(stored.get("bridge_product_tag"), tags, docs),
-        "fact_sales": new_sales(stored.get("fact_sales"), docs),
+        "fact_sales": new_sales(stored.get("fact_sales"), docs, max_keys),
     }
     return out

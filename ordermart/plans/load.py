@@ -119,26 +119,36 @@ def flag_rows(staged: dict[str, DataFrame],
 
 
 def write_with_quarantine(flagged: dict[str, DataFrame], warehouse_dir: str) -> DataFrame:
-    """Append valid rows, set flagged rows aside with their rule; return per-table counts."""
-    counts = []
+    """Append valid rows, set flagged rows aside with their rule; return per-table counts.
+
+    Counts come first (one small job over the materialized tables) so that
+    empty appends are skipped.
+    """
+    spark = next(iter(flagged.values())).sparkSession
+    parts = [flagged[spec.name].agg(
+        F.count(F.when(F.col("_rule").isNull(), True)).cast("bigint").alias("loaded_rows"),
+        F.count(F.col("_rule")).cast("bigint").alias("quarantined_rows"))
+        .select(F.lit(spec.name).alias("table_name"), "loaded_rows", "quarantined_rows")
+        for spec in TABLES if spec.name in flagged]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["table_name"]: (r["loaded_rows"], r["quarantined_rows"]) for r in union.collect()}
     for spec in TABLES:
         if spec.name not in flagged:
             continue
         df = flagged[spec.name]
-        public(df.where(F.col("_rule").isNull()), spec).write.mode("append").parquet(
-            table_location(warehouse_dir, spec.name))
-        bad = df.where(F.col("_rule").isNotNull())
-        (bad.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns],
-                    F.lit(spec.name).alias("table_name"), F.col("_rule").alias("rule"))
-         .write.mode("append").parquet(quarantine_location(warehouse_dir, spec.name)))
-        counts.append(df.agg(
-            F.count(F.when(F.col("_rule").isNull(), True)).cast("bigint").alias("loaded_rows"),
-            F.count(F.col("_rule")).cast("bigint").alias("quarantined_rows"))
-            .select(F.lit(spec.name).alias("table_name"), "loaded_rows", "quarantined_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        loaded, quarantined = counts[spec.name]
+        if loaded or read_stored(spark, warehouse_dir, spec.name) is None:
+            public(df.where(F.col("_rule").isNull()), spec).write.mode("append").parquet(
+                table_location(warehouse_dir, spec.name))
+        if quarantined:
+            bad = df.where(F.col("_rule").isNotNull())
+            (bad.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns],
+                        F.lit(spec.name).alias("table_name"), F.col("_rule").alias("rule"))
+             .write.mode("append").parquet(quarantine_location(warehouse_dir, spec.name)))
+    return spark.createDataFrame([(name, *counts[name]) for name in counts],
+                                 "table_name string, loaded_rows bigint, quarantined_rows bigint")
 
 
 def load_warehouse_quarantine(docs: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -147,7 +157,7 @@ def load_warehouse_quarantine(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     Returns (table_name, loaded_rows, quarantined_rows) for all nine tables.
     """
     flagged = flag_rows(build_warehouse(docs))
-    return write_with_quarantine(flagged, warehouse_dir).checkpoint(eager=True)
+    return write_with_quarantine(flagged, warehouse_dir)
 
 
 def reload_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
@@ -163,18 +173,27 @@ def reload_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     spark = docs.sparkSession
     stored = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
     present = {name: df for name, df in stored.items() if df is not None}
-    sizes = [df.agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"))
-             .select(F.lit(name).alias("table_name"), "stored_rows") for name, df in present.items()]
+    generated = {"dim_category": "category_id", "dim_tag": "tag_id",
+                 "dim_product_review": "review_id", "fact_sales": "sale_id"}
+    # One small job: row count and largest generated key of every stored table.
+    sizes = [df.agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"),
+                    (F.max(generated[name]) if name in generated else F.lit(None)).cast("bigint").alias("max_key"))
+             .select(F.lit(name).alias("table_name"), "stored_rows", "max_key")
+             for name, df in present.items()]
     before = {name: 0 for name in SPECS}
+    max_keys = {key: 0 for key in generated.values()}
     if sizes:
         union = sizes[0]
         for s in sizes[1:]:
             union = union.unionByName(s)
-        before.update({r["table_name"]: r["stored_rows"] for r in union.collect()})
+        for r in union.collect():
+            before[r["table_name"]] = r["stored_rows"]
+            if r["table_name"] in generated:
+                max_keys[generated[r["table_name"]]] = r["max_key"] or 0
     # flag_rows materializes every new table before the first write, so the
     # appends below never feed back into the rows being computed.
-    flagged = flag_rows(increment(docs, stored), stored_keys=present)
-    counts = write_with_quarantine(flagged, warehouse_dir).checkpoint(eager=True)
+    flagged = flag_rows(increment(docs, stored, max_keys), stored_keys=present)
+    counts = write_with_quarantine(flagged, warehouse_dir)
     stored_rows = spark.createDataFrame(list(before.items()), "table_name string, stored_rows bigint")
     return stored_rows.join(counts, "table_name").select(
         "table_name", "stored_rows", "loaded_rows", "quarantined_rows")
@@ -204,6 +223,8 @@ def load_daily_batches(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     for batch in batches:
         if batch in done:
             continue
-        counts = reload_warehouse(docs.where(F.col("batch_date") == F.lit(batch)), warehouse_dir)
+        # The batch's documents are read from the landing table once.
+        batch_docs = docs.where(F.col("batch_date") == F.lit(batch)).checkpoint(eager=True)
+        counts = reload_warehouse(batch_docs, warehouse_dir)
         counts.select(F.lit(batch).alias("batch_date"), "*").write.mode("append").parquet(progress_dir)
     return spark.read.parquet(progress_dir)

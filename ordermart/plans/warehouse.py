@@ -70,17 +70,21 @@ def build_dim_category(docs: DataFrame) -> DataFrame:
     return keyed.select("category_id", "category_name")
 
 
+def tag_spellings(docs: DataFrame) -> DataFrame:
+    """One ``tag_name`` per stripped tag ignoring case and accents, spelled as first seen."""
+    tags = _clean_tags(docs).select(doc_position("line_pos", "tag_pos").alias("pos"), "tag")
+    return (tags.groupBy(fold_key(F.col("tag")).alias("_k"))
+                .agg(F.min(F.struct("pos", "tag")).alias("_m"))
+                .select(unfold(F.col("_m.tag")).alias("tag_name")))
+
+
 def build_dim_tag(docs: DataFrame) -> DataFrame:
     """Distinct stripped tags, one per name ignoring case and accents.
 
     Spelled as first seen; ``tag_id`` is 1..N by that spelling in binary
     (UTF-8) order, so ids do not depend on input order beyond the spelling.
     """
-    tags = _clean_tags(docs).select(doc_position("line_pos", "tag_pos").alias("pos"), "tag")
-    first = (tags.groupBy(fold_key(F.col("tag")).alias("_k"))
-                 .agg(F.min(F.struct("pos", "tag")).alias("_m"))
-                 .select(unfold(F.col("_m.tag")).alias("tag_name")))
-    keyed = number_rows(first, ["tag_name"], "tag_id", type_name="int")
+    keyed = number_rows(tag_spellings(docs), ["tag_name"], "tag_id", type_name="int")
     return keyed.select("tag_id", "tag_name")
 
 
