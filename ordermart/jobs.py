@@ -238,7 +238,9 @@ def fact_sales_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- checks -----------------------------------------------------------------
 
 def _staged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return load.stage(warehouse.build_warehouse(_docs(spark, data_dir)))
+    # Numbered tables are already materialized by their key assignment; the
+    # rest are cheap to rebuild, so a read-only check stages nothing more.
+    return warehouse.build_warehouse(_docs(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

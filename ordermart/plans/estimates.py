@@ -1,9 +1,11 @@
 """Approximate answers from mergeable sketches.
 
-Sketches are built per product first (one small binary value per product),
-joined to the product's category and merged per category.  The join then
-sees one row per product instead of one per sale, and hot products are
-combined map-side.
+Distinct counts use HLL sketches built per product first (one small binary
+value per product), joined to the product's category and merged per
+category, so the join sees one row per product instead of one per sale.
+Quantiles use Spark's mergeable ``percentile_approx`` summary per category
+after a narrow (product, amount) join: a per-product quantile sketch would
+be larger than the few amounts most products have.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 # HLL sketch size: 2^14 buckets, a relative standard error near 0.8%; small
 # counts are held exactly in the sketch's list mode.
 HLL_LG_K = 14
-# KLL sketch size: normalized rank error well below 1% at k = 1000.
-KLL_K = 1000
+# percentile_approx accuracy: relative rank error at most 1 / accuracy.
+QUANTILE_ACCURACY = 10000
 
 
 def _with_category(per_product: DataFrame, dim_product: DataFrame, dim_category: DataFrame) -> DataFrame:
@@ -37,16 +39,19 @@ def approx_distinct_customers_by_category(fact: DataFrame, dim_product: DataFram
 
 def approx_net_quantiles_by_category(fact: DataFrame, dim_product: DataFrame,
                                      dim_category: DataFrame) -> DataFrame:
-    """Estimated 0.5, 0.9 and 0.99 quantiles of the net amount per sale per category (KLL)."""
+    """Estimated 0.5, 0.9 and 0.99 quantiles of the net amount per sale per category.
+
+    Each estimate is an amount of the category whose rank is within
+    1 / QUANTILE_ACCURACY of the requested rank.
+    """
     net = fact.where(F.col("discount_total").isNotNull()).select(
         "product_id", F.col("discount_total").cast("double").alias("v"))
-    per_product = net.groupBy("product_id").agg(F.kll_sketch_agg_double("v", KLL_K).alias("sk"))
-    per_cat = (_with_category(per_product, dim_product, dim_category)
-               .groupBy("category_id").agg(F.kll_merge_agg_double("sk", KLL_K).alias("sk")))
-    quantiles = [F.kll_sketch_get_quantile_double("sk", F.lit(p)).alias(name)
-                 for name, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))]
+    per_cat = (_with_category(net, dim_product, dim_category)
+               .groupBy("category_id")
+               .agg(F.percentile_approx("v", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q")))
     return (per_cat.join(dim_category, "category_id", "left")
-            .select("category_name", *quantiles))
+            .select("category_name", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+                    F.col("q")[2].alias("p99")))
 
 
 def approx_top_products_by_units(fact: DataFrame, share: float = 0.01) -> DataFrame:
