@@ -76,7 +76,10 @@ dim_product AS (
          {_dec('line.dimensions.height', 10, 2)} AS product_height,
          {_dec('line.dimensions.width', 10, 2)} AS product_width,
          {_dec('line.dimensions.depth', 10, 2)} AS product_depth,
-         line.sku AS product_sku, c.category_id
+         line.sku AS product_sku, c.category_id,
+         line.price AS raw_price, line.rating AS raw_rating, line.weight AS raw_weight,
+         line.dimensions.height AS raw_height, line.dimensions.width AS raw_width,
+         line.dimensions.depth AS raw_depth
   FROM prod_first p
   LEFT JOIN dim_category c
     ON lower(strip_accents(p.line.category)) IS NOT DISTINCT FROM lower(strip_accents(c.category_name))
@@ -97,7 +100,8 @@ sale_first AS (
 fact_sales AS (
   SELECT row_number() OVER (ORDER BY batch_date, received_at, id, line_pos) AS sale_id,
          CAST(order_key AS VARCHAR) AS order_id, product_id, customer_id, quantity,
-         {_dec('total', 10, 2)} AS sales_total, {_dec('disc', 10, 2)} AS discount_total
+         {_dec('total', 10, 2)} AS sales_total, {_dec('disc', 10, 2)} AS discount_total,
+         total AS raw_total, disc AS raw_disc
   FROM sale_first WHERE rn = 1
 )"""
 
@@ -123,7 +127,8 @@ dim_product_review AS (
          CASE WHEN regexp_matches(r.date,
               '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\\.[0-9]+)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?$')
               THEN CAST(try_strptime(substr(r.date, 1, 10), '%Y-%m-%d') AS DATE) END AS review_date,
-         r.reviewerName AS reviewer_name, r.reviewerEmail AS reviewer_email
+         r.reviewerName AS reviewer_name, r.reviewerEmail AS reviewer_email,
+         r.rating AS raw_rating, r.date AS raw_date
   FROM rev_first WHERE rn = 1
 )"""
 
@@ -139,7 +144,7 @@ dim_customer_demo AS (
          CASE WHEN regexp_matches(customer.birthDate, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
               THEN CAST(try_strptime(customer.birthDate, '%Y-%m-%d') AS DATE) END AS customer_birthdate,
          upper(substr(customer.gender, 1, 1)) || lower(substr(customer.gender, 2)) AS customer_gender,
-         customer.company.title AS customer_job
+         customer.company.title AS customer_job, customer.birthDate AS raw_birthdate
   FROM cust
 ),
 dim_address AS (
@@ -147,7 +152,8 @@ dim_address AS (
          customer.address.city AS city, customer.address.state AS state,
          customer.address.postalCode AS postal_code, customer.address.country AS country,
          {_dec('customer.address.coordinates.lat', 10, 6)} AS coordinates_lat,
-         {_dec('customer.address.coordinates.lng', 10, 6)} AS coordinates_lng
+         {_dec('customer.address.coordinates.lng', 10, 6)} AS coordinates_lng,
+         customer.address.coordinates.lat AS raw_lat, customer.address.coordinates.lng AS raw_lng
   FROM cust
 ),
 dim_customer AS (
@@ -169,13 +175,13 @@ def _with(*parts: str) -> str:
 
 DIM_CATEGORY_SQL = _with(_LINES, _CATEGORIES) + "SELECT * FROM dim_category"
 DIM_TAG_SQL = _with(_LINES, _TAGS) + "SELECT * FROM dim_tag"
-DIM_PRODUCT_SQL = _with(_LINES, _CATEGORIES, _PRODUCTS) + "SELECT * FROM dim_product"
+DIM_PRODUCT_SQL = _with(_LINES, _CATEGORIES, _PRODUCTS) + "SELECT product_id, product_title, product_description, product_price, product_rating, product_stock, product_weight, product_height, product_width, product_depth, product_sku, category_id FROM dim_product"
 BRIDGE_PRODUCT_TAG_SQL = _with(_LINES, _TAGS, _BRIDGE) + "SELECT * FROM bridge_product_tag"
-DIM_PRODUCT_REVIEW_SQL = _with(_LINES, _REVIEWS) + "SELECT * FROM dim_product_review"
-DIM_CUSTOMER_DEMO_SQL = _with(_CUSTOMERS) + "SELECT * FROM dim_customer_demo"
-DIM_ADDRESS_SQL = _with(_CUSTOMERS) + "SELECT * FROM dim_address"
+DIM_PRODUCT_REVIEW_SQL = _with(_LINES, _REVIEWS) + "SELECT review_id, product_id, review_rating, review_comment, review_date, reviewer_name, reviewer_email FROM dim_product_review"
+DIM_CUSTOMER_DEMO_SQL = _with(_CUSTOMERS) + "SELECT demographics_id, customer_birthdate, customer_gender, customer_job FROM dim_customer_demo"
+DIM_ADDRESS_SQL = _with(_CUSTOMERS) + "SELECT address_id, address_line, city, state, postal_code, country, coordinates_lat, coordinates_lng FROM dim_address"
 DIM_CUSTOMER_SQL = _with(_CUSTOMERS) + "SELECT * FROM dim_customer"
-FACT_SALES_SQL = _with(_LINES, _FACT) + "SELECT * FROM fact_sales"
+FACT_SALES_SQL = _with(_LINES, _FACT) + "SELECT sale_id, order_id, product_id, customer_id, quantity, sales_total, discount_total FROM fact_sales"
 
 SALES_BY_CATEGORY_SQL = _with(_LINES, _CATEGORIES, _PRODUCTS, _FACT) + """
 SELECT c.category_name, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(f.quantity) AS BIGINT) AS units,
@@ -418,6 +424,78 @@ SELECT row_number() OVER (ORDER BY first_row) AS sale_id, order_id, product_id,
        sales_total, discount_total
 FROM firsts"""
 
+_ALL_TABLES = (_LINES, _CATEGORIES, _TAGS, _BRIDGE, _PRODUCTS, _REVIEWS, _CUSTOMERS, _FACT)
+
+CHECK_NOT_NULL_SQL = _with(*_ALL_TABLES) + """
+SELECT DISTINCT * FROM (
+  SELECT 'dim_category' AS table_name, 'not_null' AS rule, 'category_name' AS column_name,
+         CAST(category_id AS VARCHAR) AS row_key FROM dim_category WHERE category_name IS NULL
+  UNION ALL SELECT 'dim_product', 'not_null', 'product_id', NULL FROM dim_product WHERE product_id IS NULL
+  UNION ALL SELECT 'dim_product', 'not_null', 'product_title', CAST(product_id AS VARCHAR)
+            FROM dim_product WHERE product_title IS NULL
+  UNION ALL SELECT 'dim_product', 'not_null', 'product_price', CAST(product_id AS VARCHAR)
+            FROM dim_product WHERE raw_price IS NULL
+  UNION ALL SELECT 'bridge_product_tag', 'not_null', 'product_id', NULL FROM bridge_product_tag WHERE product_id IS NULL
+  UNION ALL SELECT 'dim_customer_demo', 'not_null', 'demographics_id', NULL FROM dim_customer_demo
+            WHERE demographics_id IS NULL
+  UNION ALL SELECT 'dim_customer_demo', 'not_null', 'customer_birthdate', CAST(demographics_id AS VARCHAR)
+            FROM dim_customer_demo WHERE raw_birthdate IS NULL
+  UNION ALL SELECT 'dim_customer_demo', 'not_null', 'customer_gender', CAST(demographics_id AS VARCHAR)
+            FROM dim_customer_demo WHERE customer_gender IS NULL
+  UNION ALL SELECT 'dim_address', 'not_null', 'address_id', NULL FROM dim_address WHERE address_id IS NULL
+  UNION ALL SELECT 'dim_customer', 'not_null', 'customer_id', NULL FROM dim_customer WHERE customer_id IS NULL
+)"""
+
+
+def _too_long(table: str, column: str, key: str, limit: int) -> str:
+    return (f"SELECT '{table}', 'value_fits', '{column}', CAST({key} AS VARCHAR) FROM {table} "
+            f"WHERE length({column}) > {limit}")
+
+
+def _too_many_bytes(table: str, column: str, key: str) -> str:
+    return (f"SELECT '{table}', 'value_fits', '{column}', CAST({key} AS VARCHAR) FROM {table} "
+            f"WHERE strlen({column}) > 65535")
+
+
+def _lost(table: str, column: str, raw: str, key: str) -> str:
+    return (f"SELECT '{table}', 'value_fits', '{column}', CAST({key} AS VARCHAR) FROM {table} "
+            f"WHERE {raw} IS NOT NULL AND {column} IS NULL")
+
+
+CHECK_VALUE_FITS_SQL = _with(*_ALL_TABLES) + "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join([
+    _too_long("dim_category", "category_name", "category_id", 255),
+    _too_long("dim_tag", "tag_name", "tag_id", 255),
+    _too_long("dim_product", "product_title", "product_id", 255),
+    _too_many_bytes("dim_product", "product_description", "product_id"),
+    _lost("dim_product", "product_price", "raw_price", "product_id"),
+    _lost("dim_product", "product_rating", "raw_rating", "product_id"),
+    _lost("dim_product", "product_weight", "raw_weight", "product_id"),
+    _lost("dim_product", "product_height", "raw_height", "product_id"),
+    _lost("dim_product", "product_width", "raw_width", "product_id"),
+    _lost("dim_product", "product_depth", "raw_depth", "product_id"),
+    _too_long("dim_product", "product_sku", "product_id", 100),
+    _lost("dim_product_review", "review_rating", "raw_rating", "review_id"),
+    _too_many_bytes("dim_product_review", "review_comment", "review_id"),
+    _lost("dim_product_review", "review_date", "raw_date", "review_id"),
+    _too_long("dim_product_review", "reviewer_name", "review_id", 255),
+    _too_long("dim_product_review", "reviewer_email", "review_id", 255),
+    _lost("dim_customer_demo", "customer_birthdate", "raw_birthdate", "demographics_id"),
+    _too_long("dim_customer_demo", "customer_job", "demographics_id", 255),
+    _too_long("dim_address", "address_line", "address_id", 255),
+    _too_long("dim_address", "city", "address_id", 100),
+    _too_long("dim_address", "state", "address_id", 100),
+    _too_long("dim_address", "postal_code", "address_id", 20),
+    _too_long("dim_address", "country", "address_id", 100),
+    _lost("dim_address", "coordinates_lat", "raw_lat", "address_id"),
+    _lost("dim_address", "coordinates_lng", "raw_lng", "address_id"),
+    _too_long("dim_customer", "first_name", "customer_id", 100),
+    _too_long("dim_customer", "last_name", "customer_id", 100),
+    _too_long("dim_customer", "email", "customer_id", 255),
+    _too_long("fact_sales", "order_id", "sale_id", 100),
+    _lost("fact_sales", "sales_total", "raw_total", "sale_id"),
+    _lost("fact_sales", "discount_total", "raw_disc", "sale_id"),
+]) + "\n)"
+
 REFERENCE_SQL: dict[str, str] = {
     "dim_category": DIM_CATEGORY_SQL,
     "dim_tag": DIM_TAG_SQL,
@@ -450,4 +528,6 @@ REFERENCE_SQL: dict[str, str] = {
     "check_gender_domain": CHECK_GENDER_DOMAIN_SQL,
     "coerce_types": COERCE_TYPES_SQL,
     "fact_sales_from_stage": FACT_SALES_FROM_STAGE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_value_fits": CHECK_VALUE_FITS_SQL,
 }
