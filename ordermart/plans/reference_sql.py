@@ -496,6 +496,104 @@ CHECK_VALUE_FITS_SQL = _with(*_ALL_TABLES) + "SELECT DISTINCT * FROM (\n" + "\nU
     _lost("fact_sales", "discount_total", "raw_disc", "sale_id"),
 ]) + "\n)"
 
+
+FLATTEN_STRUCTS_SQL = """
+SELECT id AS order_id, customer.id AS customer_id, customer.firstName AS customer_firstName,
+       customer.lastName AS customer_lastName, customer.gender AS customer_gender,
+       customer.email AS customer_email, customer.birthDate AS customer_birthDate,
+       customer.address.address AS customer_address_address, customer.address.city AS customer_address_city,
+       customer.address.state AS customer_address_state, customer.address.stateCode AS customer_address_stateCode,
+       customer.address.postalCode AS customer_address_postalCode,
+       customer.address.coordinates.lat AS customer_address_coordinates_lat,
+       customer.address.coordinates.lng AS customer_address_coordinates_lng,
+       customer.address.country AS customer_address_country, customer.company.title AS customer_company_title,
+       customer.company.department AS customer_company_department, customer.password AS customer_password,
+       customer.ssn AS customer_ssn, customer.bank.cardNumber AS customer_bank_cardNumber,
+       customer.bank.currency AS customer_bank_currency, total AS order_total,
+       discountedTotal AS order_discountedTotal, totalProducts AS order_totalProducts,
+       totalQuantity AS order_totalQuantity, batch_date, received_at
+FROM order_docs"""
+
+EXPLODE_REVIEWS_SQL = """
+WITH padded AS (
+  SELECT *, CASE WHEN len(coalesce(products, [])) = 0 THEN [NULL] ELSE products END AS ps FROM order_docs
+),
+l AS (
+  SELECT id, customer, batch_date, len(products) AS n,
+         generate_subscripts(ps, 1) - 1 AS pos, unnest(ps) AS line FROM padded
+),
+l2 AS (
+  SELECT *, len(line.reviews) AS nr,
+         CASE WHEN len(coalesce(line.reviews, [])) = 0 THEN [NULL] ELSE line.reviews END AS rs FROM l
+),
+r AS (SELECT *, generate_subscripts(rs, 1) - 1 AS rpos, unnest(rs) AS rv FROM l2)
+SELECT id AS order_id, CASE WHEN coalesce(n, 0) > 0 THEN CAST(pos AS INTEGER) END AS line_pos,
+       CASE WHEN coalesce(nr, 0) > 0 THEN CAST(rpos AS INTEGER) END AS review_pos,
+       line.id AS product_id, rv.rating AS review_rating, rv.comment AS review_comment,
+       rv.date AS review_date, rv.reviewerName AS reviewer_name, rv.reviewerEmail AS reviewer_email,
+       customer.id AS customer_id, batch_date
+FROM r"""
+
+_CONTINUED_CATEGORIES = """
+inc AS (
+  SELECT line.category AS name, lower(strip_accents(line.category)) AS k, batch_date, received_at, id, line_pos
+  FROM lines WHERE line.category IS NOT NULL
+),
+new_first AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY batch_date, received_at, id, line_pos, name) AS rn
+  FROM inc WHERE k NOT IN (SELECT lower(strip_accents(category_name)) FROM wh_category)
+),
+continued AS (
+  SELECT category_id, category_name FROM wh_category
+  UNION ALL
+  SELECT CAST((SELECT coalesce(max(category_id), 0) FROM wh_category)
+              + row_number() OVER (ORDER BY batch_date, received_at, id, line_pos, name) AS INTEGER), name
+  FROM new_first WHERE rn = 1
+)"""
+
+INSERT_IF_ABSENT_SQL = _with(_LINES, _CONTINUED_CATEGORIES) + f"""
+, prod_first AS (
+  SELECT line, row_number() OVER (PARTITION BY line.id ORDER BY batch_date, received_at, id, line_pos) AS rn
+  FROM lines
+)
+SELECT * FROM wh_product
+UNION ALL
+SELECT line.id, line.title, line.description, {_dec('line.price', 10, 2)}, {_dec('line.rating', 3, 2)},
+       line.stock, {_dec('line.weight', 10, 2)}, {_dec('line.dimensions.height', 10, 2)},
+       {_dec('line.dimensions.width', 10, 2)}, {_dec('line.dimensions.depth', 10, 2)}, line.sku, c.category_id
+FROM prod_first p
+LEFT JOIN continued c ON lower(strip_accents(p.line.category)) = lower(strip_accents(c.category_name))
+WHERE rn = 1 AND line.id IS NOT NULL AND line.id NOT IN (SELECT product_id FROM wh_product)"""
+
+CHECK_FOREIGN_KEYS_SQL = _with(*_ALL_TABLES) + """
+SELECT DISTINCT * FROM (
+  SELECT 'dim_product' AS table_name, 'foreign_key' AS rule, 'category_id' AS column_name,
+         CAST(product_id AS VARCHAR) AS row_key
+  FROM dim_product WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM dim_category)
+  UNION ALL SELECT 'bridge_product_tag', 'foreign_key', 'product_id', CAST(product_id AS VARCHAR) || '|' || CAST(tag_id AS VARCHAR)
+  FROM bridge_product_tag WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)
+  UNION ALL SELECT 'bridge_product_tag', 'foreign_key', 'tag_id', CAST(product_id AS VARCHAR) || '|' || CAST(tag_id AS VARCHAR)
+  FROM bridge_product_tag WHERE tag_id NOT IN (SELECT tag_id FROM dim_tag)
+  UNION ALL SELECT 'dim_product_review', 'foreign_key', 'product_id', CAST(review_id AS VARCHAR)
+  FROM dim_product_review WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)
+  UNION ALL SELECT 'dim_customer', 'foreign_key', 'demographics_id', CAST(customer_id AS VARCHAR)
+  FROM dim_customer WHERE demographics_id IS NOT NULL AND demographics_id NOT IN (SELECT demographics_id FROM dim_customer_demo WHERE demographics_id IS NOT NULL)
+  UNION ALL SELECT 'dim_customer', 'foreign_key', 'address_id', CAST(customer_id AS VARCHAR)
+  FROM dim_customer WHERE address_id IS NOT NULL AND address_id NOT IN (SELECT address_id FROM dim_address WHERE address_id IS NOT NULL)
+  UNION ALL SELECT 'fact_sales', 'foreign_key', 'product_id', CAST(sale_id AS VARCHAR)
+  FROM fact_sales WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)
+  UNION ALL SELECT 'fact_sales', 'foreign_key', 'customer_id', CAST(sale_id AS VARCHAR)
+  FROM fact_sales WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customer WHERE customer_id IS NOT NULL)
+)"""
+
+
+def _union_distinct(*queries: str) -> str:
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in queries) + "\n)"
+
+
+LOAD_WAREHOUSE_SQL = _union_distinct(CHECK_NOT_NULL_SQL, CHECK_RATING_RANGE_SQL, CHECK_GENDER_DOMAIN_SQL,
+                                     CHECK_VALUE_FITS_SQL, CHECK_FOREIGN_KEYS_SQL)
+
 REFERENCE_SQL: dict[str, str] = {
     "dim_category": DIM_CATEGORY_SQL,
     "dim_tag": DIM_TAG_SQL,
@@ -530,4 +628,9 @@ REFERENCE_SQL: dict[str, str] = {
     "fact_sales_from_stage": FACT_SALES_FROM_STAGE_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_value_fits": CHECK_VALUE_FITS_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "flatten_structs": FLATTEN_STRUCTS_SQL,
+    "explode_reviews": EXPLODE_REVIEWS_SQL,
+    "insert_if_absent": INSERT_IF_ABSENT_SQL,
+    "load_warehouse": LOAD_WAREHOUSE_SQL,
 }
