@@ -135,7 +135,7 @@ def missing_parent_keys(child: DataFrame, column: str, parent: DataFrame, parent
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose non-null foreign key has no parent row, for every declared reference."""
+    """Rows whose non-null foreign key has no parent row, for every declared foreign key."""
     parts: list[DataFrame | None] = []
     for name, df in tables.items():
         spec = SPECS[name]

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 These are test oracles, written independently of the Spark plans: they run
 over the landing tables registered as views under their own names
@@ -594,7 +594,7 @@ def _union_distinct(*queries: str) -> str:
 LOAD_WAREHOUSE_SQL = _union_distinct(CHECK_NOT_NULL_SQL, CHECK_RATING_RANGE_SQL, CHECK_GENDER_DOMAIN_SQL,
                                      CHECK_VALUE_FITS_SQL, CHECK_FOREIGN_KEYS_SQL)
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "dim_category": DIM_CATEGORY_SQL,
     "dim_tag": DIM_TAG_SQL,
     "dim_product": DIM_PRODUCT_SQL,

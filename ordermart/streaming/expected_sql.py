@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the final results of the streaming jobs.
 
 Once a stream has read a whole table, its result must equal these batch
 queries over the same table.
@@ -6,7 +6,7 @@ queries over the same table.
 
 from __future__ import annotations
 
-from ordermart.plans.reference_sql import SALES_BY_CATEGORY_SQL
+from ordermart.plans.expected_sql import SALES_BY_CATEGORY_SQL
 
 STREAM_SALES_BY_CATEGORY_SQL = SALES_BY_CATEGORY_SQL
 

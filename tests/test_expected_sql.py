@@ -1,18 +1,18 @@
-"""Each query against its reference SQL in DuckDB, on two landing folders."""
+"""Each query against its expected-result SQL in DuckDB, on two landing folders."""
 
 import pytest
 
 from ordermart import jobs
-from ordermart.plans.reference_sql import REFERENCE_SQL
+from ordermart.plans.expected_sql import EXPECTED_SQL
 from tests.helpers import data_dir, diff, duckdb_rows, normalized_rows
 
 FOLDERS = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_query_matches_reference_sql(spark, name, folder):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_query_matches_expected_sql(spark, name, folder):
     d = data_dir(folder)
     got = normalized_rows(getattr(jobs, name)(spark, d).collect())
-    want = normalized_rows(duckdb_rows(d, REFERENCE_SQL[name]))
+    want = normalized_rows(duckdb_rows(d, EXPECTED_SQL[name]))
     assert got == want, diff(got, want)

@@ -10,7 +10,7 @@ from ordermart.sources.tables import read_order_docs
 from tests.helpers import data_dir
 
 
-def rmse_and_baseline(reviews):
+def rmse_and_mean_rmse(reviews):
     data = ratings.rated_reviews(reviews)
     mean = data.where(~F.col("held_out")).agg(F.avg("label")).first()[0]
     out = ratings.predict_review_rating(reviews).collect()
@@ -33,11 +33,11 @@ def test_learns_planted_signal(spark):
         rows.append((i, i % 20, rating, comment))
     reviews = spark.createDataFrame(rows, "review_id bigint, product_id bigint, r int, review_comment string") \
         .select("review_id", "product_id", F.col("r").cast("decimal(3,2)").alias("review_rating"), "review_comment")
-    rmse, base = rmse_and_baseline(reviews)
+    rmse, base = rmse_and_mean_rmse(reviews)
     assert rmse < 0.5 * base
 
 
 def test_no_overfit_on_landing_reviews(spark):
     reviews = warehouse.build_dim_product_review(read_order_docs(spark, data_dir("sf0.01")))
-    rmse, base = rmse_and_baseline(reviews)
+    rmse, base = rmse_and_mean_rmse(reviews)
     assert rmse <= 1.02 * base
