@@ -21,6 +21,7 @@ from ordermart.plans import (
     ratings,
     reports,
     stage,
+    steps,
     unnest,
     warehouse,
 )
@@ -405,3 +406,78 @@ def predict_review_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reviews with received and predicted ratings."""
     reviews = warehouse.build_dim_product_review(_docs(spark, data_dir))
     return ratings.predict_review_rating(reviews)
+
+
+# --- single build steps -----------------------------------------------------
+
+def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tag of every order line."""
+    return steps.explode_tags(_docs(spark, data_dir))
+
+
+def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat extract: one row per order line x review with the declared flat columns."""
+    return steps.flatten_orders(_docs(spark, data_dir))
+
+
+def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat columns the warehouse uses."""
+    return steps.project_columns(steps.flatten_orders(_docs(spark, data_dir)))
+
+
+def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text extract laid out exactly as the flat extract's columns (missing ones null)."""
+    layout = tuple((name, "string") for name, _ in steps.FLAT_COLUMNS)
+    return steps.conform_columns(_stage(spark, data_dir), layout)
+
+
+def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text extract with warehouse column names."""
+    return steps.rename_columns(_stage(spark, data_dir))
+
+
+def copy_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys reused as demographics and address keys."""
+    return steps.copy_key(warehouse.first_customer_docs(_docs(spark, data_dir)))
+
+
+def drop_null_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows whose tag-list text is present."""
+    return steps.drop_null_tags(_stage(spark, data_dir))
+
+
+def lookup_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its category key."""
+    docs = _docs(spark, data_dir)
+    return steps.lookup_category(docs, warehouse.build_dim_category(docs))
+
+
+def lookup_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stripped line tag with its tag key."""
+    docs = _docs(spark, data_dir)
+    return steps.lookup_tag(docs, warehouse.build_dim_tag(docs))
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw sale tuples with their first position."""
+    return steps.distinct_rows(_docs(spark, data_dir))
+
+
+def distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The set of stripped tags."""
+    return steps.distinct_tags(_docs(spark, data_dir))
+
+
+def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids keyed 1..N by first appearance."""
+    return steps.surrogate_keys(_docs(spark, data_dir))
+
+
+def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product id with its first line's raw attributes."""
+    return steps.first_per_key(_docs(spark, data_dir))
+
+
+def unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category names unique ignoring case and accents."""
+    return steps.unique_names(_docs(spark, data_dir))

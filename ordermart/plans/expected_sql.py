@@ -591,6 +591,75 @@ def _union_distinct(*queries: str) -> str:
     return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in queries) + "\n)"
 
 
+
+EXPLODE_TAGS_SQL = _with(_LINES) + """
+, t AS (
+  SELECT id, line_pos, line.id AS product_id, generate_subscripts(line.tags, 1) - 1 AS tag_pos,
+         unnest(line.tags) AS tag
+  FROM lines
+)
+SELECT id AS order_id, CAST(line_pos AS INTEGER) AS line_pos, CAST(tag_pos AS INTEGER) AS tag_pos,
+       product_id, tag
+FROM t"""
+
+DISTINCT_TAGS_SQL = _with(_LINES, _TAGS) + "SELECT DISTINCT tag FROM tag_clean"
+
+UNIQUE_NAMES_SQL = _with(_LINES) + """
+, c AS (
+  SELECT line.category AS name, lower(strip_accents(line.category)) AS k,
+         row_number() OVER (PARTITION BY lower(strip_accents(line.category))
+                            ORDER BY batch_date, received_at, id, line_pos, line.category) AS rn
+  FROM lines WHERE line.category IS NOT NULL
+)
+SELECT max(name) FILTER (WHERE rn = 1) AS category_name, CAST(count(DISTINCT name) AS BIGINT) AS n_spellings
+FROM c GROUP BY k"""
+
+SURROGATE_KEYS_SQL = """
+WITH f AS (
+  SELECT id, batch_date, received_at,
+         row_number() OVER (PARTITION BY id ORDER BY batch_date, received_at) AS rn
+  FROM order_docs
+)
+SELECT row_number() OVER (ORDER BY batch_date, received_at, id) AS order_key, id AS order_id
+FROM f WHERE rn = 1"""
+
+DROP_NULL_TAGS_SQL = """
+SELECT row_no, product_id, product_tags FROM flat_stage WHERE product_tags IS NOT NULL"""
+
+COPY_KEY_SQL = """
+SELECT DISTINCT customer.id AS customer_id, customer.id AS demographics_id, customer.id AS address_id
+FROM order_docs"""
+
+FIRST_PER_KEY_SQL = _with(_LINES) + """
+, p AS (
+  SELECT line, row_number() OVER (PARTITION BY line.id ORDER BY batch_date, received_at, id, line_pos) AS rn
+  FROM lines
+)
+SELECT line.id AS product_id, line.title AS product_title, line.description AS product_description,
+       line.category AS category, line.price AS price, line.rating AS rating, line.stock AS product_stock,
+       line.sku AS product_sku, line.weight AS weight, line.dimensions.height AS height,
+       line.dimensions.width AS width, line.dimensions.depth AS depth
+FROM p WHERE rn = 1"""
+
+LOOKUP_CATEGORY_SQL = _with(_LINES, _CATEGORIES) + """
+SELECT l.id AS order_id, CAST(l.line_pos AS INTEGER) AS line_pos, l.line.id AS product_id,
+       l.line.category AS category, c.category_id
+FROM lines l LEFT JOIN dim_category c
+  ON lower(strip_accents(l.line.category)) IS NOT DISTINCT FROM lower(strip_accents(c.category_name))"""
+
+DISTINCT_ROWS_SQL = _with(_LINES) + """
+, s AS (
+  SELECT id AS order_id, line.id AS product_id, customer.id AS customer_id, line.quantity AS quantity,
+         line.total AS total, line.discountedTotal AS discountedTotal, batch_date, received_at, line_pos,
+         row_number() OVER (PARTITION BY id, line.id, customer.id, line.quantity, line.total, line.discountedTotal
+                            ORDER BY batch_date, received_at, id, line_pos) AS rn
+  FROM lines
+)
+SELECT order_id, product_id, customer_id, quantity, total, discountedTotal,
+       batch_date AS first_batch_date, received_at AS first_received_at,
+       CAST(line_pos AS INTEGER) AS first_line_pos
+FROM s WHERE rn = 1"""
+
 LOAD_WAREHOUSE_SQL = _union_distinct(CHECK_NOT_NULL_SQL, CHECK_RATING_RANGE_SQL, CHECK_GENDER_DOMAIN_SQL,
                                      CHECK_VALUE_FITS_SQL, CHECK_FOREIGN_KEYS_SQL)
 
@@ -633,4 +702,13 @@ EXPECTED_SQL: dict[str, str] = {
     "explode_reviews": EXPLODE_REVIEWS_SQL,
     "insert_if_absent": INSERT_IF_ABSENT_SQL,
     "load_warehouse": LOAD_WAREHOUSE_SQL,
+    "explode_tags": EXPLODE_TAGS_SQL,
+    "distinct_tags": DISTINCT_TAGS_SQL,
+    "unique_names": UNIQUE_NAMES_SQL,
+    "surrogate_keys": SURROGATE_KEYS_SQL,
+    "drop_null_tags": DROP_NULL_TAGS_SQL,
+    "copy_key": COPY_KEY_SQL,
+    "first_per_key": FIRST_PER_KEY_SQL,
+    "lookup_category": LOOKUP_CATEGORY_SQL,
+    "distinct_rows": DISTINCT_ROWS_SQL,
 }
