@@ -351,12 +351,25 @@ def ingest_order_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return json_feed.ingest_summary(spark.read.parquet(f"{target}/documents"))
 
 
-def sink_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the customer table as CSV and read it back with its own schema."""
-    target = path or scratch_path(spark, "dim_customer-csv")
+def sink_csv(spark: SparkSession, data_dir: str, path: str | None = None,
+             mode: str = "errorifexists") -> DataFrame:
+    """Write the customer table as CSV and read it back with its own schema.
+
+    Without ``path`` the folder is a new one under the checkpoint folder; the
+    job writes it, then overwrites it with the rows it read back (the folder
+    is its own, made in this run) and returns the second read, so the result
+    also shows that a rewrite of read-back rows changes nothing.
+    """
+    schema = SPECS["dim_customer"].struct_type()
     customers = dim_customer(spark, data_dir)
+    if path is not None:
+        csv.write_csv(customers, path, mode)
+        return csv.read_csv(spark, path, schema)
+    target = scratch_path(spark, "dim_customer-csv")
     csv.write_csv(customers, target)
-    return csv.read_csv(spark, target, SPECS["dim_customer"].struct_type())
+    first = csv.read_csv(spark, target, schema).checkpoint(eager=True)
+    csv.write_csv(first, target, "overwrite")
+    return csv.read_csv(spark, target, schema)
 
 
 def sink_jdbc(spark: SparkSession, data_dir: str, url: str, properties: dict[str, str]) -> DataFrame:

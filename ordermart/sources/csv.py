@@ -29,14 +29,15 @@ _OPTIONS = {
 _READ_NULL = "\u0000\u0001null\u0001\u0000"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a CSV folder: a header line, no index column, one line per row.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a CSV folder at ``path``: a header line, no index column, one line per row.
 
-    Array columns are written as JSON text.
+    Array and struct columns are written as JSON text.  An existing folder is
+    replaced only when the caller passes ``mode="overwrite"``.
     """
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.StructType))
             else F.col(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.select(*cols).write.mode(mode).options(**_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

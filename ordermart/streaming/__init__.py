@@ -1,7 +1,7 @@
 """Structured Streaming versions of the loads and reports.
 
-Sinks are idempotent per micro-batch id: a batch's output goes to a folder
-named by its id (overwritten when Spark re-runs the batch after a failure)
-and a commit marker is written last.  Together with the query checkpoint
-this gives exactly-once results across restarts.
+Sinks are append-only and keyed by micro-batch id: each attempt of a batch
+writes into its own new folder and a commit marker is written last; readers
+take committed attempts only.  Together with the query checkpoint this gives
+exactly-once results across restarts without overwriting anything.
 """

@@ -41,8 +41,8 @@ def start_arrivals_by_day(docs: DataFrame, out_dir: str, checkpoint_dir: str,
     """Count arrivals per UTC day in event-time windows, allowing 15 days of lateness.
 
     State holds one row per (day, order id); windows older than the
-    watermark are dropped from state.  Each micro-batch upserts the changed
-    (day, id) rows.
+    watermark are dropped from state.  Each micro-batch appends the changed
+    (day, id) rows with their full current counts; readers keep the latest.
     """
     late = (F.datediff(F.col("batch_date"), F.to_date(F.col("received_at"))) >= 2).cast("int")
     per_day_id = (docs.withColumn("_t", event_time())
@@ -51,14 +51,19 @@ def start_arrivals_by_day(docs: DataFrame, out_dir: str, checkpoint_dir: str,
                   .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(late).alias("n_late")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if store.is_committed(spark, out_dir, batch_id):
+            return
+        attempt = store.new_attempt()
         rows = batch.select(F.to_date(F.col("w.start")).alias("arrival_day"), "id", "n_rows", "n_late")
-        store.upsert(rows, f"{out_dir}/day_orders", ["arrival_day", "id"])
+        store.write_batch(rows, out_dir, "day_orders", batch_id, attempt)
+        store.commit(spark, out_dir, batch_id, attempt)
 
     return _start(per_day_id, handle, checkpoint_dir, trigger_once)
 
 
 def read_arrivals_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = store.read_upserted(spark, f"{out_dir}/day_orders")
+    rows = store.read_latest(spark, out_dir, "day_orders", ["arrival_day", "id"])
     return rows.groupBy("arrival_day").agg(
         F.sum("n_rows").cast("bigint").alias("n_documents"),
         F.count("id").cast("bigint").alias("n_orders"),
@@ -71,8 +76,9 @@ def start_dedup_documents(docs: DataFrame, out_dir: str, checkpoint_dir: str,
                           trigger_once: bool = False) -> StreamingQuery:
     """Keep one row per order id: earliest batch, earliest arrival and copies seen.
 
-    The aggregation state is keyed by order id; updates replace the id's row
-    in the output, so each id appears once whatever the micro-batch sizes.
+    The aggregation state is keyed by order id; each micro-batch appends the
+    full current values of the ids it changed and readers keep the latest,
+    so each id appears once whatever the micro-batch sizes.
     """
     per_id = (docs.withColumn("_t", event_time())
               .withWatermark("_t", LATENESS)
@@ -82,13 +88,18 @@ def start_dedup_documents(docs: DataFrame, out_dir: str, checkpoint_dir: str,
                    F.count(F.lit(1)).alias("n_rows")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.withColumnRenamed("id", "order_id"), f"{out_dir}/orders", ["order_id"])
+        spark = batch.sparkSession
+        if store.is_committed(spark, out_dir, batch_id):
+            return
+        attempt = store.new_attempt()
+        store.write_batch(batch.withColumnRenamed("id", "order_id"), out_dir, "orders", batch_id, attempt)
+        store.commit(spark, out_dir, batch_id, attempt)
 
     return _start(per_id, handle, checkpoint_dir, trigger_once)
 
 
 def read_dedup_documents(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_upserted(spark, f"{out_dir}/orders").select(
+    return store.read_latest(spark, out_dir, "orders", ["order_id"]).select(
         "order_id", "first_batch_date", "first_received_at", F.col("n_rows").cast("bigint"))
 
 
@@ -106,10 +117,11 @@ def start_ingest_feed(lines: DataFrame, out_dir: str, checkpoint_dir: str,
         spark = batch.sparkSession
         if store.is_committed(spark, out_dir, batch_id):
             return
+        attempt = store.new_attempt()
         docs, quarantine = json_feed.ingest_feed(batch)
-        store.write_batch(docs, out_dir, "documents", batch_id)
-        store.write_batch(quarantine, out_dir, "quarantine", batch_id)
-        store.commit(spark, out_dir, batch_id)
+        store.write_batch(docs, out_dir, "documents", batch_id, attempt)
+        store.write_batch(quarantine, out_dir, "quarantine", batch_id, attempt)
+        store.commit(spark, out_dir, batch_id, attempt)
 
     return _start(lines, handle, checkpoint_dir, trigger_once, output_mode="append")
 
@@ -135,6 +147,7 @@ def start_sales_by_category(docs: DataFrame, state_dir: str, checkpoint_dir: str
         spark = batch.sparkSession
         if store.is_committed(spark, state_dir, batch_id):
             return
+        attempt = store.new_attempt()
         candidates = warehouse.type_sales(warehouse.sale_candidates(batch)).drop("_first")
         earlier = store.read_batches(spark, state_dir, "sales", before=batch_id)
         if earlier is not None:
@@ -145,15 +158,20 @@ def start_sales_by_category(docs: DataFrame, state_dir: str, checkpoint_dir: str
                 c = candidates[k].eqNullSafe(earlier[k])
                 cond = c if cond is None else cond & c
             candidates = candidates.join(earlier, cond, "left_anti")
-        store.write_batch(candidates, state_dir, "sales", batch_id)
+        store.write_batch(candidates, state_dir, "sales", batch_id, attempt)
         lines = explode_line_fields(batch, {"id": "id", "category": "category"},
                                     ["batch_date", "received_at", "id"])
         firsts = lines.select(F.col("line.id").alias("product_id"), doc_position("line_pos").alias("pos"),
                               F.col("line.category").alias("category"))
-        store.upsert_first(firsts, f"{state_dir}/products", ["product_id"], "pos", ["category"])
-        spellings = firsts.select(F.col("category").alias("name"), "pos").where(F.col("name").isNotNull())
-        store.upsert_first(spellings, f"{state_dir}/spellings", ["name"], "pos", [])
-        store.commit(spark, state_dir, batch_id)
+        # Only each key's first row of this batch is kept; readers take the
+        # first over all batches.
+        product_first = firsts.groupBy("product_id").agg(F.min(F.struct("pos", "category")).alias("_m")) \
+            .select("product_id", "_m.pos", "_m.category")
+        store.write_batch(product_first, state_dir, "products", batch_id, attempt)
+        spellings = (firsts.where(F.col("category").isNotNull())
+                     .groupBy(F.col("category").alias("name")).agg(F.min("pos").alias("pos")))
+        store.write_batch(spellings, state_dir, "spellings", batch_id, attempt)
+        store.commit(spark, state_dir, batch_id, attempt)
 
     return _start(docs, handle, checkpoint_dir, trigger_once, output_mode="append")
 
@@ -166,8 +184,8 @@ def read_sales_by_category(spark: SparkSession, state_dir: str) -> DataFrame:
     named by the spelling with the smallest position.
     """
     sales = store.read_batches(spark, state_dir, "sales")
-    products = store.read_upserted(spark, f"{state_dir}/products")
-    spellings = store.read_upserted(spark, f"{state_dir}/spellings")
+    products = store.read_first(spark, state_dir, "products", ["product_id"], "pos", ["category"])
+    spellings = store.read_first(spark, state_dir, "spellings", ["name"], "pos", [])
     names = (spellings.groupBy(fold_key(F.col("name")).alias("_k"))
              .agg(F.min(F.struct("pos", "name")).alias("_m"))
              .select("_k", F.col("_m.name").alias("category_name")))
@@ -197,13 +215,14 @@ def start_load_orders(docs: DataFrame, warehouse_dir: str, checkpoint_dir: str,
         spark = batch.sparkSession
         if store.is_committed(spark, f"{warehouse_dir}/_stream", batch_id):
             return
+        attempt = store.new_attempt()
         counts = load.reload_warehouse(batch, warehouse_dir)
-        counts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{warehouse_dir}/_stream/loads/batch={batch_id}")
-        store.commit(spark, f"{warehouse_dir}/_stream", batch_id)
+        store.write_batch(counts, f"{warehouse_dir}/_stream", "loads", batch_id, attempt)
+        store.commit(spark, f"{warehouse_dir}/_stream", batch_id, attempt)
 
     return _start(docs, handle, checkpoint_dir, trigger_once, output_mode="append")
 
 
 def read_load_progress(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse_dir}/_stream/loads")
+    """Per committed micro-batch and table: stored, loaded and quarantined rows."""
+    return store.read_batches(spark, f"{warehouse_dir}/_stream", "loads", keep_batch_id=True)

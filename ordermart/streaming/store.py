@@ -1,122 +1,90 @@
-"""Batch-id-keyed tables for foreachBatch sinks.
+"""Append-only, batch-id-keyed tables for foreachBatch sinks.
 
-Two layouts:
+Every micro-batch attempt writes into its own new folder
+``<table>/batch_id=<id>/attempt=<uuid>`` and nothing is ever overwritten or
+deleted.  A commit marker ``_commits/batch_id=<id>/attempt=<uuid>`` is
+written last; readers take only committed attempts, so an attempt cut short
+by a failure is ignored and the re-run batch writes a fresh attempt.
 
-* append-only: each micro-batch writes ``<table>/batch_id=<id>``; readers
-  take the committed batch ids.  A re-run batch overwrites its own folder.
-* keyed upsert: rows carry a hash bucket of their key and the table is
-  partitioned by it.  A micro-batch rewrites only the buckets it touches
-  (dynamic partition overwrite), replacing rows with equal keys.  Updates
-  carry full current values, so applying one twice changes nothing.
-
-Commit markers live under ``_commits/<id>``; a batch is done once its marker
-exists.
+Keyed state is merged on read: a batch appends the new versions of the keys
+it touched, and readers keep, per key, the version of the latest committed
+batch (or the smallest position, for "first seen" state).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+
+def new_attempt() -> str:
+    """A fresh attempt id; the letter prefix keeps partition discovery reading it as text."""
+    return "a" + uuid.uuid4().hex
 
 
-def _commits(root: str) -> str:
-    return f"{root.rstrip('/')}/_commits"
+def _path(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}"
 
 
-def committed_ids(spark: SparkSession, root: str) -> list[int]:
-    """Committed micro-batch ids (one small row each)."""
+def committed(spark: SparkSession, root: str) -> DataFrame | None:
+    """(batch_id, attempt) of committed batches: one small row per micro-batch."""
     try:
-        return sorted(r[0] for r in spark.read.parquet(_commits(root)).select("batch_id").collect())
+        marks = spark.read.parquet(_path(root, "_commits"))
     except AnalysisException:
-        return []
+        return None
+    return marks.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
 
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return batch_id in committed_ids(spark, root)
+    marks = committed(spark, root)
+    return marks is not None and not marks.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite") \
-        .parquet(f"{_commits(root)}/batch={batch_id}")
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    spark.createDataFrame([(batch_id,)], "marker bigint").write.mode("errorifexists").parquet(
+        f"{_path(root, '_commits')}/batch_id={batch_id}/attempt={attempt}")
 
 
-def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Append-only layout: (over)write this batch's own folder."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{table}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: str) -> None:
+    """Write this attempt's rows into its own new folder."""
+    df.write.mode("errorifexists").parquet(f"{_path(root, table)}/batch_id={batch_id}/attempt={attempt}")
 
 
-def read_batches(spark: SparkSession, root: str, table: str, schema: str | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """Rows of committed batches (optionally only those with id < ``before``)."""
-    ids = committed_ids(spark, root)
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    if not ids:
+def read_batches(spark: SparkSession, root: str, table: str, before: int | None = None,
+                 keep_batch_id: bool = False) -> DataFrame | None:
+    """Rows of committed attempts (optionally only of batches with id < ``before``)."""
+    marks = committed(spark, root)
+    if marks is None:
         return None
+    if before is not None:
+        marks = marks.where(F.col("batch_id") < F.lit(before))
     try:
-        reader = spark.read.option("basePath", f"{root.rstrip('/')}/{table}")
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(f"{root.rstrip('/')}/{table}")
+        rows = spark.read.option("basePath", _path(root, table)).parquet(_path(root, table))
     except AnalysisException:
         return None
-    return df.where(F.col("batch_id").isin(ids)).drop("batch_id")
-
+    # The marker table has one row per micro-batch: a bounded broadcast.
+    out = rows.join(F.broadcast(marks), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return out if keep_batch_id else out.drop("batch_id")
 
-def bucket_of(keys: list[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
 
-
-def upsert(updates: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace rows with equal keys (nulls equal) and add new ones, touching only their buckets."""
-    spark = updates.sparkSession
-    updates = updates.withColumn("_bucket", bucket_of(keys))
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is not None:
-        touched = [r[0] for r in updates.select("_bucket").distinct().collect()]
-        kept = existing.where(F.col("_bucket").isin(touched))
-        cond = None
-        for k in keys:
-            c = kept[k].eqNullSafe(updates[k])
-            cond = c if cond is None else cond & c
-        kept = kept.join(updates.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    else:
-        merged = updates
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("_bucket").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).drop("_bucket")
-    except AnalysisException:
+def read_latest(spark: SparkSession, root: str, table: str, keys: list[str]) -> DataFrame | None:
+    """Per key (nulls equal), the row version of the latest committed batch."""
+    rows = read_batches(spark, root, table, keep_batch_id=True)
+    if rows is None:
         return None
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
-def upsert_first(updates: DataFrame, path: str, keys: list[str], position: str, values: list[str]) -> None:
-    """Keep, per key, the values with the smallest ``position`` seen so far.
-
-    Only stored rows of the keys in ``updates`` are read, so the cost follows
-    the batch, not the table.
-    """
-    spark = updates.sparkSession
-    existing = read_upserted(spark, path)
-    rows = updates.select(*keys, position, *values)
-    if existing is not None:
-        mine = existing.join(rows.select(*keys).distinct(), keys, "left_semi").select(*keys, position, *values)
-        rows = rows.unionByName(mine)
+def read_first(spark: SparkSession, root: str, table: str, keys: list[str], position: str,
+               values: list[str]) -> DataFrame | None:
+    """Per key, the values with the smallest ``position`` over all committed batches."""
+    rows = read_batches(spark, root, table)
+    if rows is None:
+        return None
     packed = F.struct(F.col(position).alias(position), *[F.col(v) for v in values])
-    best = rows.groupBy(*keys).agg(F.min(packed).alias("_m")) \
-        .select(*keys, *[F.col(f"_m.{c}").alias(c) for c in (position, *values)])
-    upsert(best.checkpoint(eager=True), path, keys)
+    return (rows.groupBy(*keys).agg(F.min(packed).alias("_m"))
+            .select(*keys, *[F.col(f"_m.{c}").alias(c) for c in (position, *values)]))

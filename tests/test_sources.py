@@ -2,6 +2,8 @@
 
 import uuid
 
+import pytest
+
 from ordermart.session import scratch_path
 from ordermart.sources import csv, jdbc, json_feed
 
@@ -21,6 +23,10 @@ def test_csv_round_trip_keeps_values(spark):
     path2 = scratch_path(spark, "csv")
     csv.write_csv(back, path2)
     assert sorted(map(tuple, csv.read_csv(spark, path2, df.schema).collect())) == sorted(TRICKY)
+    with pytest.raises(Exception):
+        csv.write_csv(df, path)
+    csv.write_csv(df.limit(1), path, "overwrite")
+    assert csv.read_csv(spark, path, df.schema).count() == 1
 
 
 def test_csv_inference(spark):
