@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 # A calendar date alone, or followed by a time, an optional fraction and an
 # optional zone: 2024-05-23, 2024-05-23T08:00:00.000Z, 2024-05-23T23:30:00-05:00.
 _ISO_DATE_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                  r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
+                  r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
 
 # Year, then a one- or two-digit month and day: 1996-5-30 or 1996-05-30.
-_LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Patterns end in \z, not $: Java's $ also matches before a final line break.
+_LOOSE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def iso_date_text(c: Column) -> Column:
