@@ -62,23 +62,33 @@ def document_replays(docs: DataFrame) -> DataFrame:
     """Order ids received more than once, with batches and whether all copies are identical.
 
     Copies are compared in full (nested values, nulls equal) apart from the
-    batch columns: all copies are identical exactly when the smallest and the
-    largest content of the id are equal.
+    batch columns.  A narrow first pass groups only ids, batch dates and two
+    independent content hashes: copies whose hashes differ are not
+    identical.  Only replayed ids whose hashes agree are then checked
+    exactly, by comparing the smallest and largest full content of the id,
+    so the full documents of the (few) replayed ids are shuffled instead of
+    every document.
     """
     content = F.struct(*[F.col(c) for c in docs.columns if c not in ("batch_date", "received_at", "id")])
-    return (docs.select("id", "batch_date", content.alias("content"))
-            .groupBy("id")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("batch_date").alias("n_batches"),
-                 F.min("batch_date").alias("first_batch"),
-                 F.max("batch_date").alias("last_batch"),
-                 F.min("content").alias("_lo"), F.max("content").alias("_hi"))
-            .where(F.col("n_rows") > 1)
+    hashed = docs.select("id", "batch_date", F.xxhash64(content).alias("h1"), F.hash(content).alias("h2"))
+    per_id = (hashed.groupBy("id")
+              .agg(F.count(F.lit(1)).alias("n_rows"),
+                   F.count_distinct("batch_date").alias("n_batches"),
+                   F.min("batch_date").alias("first_batch"),
+                   F.max("batch_date").alias("last_batch"),
+                   ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("same_hash"))
+              .where(F.col("n_rows") > 1))
+    candidates = per_id.where("same_hash").select("id")
+    exact = (docs.join(candidates, "id", "left_semi")
+             .select("id", content.alias("content"))
+             .groupBy("id")
+             .agg(F.min("content").eqNullSafe(F.max("content")).alias("identical")))
+    return (per_id.join(exact, "id", "left")
             .select(F.col("id").alias("order_id"),
                     F.col("n_rows").cast("bigint").alias("n_rows"),
                     F.col("n_batches").cast("bigint").alias("n_batches"),
                     "first_batch", "last_batch",
-                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                    F.coalesce(F.col("identical"), F.lit(False)).alias("identical")))
 
 
 def order_total_reconciliation(docs: DataFrame) -> DataFrame:
