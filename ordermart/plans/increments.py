@@ -113,7 +113,8 @@ def new_tuple_rows(incoming_typed: DataFrame, stored: DataFrame | None, values:
         st = _occurrence(stored, values, key).select(*values, "_occ")
         inc = _anti_null_safe(inc, st, [*values, "_occ"])
     inc = inc.drop("_occ")
-    return number_rows(inc, [first_col, *values], key, start=_max_key(stored, key, max_keys) + 1)
+    return number_rows(inc, [first_col, warehouse.tie_break(values)], key,
+                       start=_max_key(stored, key, max_keys) + 1)
 
 
 REVIEW_VALUES = ["product_id", "review_rating", "review_comment", "review_date",

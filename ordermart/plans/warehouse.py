@@ -34,6 +34,15 @@ from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.schema import SPECS, TableSpec
 
 
+def tie_break(columns) -> Column:
+    """A 64-bit hash of a tuple: orders rows that share a first position.
+
+    Keeps the range partitioner's sampled keys small (review comments can be
+    tens of kilobytes) while still ordering such rows deterministically.
+    """
+    return F.xxhash64(*[F.col(c) for c in columns])
+
+
 def public(table: DataFrame, spec: TableSpec) -> DataFrame:
     """Only the declared columns, cast to their declared types."""
     return table.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns])
@@ -187,7 +196,7 @@ def type_reviews(df: DataFrame) -> DataFrame:
 
 def build_dim_product_review(docs: DataFrame) -> DataFrame:
     """Distinct product reviews keyed 1..N by first appearance (staged form)."""
-    keyed = number_rows(review_candidates(docs), ["_first", *_REVIEW_TUPLE], "review_id")
+    keyed = number_rows(review_candidates(docs), ["_first", tie_break(_REVIEW_TUPLE)], "review_id")
     return type_reviews(keyed).drop("_first")
 
 
@@ -273,7 +282,7 @@ def build_fact_sales(docs: DataFrame) -> DataFrame:
     Identical lines of one order and replayed documents give one sale; a line
     whose total differs only by float noise is another sale.
     """
-    keyed = number_rows(sale_candidates(docs), ["_first", *_SALE_TUPLE], "sale_id")
+    keyed = number_rows(sale_candidates(docs), ["_first", tie_break(_SALE_TUPLE)], "sale_id")
     return type_sales(keyed).drop("_first")
 
 
