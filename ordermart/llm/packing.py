@@ -14,10 +14,13 @@ against packing everything together.
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +38,36 @@ GROUP_PIECES = 12_000
 GROUP = "_packing_group"
 
 
+#: Words of Latin letters and then perhaps points or commas: one or two words to the tokenizer.
+SIMPLE = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+([.,]*)")
+
+
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_json: str) -> PieceMemo:
     """A memo of the ids of words, as little-endian 32-bit integers.
 
-    It suits tokenizers that drop white space, as those with word ends do.
+    It suits tokenizers that drop white space and mark word ends, so that the ids of many
+    words encoded together can be told apart.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    word_end = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+    if not word_end:
+        raise ValueError("packing needs a tokenizer with word ends")
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[number for token, number in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
 
     def encode(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        parts = [1 + bool(found[1]) if (found := SIMPLE.fullmatch(word)) else 0 for word in words]
+        simple = " ".join([word for word, count in zip(words, parts, strict=True) if count])
+        ids = np.array(tokenizer.encode_batch_fast([simple], add_special_tokens=False)[0].ids, "<u4")
+        last = np.flatnonzero(ends[ids])[np.cumsum([count for count in parts if count], dtype=np.int64) - 1]
+        packed, cuts = ids.tobytes(), [0, *(4 * last + 4).tolist()]
+        together = iter([packed[start:end] for start, end in pairwise(cuts)])
+        others = [word for word, count in zip(words, parts, strict=True) if not count]
+        alone = (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(together if count else alone) for count in parts]
 
     return PieceMemo(encode, limit=800_000)
 
