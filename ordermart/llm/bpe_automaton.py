@@ -49,10 +49,13 @@ class MergeAutomaton:
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
+        unused: set[int] = set()  # labels whose parts never meet, as earlier merges take them away
         for order, (left, right) in enumerate(merges):
             pair, made = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
             if made in self.parts:
                 raise ValueError(f"two merges make {left + right!r}")
+            if not unused.isdisjoint(pair) or not self.derive_arc(*pair):
+                unused.add(made)
             self.rank[pair] = order
             self.parts[made] = (order, *pair)
         self.arcs: dict[tuple[int, int], bool] = {}
@@ -60,7 +63,8 @@ class MergeAutomaton:
         self.spelled: dict[str, int] = {}
         for label, number in vocabulary.items():
             text = label.removesuffix(word_end) + END if label.endswith(word_end) else label
-            self.spelled[text] = number
+            if number not in unused:
+                self.spelled[text] = number
             for size in range(1, len(text)):
                 self.spelled.setdefault(text[:size], -1)
         #: The length of each label, and the longest other label that it begins with.
