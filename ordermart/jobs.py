@@ -332,6 +332,11 @@ def load_daily_batches(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return load.load_daily_batches(_docs(spark, data_dir), target)
 
 
+def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rows offered, inserted, skipped as already stored and quarantined, per daily load and table."""
+    return load_daily_batches(spark, data_dir, warehouse_dir)
+
+
 # --- sources and sinks ------------------------------------------------------
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:

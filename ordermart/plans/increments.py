@@ -1,32 +1,22 @@
-"""Loading into a warehouse that already holds rows.
-
-Stored rows and keys never change.  New names (categories, tags) match
-stored ones ignoring case and accents; new keys continue after the stored
-maximum.  Reviews and sales have no natural key, so an incoming row matches a
-stored one on all typed values plus its occurrence number among equal rows,
-which keeps a replay from adding anything while two genuinely repeated rows
-still both arrive.
+"""Categories and products of later documents beside those already stored.
+
+Stored rows and keys never change.  New category names match stored ones
+ignoring case and accents; new keys continue after the stored maximum.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import fold_key
 from ordermart.operators.keys import number_rows
-from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.plans import warehouse
 from ordermart.schema import SPECS
 
 
-def _max_key(df: DataFrame | None, column: str, known: dict[str, int] | None = None) -> int:
-    """Largest stored key, 0 for an empty or absent table (one scalar).
-
-    ``known`` holds maxima already computed by the caller, keyed by column.
-    """
-    if known is not None and column in known:
-        return known[column]
+def _max_key(df: DataFrame | None, column: str) -> int:
+    """Largest stored key, 0 for an empty or absent table (one scalar)."""
     if df is None:
         return 0
     value = df.agg(F.max(column)).first()[0]
@@ -40,40 +30,22 @@ def _new_names(first: DataFrame, name: str, stored: DataFrame | None, stored_nam
     return first.join(keys, fold_key(F.col(name)) == F.col("_sk"), "left_anti")
 
 
-def continue_categories(stored: DataFrame | None, docs: DataFrame,
-                        max_keys: dict[str, int] | None = None) -> DataFrame:
+def continue_categories(stored: DataFrame | None, docs: DataFrame) -> DataFrame:
     """Stored categories unchanged plus new ones numbered after the stored maximum.
 
     New names equal ignoring case and accents are one, spelled as first seen;
     they are numbered in order of first appearance.
     """
-    lines = explode_line_fields(docs, {"category": "category"}, ["batch_date", "received_at", "id"])
-    cats = (lines.select(doc_position("line_pos").alias("pos"), F.col("line.category").alias("name"))
-            .where(F.col("name").isNotNull()))
-    first = (cats.groupBy(fold_key(F.col("name")).alias("_k"))
-             .agg(F.min(F.struct("pos", "name")).alias("_m"))
-             .select(F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
+    first = warehouse.category_spellings(docs).where(F.col("category_name").isNotNull())
     new = _new_names(first, "category_name", stored, "category_name")
     keyed = number_rows(new, ["_first", "category_name"], "category_id",
-                        start=_max_key(stored, "category_id", max_keys) + 1, type_name="int")
+                        start=_max_key(stored, "category_id") + 1, type_name="int")
     out = keyed.select("category_id", "category_name")
     if stored is not None:
         out = stored.select(F.col("category_id").cast("int"), "category_name").unionByName(out)
     return out
 
 
-def continue_tags(stored: DataFrame | None, docs: DataFrame,
-                  max_keys: dict[str, int] | None = None) -> DataFrame:
-    """Stored tags unchanged plus new stripped tags numbered after the stored maximum, by name."""
-    new = _new_names(warehouse.tag_spellings(docs), "tag_name", stored, "tag_name")
-    keyed = number_rows(new, ["tag_name"], "tag_id", start=_max_key(stored, "tag_id", max_keys) + 1,
-                        type_name="int")
-    out = keyed.select("tag_id", "tag_name")
-    if stored is not None:
-        out = stored.select(F.col("tag_id").cast("int"), "tag_name").unionByName(out)
-    return out
-
-
 def _anti_null_safe(df: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
     if stored is None:
         return df
@@ -98,72 +70,3 @@ def insert_if_absent(stored_products: DataFrame, stored_categories: DataFrame, d
     new = new_products(stored_products, categories, docs).where(F.col("product_id").isNotNull())
     spec = SPECS["dim_product"]
     return warehouse.public(stored_products, spec).unionByName(warehouse.public(new, spec))
-
-
-def _occurrence(df: DataFrame, values: list[str], order: str) -> DataFrame:
-    w = Window.partitionBy(*values).orderBy(order)
-    return df.withColumn("_occ", F.row_number().over(w))
-
-
-def new_tuple_rows(incoming_typed: DataFrame, stored: DataFrame | None, values: list[str],
-                   key: str, first_col: str = "_first", max_keys: dict[str, int] | None = None) -> DataFrame:
-    """Incoming rows (typed, with first position) that are not yet stored, keyed after the stored maximum."""
-    inc = _occurrence(incoming_typed, values, first_col)
-    if stored is not None:
-        st = _occurrence(stored, values, key).select(*values, "_occ")
-        inc = _anti_null_safe(inc, st, [*values, "_occ"])
-    inc = inc.drop("_occ")
-    return number_rows(inc, [first_col, warehouse.tie_break(values)], key,
-                       start=_max_key(stored, key, max_keys) + 1)
-
-
-REVIEW_VALUES = ["product_id", "review_rating", "review_comment", "review_date",
-                 "reviewer_name", "reviewer_email"]
-SALE_VALUES = ["order_id", "product_id", "customer_id", "quantity", "sales_total", "discount_total"]
-
-
-def new_reviews(stored: DataFrame | None, docs: DataFrame,
-                max_keys: dict[str, int] | None = None) -> DataFrame:
-    """Incoming distinct reviews not yet stored, keyed after the stored maximum (staged form)."""
-    typed = warehouse.type_reviews(warehouse.review_candidates(docs))
-    return new_tuple_rows(typed, stored, REVIEW_VALUES, "review_id", max_keys=max_keys).drop("_first")
-
-
-def new_sales(stored: DataFrame | None, docs: DataFrame,
-              max_keys: dict[str, int] | None = None) -> DataFrame:
-    """Incoming distinct sales not yet stored, keyed after the stored maximum (staged form)."""
-    typed = warehouse.type_sales(warehouse.sale_candidates(docs))
-    return new_tuple_rows(typed, stored, SALE_VALUES, "sale_id", max_keys=max_keys).drop("_first")
-
-
-def new_bridge_pairs(stored: DataFrame | None, tags: DataFrame, docs: DataFrame) -> DataFrame:
-    """Product-tag pairs not yet stored, mapped through the continued tag table."""
-    pairs = warehouse.build_bridge_product_tag(docs, tags)
-    return _anti_null_safe(pairs, stored, ["product_id", "tag_id"])
-
-
-def increment(docs: DataFrame, stored: dict[str, DataFrame | None],
-              max_keys: dict[str, int] | None = None) -> dict[str, DataFrame]:
-    """New rows of all nine tables for ``docs`` against the ``stored`` warehouse (staged form).
-
-    ``max_keys`` may carry the stored maxima of the generated keys
-    (category_id, tag_id, review_id, sale_id) when the caller has them.
-    """
-    categories = continue_categories(stored.get("dim_category"), docs, max_keys)
-    tags = continue_tags(stored.get("dim_tag"), docs, max_keys)
-    customers = warehouse.first_customer_docs(docs)
-    out = {
-        "dim_category": _anti_null_safe(categories, stored.get("dim_category"), ["category_id"]),
-        "dim_tag": _anti_null_safe(tags, stored.get("dim_tag"), ["tag_id"]),
-        "dim_customer_demo": _anti_null_safe(warehouse.build_dim_customer_demo(customers),
-                                             stored.get("dim_customer_demo"), ["demographics_id"]),
-        "dim_address": _anti_null_safe(warehouse.build_dim_address(customers),
-                                       stored.get("dim_address"), ["address_id"]),
-        "dim_product": new_products(stored.get("dim_product"), categories, docs),
-        "dim_customer": _anti_null_safe(warehouse.build_dim_customer(customers),
-                                        stored.get("dim_customer"), ["customer_id"]),
-        "dim_product_review": new_reviews(stored.get("dim_product_review"), docs, max_keys),
-        "bridge_product_tag": new_bridge_pairs(stored.get("bridge_product_tag"), tags, docs),
-        "fact_sales": new_sales(stored.get("fact_sales"), docs, max_keys),
-    }
-    return out

@@ -4,6 +4,7 @@ A warehouse is a folder with one Parquet dataset per table name.  Loads stage
 every new row (checkpointed to the session's reliable checkpoint folder)
 before the first write, check rules on the staged rows, and write parents
 before children, so a stopped load can be finished by running it again.
+Reviews and sales are stored with ``_row_key``, a digest of their raw values.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.operators.checks import check_all, first_broken_rule, missing_parent_keys
-from ordermart.plans.warehouse import build_warehouse, public
-from ordermart.schema import SPECS, TABLES
+from ordermart.plans import runs
+from ordermart.plans.warehouse import build_warehouse
+from ordermart.schema import SPECS, TABLES, TableSpec
 
 
 def table_location(warehouse_dir: str, name: str) -> str:
@@ -27,10 +30,30 @@ def quarantine_location(warehouse_dir: str, name: str) -> str:
 
 def read_stored(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame | None:
     """The stored table, or None when the warehouse does not hold it yet."""
+    return _read_if_there(spark, table_location(warehouse_dir, name), SPECS[name].struct_type())
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     try:
-        return spark.read.schema(SPECS[name].struct_type()).parquet(table_location(warehouse_dir, name))
-    except AnalysisException:
-        return None
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def stored_columns(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """A staged table as it is written: the declared columns and the digest of raw values, if any."""
+    extra = [c for c in ("_row_key",) if c in table.columns]
+    return table.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns], *extra)
+
+
+def refuse_filled(spark: SparkSession, warehouse_dir: str) -> None:
+    """Raise ValueError if any warehouse table holds rows."""
+    for name in SPECS:
+        table = read_stored(spark, warehouse_dir, name)
+        if table is not None and not table.isEmpty():
+            raise ValueError(f"{table_location(warehouse_dir, name)} holds rows; use reload_warehouse to add new ones")
 
 
 def describe_tables() -> list[tuple[str, int, str, str, bool]]:
@@ -66,7 +89,7 @@ def write_tables(tables: dict[str, DataFrame], warehouse_dir: str, mode: str = "
     """Write the public columns of the given tables, parents before children."""
     for spec in TABLES:
         if spec.name in tables:
-            public(tables[spec.name], spec).write.mode(mode).parquet(
+            stored_columns(tables[spec.name], spec).write.mode(mode).parquet(
                 table_location(warehouse_dir, spec.name))
 
 
@@ -75,8 +98,9 @@ def load_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
 
     Returns the violations (each distinct row once); when there are any,
     nothing at all is written.  Sensitive customer fields are never selected
-    by the builders, so they reach no table.
+    by the builders, so they reach no table. A warehouse that holds rows is refused.
     """
+    refuse_filled(docs.sparkSession, warehouse_dir)
     staged = stage(build_warehouse(docs))
     violations = check_all(staged).checkpoint(eager=True)
     if violations.isEmpty():
@@ -84,30 +108,18 @@ def load_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     return violations
 
 
-def flag_rows(staged: dict[str, DataFrame],
-              stored_keys: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def flag_rows(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Add ``_rule`` to every staged table: the first rule each row breaks.
 
     A row is also flagged ``foreign_key`` when a non-null foreign key points
-    to a parent that is flagged or absent (stored parent keys count as
-    present), which carries a quarantine from parents to their children.
+    to a parent that is flagged or absent, which carries a quarantine from
+    parents to their children.
     """
-    stored_keys = stored_keys or {}
     flagged: dict[str, DataFrame] = {}
     for spec in TABLES:
-        if spec.name not in staged:
-            continue
         df = staged[spec.name].withColumn("_rule", first_broken_rule(spec, staged[spec.name]))
         for fk in spec.foreign_keys:
-            parents = [flagged[fk.parent].where(F.col("_rule").isNull()).select(fk.parent_column)] \
-                if fk.parent in flagged else []
-            if fk.parent in stored_keys:
-                parents.append(stored_keys[fk.parent].select(fk.parent_column))
-            if not parents:
-                continue
-            valid = parents[0]
-            for p in parents[1:]:
-                valid = valid.unionByName(p)
+            valid = flagged[fk.parent].where(F.col("_rule").isNull())
             missing = missing_parent_keys(df, fk.column, valid, fk.parent_column) \
                 .withColumn("_orphan", F.lit(True))
             df = (df.join(missing, F.col(fk.column) == F.col("_fk"), "left")
@@ -118,6 +130,13 @@ def flag_rows(staged: dict[str, DataFrame],
     return flagged
 
 
+def quarantine_rows(bad: DataFrame, spec: TableSpec) -> DataFrame:
+    """Staged rows as the quarantine keeps them: as stored, with table_name and rule."""
+    ruled = bad.withColumns({"table_name": F.lit(spec.name), "rule": F.col("_rule")})
+    extra = [c for c in ("_row_key",) if c in bad.columns]
+    return ruled.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns], *extra, "table_name", "rule")
+
+
 def write_with_quarantine(flagged: dict[str, DataFrame], warehouse_dir: str) -> DataFrame:
     """Append valid rows, set flagged rows aside with their rule; return per-table counts.
 
@@ -140,13 +159,11 @@ def write_with_quarantine(flagged: dict[str, DataFrame], warehouse_dir: str) ->
         df = flagged[spec.name]
         loaded, quarantined = counts[spec.name]
         if loaded or read_stored(spark, warehouse_dir, spec.name) is None:
-            public(df.where(F.col("_rule").isNull()), spec).write.mode("append").parquet(
+            stored_columns(df.where(F.col("_rule").isNull()), spec).write.mode("append").parquet(
                 table_location(warehouse_dir, spec.name))
         if quarantined:
             bad = df.where(F.col("_rule").isNotNull())
-            (bad.select(*[F.col(c.name).cast(c.type).alias(c.name) for c in spec.columns],
-                        F.lit(spec.name).alias("table_name"), F.col("_rule").alias("rule"))
-             .write.mode("append").parquet(quarantine_location(warehouse_dir, spec.name)))
+            quarantine_rows(bad, spec).write.mode("append").parquet(quarantine_location(warehouse_dir, spec.name))
     return spark.createDataFrame([(name, *counts[name]) for name in counts],
                                  "table_name string, loaded_rows bigint, quarantined_rows bigint")
 
@@ -155,48 +172,61 @@ def load_warehouse_quarantine(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     """Load the valid rows of all nine tables; quarantine violating rows and their dependents.
 
     Returns (table_name, loaded_rows, quarantined_rows) for all nine tables.
+    A warehouse that holds rows is refused.
     """
+    refuse_filled(docs.sparkSession, warehouse_dir)
     flagged = flag_rows(build_warehouse(docs))
     return write_with_quarantine(flagged, warehouse_dir)
 
 
-def reload_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Load documents into a warehouse that already holds rows.
+def load_runs(docs: DataFrame, warehouse_dir: str, n_runs: int) -> list[tuple[int, str, dict[str, int]]]:
+    """Load the runs of ``docs``, numbered from 0 in column ``_run``, into a warehouse that may hold rows.
 
-    Only new rows are inserted; stored rows and keys stay, and new keys
-    continue after the stored maximum.  Rows that break a rule are set aside
-    in the quarantine as in ``load_warehouse_quarantine``.  Returns
-    (table_name, stored_rows, loaded_rows, quarantined_rows).
+    Inserts only rows that are new and valid; rows that break a rule go to the
+    quarantine, each once however often it arrives. Returns per run and table
+    the number of inserted, skipped and quarantined rows.
     """
-    from ordermart.plans.increments import increment
-
     spark = docs.sparkSession
     stored = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
-    present = {name: df for name, df in stored.items() if df is not None}
-    generated = {"dim_category": "category_id", "dim_tag": "tag_id",
-                 "dim_product_review": "review_id", "fact_sales": "sale_id"}
-    # One small job: row count and largest generated key of every stored table.
-    sizes = [df.agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows"),
-                    (F.max(generated[name]) if name in generated else F.lit(None)).cast("bigint").alias("max_key"))
-             .select(F.lit(name).alias("table_name"), "stored_rows", "max_key")
-             for name, df in present.items()]
-    before = {name: 0 for name in SPECS}
-    max_keys = {key: 0 for key in generated.values()}
-    if sizes:
-        union = sizes[0]
-        for s in sizes[1:]:
-            union = union.unionByName(s)
-        for r in union.collect():
-            before[r["table_name"]] = r["stored_rows"]
-            if r["table_name"] in generated:
-                max_keys[generated[r["table_name"]]] = r["max_key"] or 0
-    # flag_rows materializes every new table before the first write, so the
+    row_keys = {name: _read_if_there(spark, table_location(warehouse_dir, name), "_row_key string")
+                for name in ("dim_product_review", "fact_sales")}
+    # Every table is settled and materialized before the first write, so the
     # appends below never feed back into the rows being computed.
-    flagged = flag_rows(increment(docs, stored, max_keys), stored_keys=present)
-    counts = write_with_quarantine(flagged, warehouse_dir)
-    stored_rows = spark.createDataFrame(list(before.items()), "table_name string, stored_rows bigint")
-    return stored_rows.join(counts, "table_name").select(
-        "table_name", "stored_rows", "loaded_rows", "quarantined_rows")
+    settled = runs.settle_runs(docs, stored, row_keys)
+    counts = runs.audit(spark, settled, n_runs)
+    for spec in TABLES:
+        totals = {status: sum(c.get(status, 0) for _, name, c in counts if name == spec.name)
+                  for status in (runs.INSERTED, runs.QUARANTINED)}
+        if totals[runs.INSERTED] or stored[spec.name] is None:
+            stored_columns(settled.inserted(spec.name), spec).write.mode("append").parquet(table_location(warehouse_dir, spec.name))
+        if totals[runs.QUARANTINED]:
+            _add_to_quarantine(quarantine_rows(settled.quarantined(spec.name), spec), quarantine_location(warehouse_dir, spec.name))
+    return counts
+
+
+def _add_to_quarantine(rows: DataFrame, path: str) -> None:
+    """Append the rows that the quarantine at ``path`` does not hold yet."""
+    content = F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("_content")
+    new = rows.distinct()
+    held = _read_if_there(rows.sparkSession, path, rows.schema)
+    if held is not None:
+        new = new.select("*", content).join(held.select(content), "_content", "left_anti").drop("_content").checkpoint()
+    new.write.mode("append").parquet(path)
+
+
+def reload_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Load documents into a warehouse that already holds rows, as one run.
+
+    Only new rows are inserted; stored rows and keys stay, and new keys
+    continue after the stored maximum.  Returns (table_name, stored_rows,
+    loaded_rows, quarantined_rows).
+    """
+    spark = docs.sparkSession
+    tables = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
+    before = {name: table.count() if table is not None else 0 for name, table in tables.items()}
+    counts = load_runs(docs.withColumn(runs.RUN, F.lit(0)), warehouse_dir, 1)
+    rows = [(name, before[name], c.get(runs.INSERTED, 0), c.get(runs.QUARANTINED, 0)) for _, name, c in counts]
+    return spark.createDataFrame(rows, "table_name string, stored_rows bigint, loaded_rows bigint, quarantined_rows bigint")
 
 
 def seed_warehouse(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
@@ -204,27 +234,29 @@ def seed_warehouse(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
     write_tables(tables, warehouse_dir, mode="errorifexists")
 
 
+AUDIT = ("batch_date date, table_name string, offered_rows bigint, inserted_rows bigint, "
+         "skipped_rows bigint, quarantined_rows bigint")
+
+
 def load_daily_batches(docs: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Load one ``batch_date`` after another into the growing warehouse.
+    """Load every ``batch_date`` not yet loaded, each as a run of its own, oldest first.
 
-    Finished batches are recorded under ``_batches``; a restarted run skips
-    them.  A batch stopped half-way is loaded again, which adds only what is
-    missing because every load inserts only absent rows.  Returns the
-    progress table: one row per loaded batch and table.
+    Finished batches are recorded under ``_batches``; a later call skips them.
+    A stopped load is repeated, which adds only what is missing. Returns the
+    audit of all loaded batches: per batch and table the rows offered, inserted,
+    skipped as already stored, and quarantined.
     """
     spark = docs.sparkSession
     progress_dir = f"{warehouse_dir.rstrip('/')}/_batches"
-    try:
-        done = {r[0] for r in spark.read.parquet(progress_dir).select("batch_date").distinct().collect()}
-    except AnalysisException:
-        done = set()
+    progress = _read_if_there(spark, progress_dir, AUDIT)
+    done = {r[0] for r in progress.select("batch_date").distinct().collect()} if progress is not None else set()
     # One row per calendar day: a bounded list for the driver.
-    batches = sorted(r[0] for r in docs.select("batch_date").distinct().collect())
-    for batch in batches:
-        if batch in done:
-            continue
-        # The batch's documents are read from the landing table once.
-        batch_docs = docs.where(F.col("batch_date") == F.lit(batch)).checkpoint(eager=True)
-        counts = reload_warehouse(batch_docs, warehouse_dir)
-        counts.select(F.lit(batch).alias("batch_date"), "*").write.mode("append").parquet(progress_dir)
-    return spark.read.parquet(progress_dir)
+    batches = sorted({r[0] for r in docs.select("batch_date").distinct().collect()} - done)
+    if batches:
+        run = (F.array_position(F.lit(batches), F.col("batch_date")) - 1).cast("int")
+        counts = load_runs(docs.where(F.col("batch_date").isin(batches)).withColumn(runs.RUN, run), warehouse_dir, len(batches))
+        rows = [(batches[at], name, sum(c.values()), c.get(runs.INSERTED, 0), c.get(runs.SKIPPED, 0), c.get(runs.QUARANTINED, 0))
+                for at, name, c in counts]
+        spark.createDataFrame(rows, AUDIT).coalesce(1).write.mode("append").parquet(progress_dir)
+    found = _read_if_there(spark, progress_dir, AUDIT)
+    return found if found is not None else spark.createDataFrame([], AUDIT)

@@ -11,6 +11,9 @@ map-side-combining aggregation so that hot keys (a customer with a tenth of
 all documents, products with a third of all lines) are reduced before the
 shuffle.  Keys numbered 1..N use ``number_rows``.
 
+Builders can also work per load run: with ``by``, the names of columns of the
+documents, they give what the documents of each run alone would.
+
 Rows for documents without lines are kept by the unnesting steps but skipped
 by the line-based builders; customers come from every document.
 """
@@ -54,37 +57,40 @@ def _lines(docs: DataFrame, fields: dict[str, str], keep: tuple[str, ...] = ())
     return explode_line_fields(docs, fields, ["batch_date", "received_at", "id", *keep])
 
 
-def _clean_tags(docs: DataFrame) -> DataFrame:
+def _clean_tags(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Stripped, non-blank tags of every line with product id and position."""
-    tags = _lines(docs, {"id": "id", "tags": "tags"}).select(
-        F.col("line.id").alias("product_id"),
+    tags = _lines(docs, {"id": "id", "tags": "tags"}, by).select(
+        *by, F.col("line.id").alias("product_id"),
         "batch_date", "received_at", "id", "line_pos",
         F.posexplode("line.tags").alias("tag_pos", "raw_tag"))
     return (tags.withColumn("tag", strip_unicode_space(F.col("raw_tag")))
                 .where(F.col("tag").isNotNull() & (F.length("tag") > 0)))
 
 
-def build_dim_category(docs: DataFrame) -> DataFrame:
-    """Distinct categories, one per name ignoring case and accents.
+def category_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One ``category_name`` per category ignoring case and accents, with its first position.
 
     Spelled as first seen; a null category is one row with a null name.
-    ``category_id`` is 1..N in order of first appearance.
     """
-    cats = _lines(docs, {"category": "category"}).select(doc_position("line_pos").alias("pos"),
-                               F.col("line.category").alias("name"))
-    first = (cats.groupBy(fold_key(F.col("name")).alias("_k"))
-                 .agg(F.min(F.struct("pos", "name")).alias("_m"))
-                 .select(F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
-    keyed = number_rows(first, ["_first", "category_name"], "category_id", type_name="int")
+    cats = _lines(docs, {"category": "category"}, by).select(
+        *by, doc_position("line_pos").alias("pos"), F.col("line.category").alias("name"))
+    return (cats.groupBy(*by, fold_key(F.col("name")).alias("_k"))
+                .agg(F.min(F.struct("pos", "name")).alias("_m"))
+                .select(*by, F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
+
+
+def build_dim_category(docs: DataFrame) -> DataFrame:
+    """Distinct categories; ``category_id`` is 1..N in order of first appearance."""
+    keyed = number_rows(category_spellings(docs), ["_first", "category_name"], "category_id", type_name="int")
     return keyed.select("category_id", "category_name")
 
 
-def tag_spellings(docs: DataFrame) -> DataFrame:
+def tag_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One ``tag_name`` per stripped tag ignoring case and accents, spelled as first seen."""
-    tags = _clean_tags(docs).select(doc_position("line_pos", "tag_pos").alias("pos"), "tag")
-    return (tags.groupBy(fold_key(F.col("tag")).alias("_k"))
+    tags = _clean_tags(docs, by).select(*by, doc_position("line_pos", "tag_pos").alias("pos"), "tag")
+    return (tags.groupBy(*by, fold_key(F.col("tag")).alias("_k"))
                 .agg(F.min(F.struct("pos", "tag")).alias("_m"))
-                .select(unfold(F.col("_m.tag")).alias("tag_name")))
+                .select(*by, unfold(F.col("_m.tag")).alias("tag_name")))
 
 
 def build_dim_tag(docs: DataFrame) -> DataFrame:
@@ -119,20 +125,20 @@ _PRODUCT_PATHS = {"id": "id", "title": "title", "description": "description", "c
                   "dimensions.height": "height", "dimensions.width": "width", "dimensions.depth": "depth"}
 
 
-def first_product_lines(docs: DataFrame) -> DataFrame:
+def first_product_lines(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per product id with the raw attributes of its first line."""
-    lines = _lines(docs, _PRODUCT_PATHS).select(
-        F.col("line.id").alias("product_id"), doc_position("line_pos").alias("pos"),
+    lines = _lines(docs, _PRODUCT_PATHS, by).select(
+        *by, F.col("line.id").alias("product_id"), doc_position("line_pos").alias("pos"),
         *[F.col(f"line.{src}").alias(dst) for src, dst in _PRODUCT_FIELDS.items()])
-    return first_row_per_key(lines, ["product_id"], "pos", list(_PRODUCT_FIELDS.values()))
+    return first_row_per_key(lines, [*by, "product_id"], "pos", list(_PRODUCT_FIELDS.values()))
 
 
-def type_product(first: DataFrame) -> DataFrame:
+def type_product(first: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Type raw product attributes as the warehouse stores them (staged form)."""
     dec = {"product_price": ("price", 10, 2), "product_rating": ("rating", 3, 2),
            "product_weight": ("weight", 10, 2), "product_height": ("height", 10, 2),
            "product_width": ("width", 10, 2), "product_depth": ("depth", 10, 2)}
-    cols = [F.col("product_id"), F.col("product_title"), F.col("product_description")]
+    cols = [*map(F.col, by), F.col("product_id"), F.col("product_title"), F.col("product_description")]
     for name, (src, p, s) in dec.items():
         cols.append(double_to_decimal(F.col(src), p, s).alias(name))
     cols += [F.col("product_stock"), F.col("product_sku"), F.col("category_id")]
@@ -146,15 +152,18 @@ def build_dim_product(docs: DataFrame, dim_category: DataFrame) -> DataFrame:
     return type_product(lookup_category(first, "category", dim_category))
 
 
+def product_tag_names(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct pairs of product and tag name, as ``_k`` without regard to case and accents."""
+    return _clean_tags(docs, by).select(*by, "product_id", fold_key(F.col("tag")).alias("_k")).distinct()
+
+
 def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame) -> DataFrame:
     """Distinct (product_id, tag_id) over every appearance of every product.
 
     Pairs are reduced to distinct (product, tag name) map-side before the
     lookup, so hot products shuffle one row per tag.
     """
-    pairs = (_clean_tags(docs)
-             .select("product_id", fold_key(F.col("tag")).alias("_k"))
-             .distinct())
+    pairs = product_tag_names(docs)
     tags = dim_tag.select("tag_id", fold_key(F.col("tag_name")).alias("_tk"))
     return (pairs.join(tags, F.col("_k") == F.col("_tk"), "inner")
                  .select("product_id", "tag_id"))
@@ -163,22 +172,27 @@ def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame) -> DataFrame:
 _REVIEW_TUPLE = ("product_id", "rating", "comment", "date", "reviewer_name", "reviewer_email")
 
 
-def review_candidates(docs: DataFrame) -> DataFrame:
+def review_candidates(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct raw review tuples with their first position ``_first``.
 
     A line without reviews gives (product id, five nulls).  Raw values are
     compared before typing, so reviews differing only in time of day stay two
     rows.
     """
-    reviews = (_lines(docs, {"id": "id", "reviews": "reviews"})
-               .select("batch_date", "received_at", "id", "line_pos",
+    reviews = (_lines(docs, {"id": "id", "reviews": "reviews"}, by)
+               .select(*by, "batch_date", "received_at", "id", "line_pos",
                        F.col("line.id").alias("product_id"),
                        F.posexplode_outer("line.reviews").alias("review_pos", "r"))
-               .select(doc_position("line_pos", "review_pos").alias("pos"), "product_id",
+               .select(*by, doc_position("line_pos", "review_pos").alias("pos"), "product_id",
                        F.col("r.rating").alias("rating"), F.col("r.comment").alias("comment"),
                        F.col("r.date").alias("date"), F.col("r.reviewerName").alias("reviewer_name"),
                        F.col("r.reviewerEmail").alias("reviewer_email")))
-    return first_appearance(reviews, list(_REVIEW_TUPLE), "pos")
+    return first_appearance(reviews, [*by, *_REVIEW_TUPLE], "pos")
+
+
+def raw_digest(columns: tuple[str, ...]) -> Column:
+    """A digest of values as received, which tells rows apart that typing makes equal."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
 
 
 def type_reviews(df: DataFrame) -> DataFrame:
@@ -191,7 +205,8 @@ def type_reviews(df: DataFrame) -> DataFrame:
         iso_date_text(F.col("date")).alias("review_date"),
         "reviewer_name", "reviewer_email",
         F.col("rating").alias("_src_review_rating"),
-        F.col("date").alias("_src_review_date"))
+        F.col("date").alias("_src_review_date"),
+        raw_digest(_REVIEW_TUPLE).alias("_row_key"))
 
 
 def build_dim_product_review(docs: DataFrame) -> DataFrame:
@@ -209,16 +224,17 @@ _CUSTOMER_FIELDS = {
 }
 
 
-def first_customer_docs(docs: DataFrame) -> DataFrame:
+def first_customer_docs(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per customer id (null id included) with the fields of its first document."""
-    cust = docs.select(F.col("customer.id").alias("customer_id"), doc_position().alias("pos"),
+    cust = docs.select(*by, F.col("customer.id").alias("customer_id"), doc_position().alias("pos"),
                        *[F.col(f"customer.{src}").alias(dst) for src, dst in _CUSTOMER_FIELDS.items()])
-    return first_row_per_key(cust, ["customer_id"], "pos", list(_CUSTOMER_FIELDS.values()))
+    return first_row_per_key(cust, [*by, "customer_id"], "pos", list(_CUSTOMER_FIELDS.values()))
 
 
-def build_dim_customer_demo(first_customers: DataFrame) -> DataFrame:
+def build_dim_customer_demo(first_customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Birth date, capitalized gender and job title, keyed by the customer id."""
     return first_customers.select(
+        *by,
         F.col("customer_id").alias("demographics_id"),
         birth_date(F.col("birth_text")).alias("customer_birthdate"),
         capitalize_first(F.col("gender")).alias("customer_gender"),
@@ -226,9 +242,10 @@ def build_dim_customer_demo(first_customers: DataFrame) -> DataFrame:
         F.col("birth_text").alias("_src_customer_birthdate"))
 
 
-def build_dim_address(first_customers: DataFrame) -> DataFrame:
+def build_dim_address(first_customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Home address with coordinates as DECIMAL(10,6), keyed by the customer id."""
     return first_customers.select(
+        *by,
         F.col("customer_id").alias("address_id"),
         "address_line", "city", "state", "postal_code", "country",
         double_to_decimal(F.col("lat"), 10, 6).alias("coordinates_lat"),
@@ -237,9 +254,10 @@ def build_dim_address(first_customers: DataFrame) -> DataFrame:
         F.col("lng").alias("_src_coordinates_lng"))
 
 
-def build_dim_customer(first_customers: DataFrame) -> DataFrame:
+def build_dim_customer(first_customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Names and e-mail of the first document, with the sub-dimension keys."""
     return first_customers.select(
+        *by,
         "customer_id", "first_name", "last_name", "email",
         F.col("customer_id").alias("demographics_id"),
         F.col("customer_id").alias("address_id"))
@@ -248,19 +266,20 @@ def build_dim_customer(first_customers: DataFrame) -> DataFrame:
 _SALE_TUPLE = ("order_key", "product_id", "customer_id", "quantity", "total", "discounted_total")
 
 
-def sale_lines(docs: DataFrame) -> DataFrame:
+def sale_lines(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Raw sale tuples of every line with their position."""
     fields = {"id": "id", "quantity": "quantity", "total": "total", "discountedTotal": "discountedTotal"}
-    return _lines(docs, fields, keep=("customer",)).select(
+    return _lines(docs, fields, keep=("customer", *by)).select(
+        *by,
         doc_position("line_pos").alias("pos"),
         F.col("id").alias("order_key"), F.col("line.id").alias("product_id"),
         F.col("customer.id").alias("customer_id"), F.col("line.quantity").alias("quantity"),
         F.col("line.total").alias("total"), F.col("line.discountedTotal").alias("discounted_total"))
 
 
-def sale_candidates(docs: DataFrame) -> DataFrame:
+def sale_candidates(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct raw sale tuples with their first position ``_first``."""
-    return first_appearance(sale_lines(docs), list(_SALE_TUPLE), "pos")
+    return first_appearance(sale_lines(docs, by), [*by, *_SALE_TUPLE], "pos")
 
 
 def type_sales(df: DataFrame) -> DataFrame:
@@ -273,7 +292,8 @@ def type_sales(df: DataFrame) -> DataFrame:
         double_to_decimal(F.col("total"), 10, 2).alias("sales_total"),
         double_to_decimal(F.col("discounted_total"), 10, 2).alias("discount_total"),
         F.col("total").alias("_src_sales_total"),
-        F.col("discounted_total").alias("_src_discount_total"))
+        F.col("discounted_total").alias("_src_discount_total"),
+        raw_digest(_SALE_TUPLE).alias("_row_key"))
 
 
 def build_fact_sales(docs: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ import copy
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.plans import increments, load
 from ordermart.schema import SPECS, TABLES
 from ordermart.session import scratch_path
+from ordermart.sources.tables import read_order_docs
 from tests.docs import golden_docs, to_df
+from tests.helpers import data_dir
 
 
 def stored(spark, wh, name):
@@ -108,6 +111,61 @@ def test_daily_batches_resume_without_repeating(spark):
     assert len(stored(spark, wh, "dim_customer")) == 2
 
 
+def audit_rows(progress):
+    return {(r["batch_date"], r["table_name"]): tuple(r)[2:] for r in progress.collect()}
+
+
+def test_batches_together_equal_batches_one_by_one(spark):
+    docs = read_order_docs(spark, data_dir("odd")).where("batch_date < DATE'2026-01-04'")
+    together, apart = scratch_path(spark, "wh"), scratch_path(spark, "wh")
+    got = audit_rows(load.load_daily_batches(docs, together))
+    for (day,) in sorted(docs.select("batch_date").distinct().collect()):
+        want = load.load_daily_batches(docs.where(F.col("batch_date") <= F.lit(day)), apart)
+    assert got == audit_rows(want)
+    assert sum(quarantined for *_, quarantined in got.values()) > 0
+    assert all(offered == inserted + skipped + quarantined for offered, inserted, skipped, quarantined in got.values())
+    for spec in TABLES:
+        assert stored(spark, together, spec.name) == stored(spark, apart, spec.name), spec.name
+
+
+def test_later_loads_lose_no_review_and_no_sale(spark):
+    docs = copy.deepcopy(golden_docs())
+    later = copy.deepcopy(docs[0])
+    later["batch_date"] = dt.date(2026, 1, 9)
+    line = later["products"][0]
+    line["reviews"][0]["date"] = line["reviews"][0]["date"].replace("T0", "T1")  # another time of the same day
+    line["total"] += 0.000001
+    assert line["reviews"][0]["date"] != docs[0]["products"][0]["reviews"][0]["date"]
+    once, twice = scratch_path(spark, "wh"), scratch_path(spark, "wh")
+    load.reload_warehouse(to_df(spark, [*docs, later]), once)
+    load.reload_warehouse(to_df(spark, docs), twice)
+    load.reload_warehouse(to_df(spark, [later]), twice)
+    for name, key in (("dim_product_review", "review_id"), ("fact_sales", "sale_id")):
+        rows = [sorted(map(tuple, load.read_stored(spark, wh, name).drop(key).collect()), key=repr) for wh in (once, twice)]
+        assert rows[0] == rows[1]
+    assert load.read_stored(spark, twice, "fact_sales").count() == 4
+
+
+def test_a_repeated_load_adds_nothing_to_the_quarantine(spark):
+    docs = copy.deepcopy(golden_docs())
+    docs[0]["products"][0]["title"] = None
+    wh = scratch_path(spark, "wh")
+    load.reload_warehouse(to_df(spark, docs), wh)
+    held = [spark.read.parquet(load.quarantine_location(wh, name)).count() for name in ("dim_product", "fact_sales")]
+    again = load.reload_warehouse(to_df(spark, docs), wh)
+    assert held == [1, 1] == [spark.read.parquet(load.quarantine_location(wh, name)).count() for name in ("dim_product", "fact_sales")]
+    assert again.agg(F.sum("loaded_rows")).first()[0] == 0
+
+
+def test_first_loads_refuse_a_filled_warehouse(spark):
+    wh = scratch_path(spark, "wh")
+    docs = to_df(spark, golden_docs())
+    load.load_warehouse(docs, wh)
+    for first_load in (load.load_warehouse, load.load_warehouse_quarantine):
+        with pytest.raises(ValueError, match="holds rows"):
+            first_load(docs, wh)
+
+
 def test_create_tables_only_when_absent(spark):
     wh = scratch_path(spark, "wh")
     load.seed_warehouse({"dim_category": spark.createDataFrame([(1, "x")], "category_id int, category_name string")}, wh)
