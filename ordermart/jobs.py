@@ -35,6 +35,11 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_order_docs(spark, data_dir)
 
 
+def _sales(docs: DataFrame) -> DataFrame:
+    """The rows of the sales fact without their keys, which reports do not show."""
+    return warehouse.type_sales(warehouse.sale_candidates(docs))
+
+
 # --- warehouse tables -------------------------------------------------------
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,28 +106,28 @@ def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir)
     cats = warehouse.build_dim_category(docs)
     products = warehouse.build_dim_product(docs, cats)
-    return reports.sales_by_category(warehouse.build_fact_sales(docs), products, cats)
+    return reports.sales_by_category(_sales(docs), products, cats)
 
 
 def sales_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines, units, gross and net amounts per customer."""
     docs = _docs(spark, data_dir)
     customers = warehouse.build_dim_customer(warehouse.first_customer_docs(docs))
-    return reports.sales_by_customer(warehouse.build_fact_sales(docs), customers)
+    return reports.sales_by_customer(_sales(docs), customers)
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the largest net sales amount."""
     docs = _docs(spark, data_dir)
     products = warehouse.first_product_lines(docs)
-    return reports.top_products_by_revenue(warehouse.build_fact_sales(docs), products)
+    return reports.top_products_by_revenue(_sales(docs), products)
 
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, sales lines and net amount per country and state."""
     docs = _docs(spark, data_dir)
     customers = warehouse.first_customer_docs(docs)
-    return reports.sales_by_country(warehouse.build_fact_sales(docs),
+    return reports.sales_by_country(_sales(docs),
                                     warehouse.build_dim_customer(customers),
                                     warehouse.build_dim_address(customers))
 
@@ -131,19 +136,19 @@ def tag_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, sales lines, units and net amount per product tag."""
     docs = _docs(spark, data_dir)
     tags = warehouse.build_dim_tag(docs)
-    return reports.tag_sales(warehouse.build_fact_sales(docs),
+    return reports.tag_sales(_sales(docs),
                              warehouse.build_bridge_product_tag(docs, tags), tags)
 
 
 def review_summary_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review counts, mean rating and first and last review date per product."""
-    return reports.review_summary_by_product(
-        warehouse.build_dim_product_review(_docs(spark, data_dir)))
+    reviews = warehouse.type_reviews(warehouse.review_candidates(_docs(spark, data_dir)))
+    return reports.review_summary_by_product(reviews)
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the nine warehouse tables."""
-    return reports.warehouse_row_counts(warehouse.build_warehouse(_docs(spark, data_dir)))
+    return reports.warehouse_row_counts(warehouse.distinct_rows(_docs(spark, data_dir)))
 
 
 # --- document profiles ------------------------------------------------------
@@ -397,7 +402,7 @@ def create_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def _sales_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     docs = _docs(spark, data_dir)
     cats = warehouse.build_dim_category(docs)
-    return warehouse.build_fact_sales(docs), warehouse.build_dim_product(docs, cats), cats
+    return _sales(docs), warehouse.build_dim_product(docs, cats), cats
 
 
 def approx_distinct_customers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,7 +417,7 @@ def approx_net_quantiles_by_category(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_products_by_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products taking at least one percent of all units sold."""
-    return estimates.approx_top_products_by_units(warehouse.build_fact_sales(_docs(spark, data_dir)))
+    return estimates.approx_top_products_by_units(_sales(_docs(spark, data_dir)))
 
 
 def merge_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:

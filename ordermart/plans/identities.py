@@ -1,12 +1,7 @@
 """Merge customer ids that share a normalized e-mail address into identities.
 
-Connected components of the bipartite graph customer - address, found by
-alternating minimum-label propagation: each address takes the smallest label
-of its customers, each customer the smallest label of its addresses, until no
-label changes.  Every round is two map-side-combined aggregations and two
-joins over the distinct edges; labels are checkpointed each round so lineage
-stays short.  The number of rounds grows with the longest chain of shared
-addresses, not with the data size.
+Each address links its customers to the smallest customer id that used it, and
+the connected components of these links are the identities.
 """
 
 from __future__ import annotations
@@ -14,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions import strip_unicode_space
+from ordermart.operators.components import connected_components
+
 
 def normalize_email(c: Column) -> Column:
-    """Trimmed, lower-cased, with any ``+suffix`` removed from the local part."""
-    e = F.lower(F.trim(c))
+    """Without white space around it, lower-cased, with any ``+suffix`` removed from the local part."""
+    e = F.lower(strip_unicode_space(c))
     return F.regexp_replace(e, r"^([^@+]*)\+[^@]*@", "$1@")
 
 
@@ -32,22 +30,11 @@ def customer_email_edges(docs: DataFrame) -> DataFrame:
 def merge_identities(docs: DataFrame) -> DataFrame:
     """One row per non-null customer id: its identity (smallest linked id) and group size."""
     edges = customer_email_edges(docs).checkpoint(eager=True)
-    customers = docs.select(F.col("customer.id").alias("customer_id")) \
-        .where(F.col("customer_id").isNotNull()).distinct()
-    labels = customers.withColumn("label", F.col("customer_id")).checkpoint(eager=True)
-    while True:
-        email_label = (edges.join(labels, "customer_id")
-                       .groupBy("email").agg(F.min("label").alias("elabel")))
-        proposed = (edges.join(email_label, "email")
-                    .groupBy("customer_id").agg(F.min("elabel").alias("plabel")))
-        new_labels = (labels.join(proposed, "customer_id", "left")
-                      .select("customer_id", F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                              (F.coalesce(F.col("plabel"), F.col("label")) < F.col("label")).alias("_changed"))
-                      .checkpoint(eager=True))
-        changed = new_labels.where("_changed").limit(1).count() > 0
-        labels = new_labels.drop("_changed")
-        if not changed:
-            break
+    first = edges.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    components = connected_components(edges.join(first, "email"), "customer_id", "first_id")
+    customers = docs.select(F.col("customer.id").alias("node")).where(F.col("node").isNotNull()).distinct()
+    labels = customers.join(components, "node", "left").select(
+        F.col("node").alias("customer_id"), F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_customers"))
     return (labels.join(sizes, "label")
             .select("customer_id", F.col("label").alias("identity_id"),

@@ -97,10 +97,11 @@ def order_total_reconciliation(docs: DataFrame) -> DataFrame:
     Each order id is judged on its first document.  Line totals are rounded
     to cents (half away from zero) before summing, as the declared total is.
     """
-    cents = "decimal(12,2)"
+    # Summed in a wider type; a total that does not fit its column becomes null.
+    wide = "decimal(30,2)"
     lines_total = F.aggregate(
-        F.coalesce(F.col("products.total"), F.array().cast("array<double>")), F.lit(0).cast(cents),
-        lambda acc, t: (acc + F.coalesce(double_to_decimal(t, 12, 2), F.lit(0).cast(cents))).cast(cents))
+        F.coalesce(F.col("products.total"), F.array().cast("array<double>")), F.lit(0).cast(wide),
+        lambda acc, t: (acc + F.coalesce(double_to_decimal(t, 12, 2), F.lit(0))).cast(wide)).try_cast("decimal(12,2)")
     per_doc = docs.select(
         "id", doc_position().alias("pos"),
         double_to_decimal(F.col("total"), 12, 2).alias("declared_total"),

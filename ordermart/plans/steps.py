@@ -21,7 +21,7 @@ from ordermart.schema import spark_type
 # this column order.  Names follow the document paths joined by underscores:
 # order_<x> is the top-level <x>, product_review_<x> a field of a line's
 # review, product_<x> a field of a line, customer_<x> a field of the customer.
-FLAT_COLUMNS: tuple[tuple[str, str], ...] = tuple((n, t) for n, t in (
+FLAT_COLUMNS: tuple[tuple[str, str], ...] = (
     ("order_id", "bigint"), ("product_id", "bigint"), ("product_title", "string"),
     ("product_description", "string"), ("product_category", "string"), ("product_price", "double"),
     ("product_rating", "double"), ("product_stock", "int"), ("product_tags", "array<string>"),
@@ -62,9 +62,9 @@ FLAT_COLUMNS: tuple[tuple[str, str], ...] = tuple((n, t) for n, t in (
     ("customer_company_address_coordinates_lng", "double"),
     ("customer_company_address_country", "string"), ("customer_ein", "string"),
     ("customer_ssn", "string"), ("customer_userAgent", "string"), ("customer_crypto_coin", "string"),
-    ("customer_crypto_network", "string"), ("customer_crypto_wallet", "string"),
+    ("customer_crypto_wallet", "string"), ("customer_crypto_network", "string"),
     ("customer_role", "string"),
-))
+)
 
 # The flat columns the warehouse builders use.
 USED_FLAT_COLUMNS = (

@@ -324,6 +324,22 @@ def build_warehouse(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def distinct_rows(docs: DataFrame) -> dict[str, DataFrame]:
+    """The rows of all nine tables before any is typed or numbered, for counting them."""
+    customers = first_customer_docs(docs)
+    return {
+        "dim_category": category_spellings(docs),
+        "dim_tag": tag_spellings(docs),
+        "dim_customer_demo": customers,
+        "dim_address": customers,
+        "dim_product": first_product_lines(docs),
+        "dim_customer": customers,
+        "dim_product_review": review_candidates(docs),
+        "bridge_product_tag": product_tag_names(docs),
+        "fact_sales": sale_candidates(docs),
+    }
+
+
 def public_table(tables: dict[str, DataFrame], name: str) -> DataFrame:
     return public(tables[name], SPECS[name])
 

@@ -43,12 +43,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV folder or file with a header line.
 
-    With a schema, values are typed by it; without one, column types are
-    inferred.  Empty fields read as null.
+    With a schema, values are typed by it and a quoted empty field is empty text,
+    as ``write_csv`` writes it.  Without one, column types are inferred and all
+    empty fields read as null.
     """
-    # An unquoted empty field reads as the parser's null text, which Spark
-    # turns into null; a quoted empty field stays empty text.
-    reader = spark.read.options(**{**_OPTIONS, "nullValue": _READ_NULL, "emptyValue": ""}) \
+    # The parser gives an unquoted empty field its null text, which Spark turns into null.
+    empty = _READ_NULL if schema is None else ""
+    reader = spark.read.options(**{**_OPTIONS, "nullValue": _READ_NULL, "emptyValue": empty}) \
         .option("multiLine", "true")
     if schema is not None:
         return reader.schema(schema).csv(path)
