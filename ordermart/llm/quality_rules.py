@@ -77,7 +77,7 @@ def n_repeat_words(text: Column) -> Column:
 
     def covered(hashes: Column) -> Column:
         ordered = F.array_sort(F.transform(hashes, lambda value, at: F.struct(value.alias("run"), at.alias("at"))))
-        return let(ordered, lambda runs: union_length(repeated(runs)))
+        return let(let(ordered, repeated), union_length)
 
     def repeated(runs: Column) -> Column:
         def is_run(run: Column, at: Column) -> Column:
