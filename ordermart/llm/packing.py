@@ -20,7 +20,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from ordermart.llm.texts import TEXTS_AT_ONCE, WORD, PieceMemo, read_tokenizer, text_rows
+from ordermart.llm.texts import TEXTS_AT_ONCE, PieceMemo, read_tokenizer, text_rows
+from ordermart.llm.word_pieces import check_splitting, pieces
 from ordermart.session import checkpoint_dir
 from ordermart.sources.tables import read_table
 
@@ -38,38 +39,35 @@ GROUP_PIECES = 12_000
 GROUP = "_packing_group"
 
 
-#: Words of Latin letters and then perhaps points or commas: one or two words to the tokenizer.
-SIMPLE = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+([.,]*)")
+#: Latin letters or points and commas alone: one word to the tokenizer.
+ONE_WORD = re.compile("[a-zß-öø-įı-ſ]+|[.,]+")
 
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_json: str) -> PieceMemo:
-    """A memo of the ids of words, as little-endian 32-bit integers.
+    """A memo of the ids of text pieces, as little-endian 32-bit integers.
 
-    It suits tokenizers that drop white space and mark word ends, so that the ids of many
-    words encoded together can be told apart.
+    Pieces of one word each are encoded together and told apart by the tokens that end words.
     """
+    check_splitting(tokenizer_json)
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     word_end = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
-    if not word_end:
-        raise ValueError("packing needs a tokenizer with word ends")
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     ends[[number for token, number in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
 
-    def encode(words: list[str]) -> list[bytes]:
-        parts = [1 + bool(found[1]) if (found := SIMPLE.fullmatch(word)) else 0 for word in words]
-        simple = " ".join([word for word, count in zip(words, parts, strict=True) if count])
-        ids = np.array(tokenizer.encode_batch_fast([simple], add_special_tokens=False)[0].ids, "<u4")
-        last = np.flatnonzero(ends[ids])[np.cumsum([count for count in parts if count], dtype=np.int64) - 1]
-        packed, cuts = ids.tobytes(), [0, *(4 * last + 4).tolist()]
-        together = iter([packed[start:end] for start, end in pairwise(cuts)])
-        others = [word for word, count in zip(words, parts, strict=True) if not count]
-        alone = (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        return [next(together if count else alone) for count in parts]
+    def encode(found: list[str]) -> list[bytes]:
+        single = list(map(bool, map(ONE_WORD.fullmatch, found)))
+        together = tokenizer.encode_batch_fast([" ".join(compress(found, single))], add_special_tokens=False)[0]
+        ids = np.array(together.ids, "<u4")
+        packed, cuts = ids.tobytes(), (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+        words = iter([packed[start:end] for start, end in pairwise([0, *cuts])])
+        others = tokenizer.encode_batch_fast([piece for piece, one in zip(found, single, strict=True) if not one], add_special_tokens=False)
+        alone = (np.array(x.ids, "<u4").tobytes() for x in others)
+        return [next(words if one else alone) for one in single]
 
-    return PieceMemo(encode, limit=800_000)
+    return PieceMemo(encode, limit=500_000)
 
 
 def token_pieces(
@@ -98,7 +96,7 @@ def token_pieces(
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
-                words = [WORD.findall(text) for text in part.column(1).to_pylist()]
+                words = [pieces(text) for text in part.column(1).to_pylist()]
                 known = memo.learn(set().union(*words))
                 rows = []
                 for at, own in enumerate(words):
