@@ -109,16 +109,17 @@ def start_ingest_feed(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                       trigger_once: bool = False) -> StreamingQuery:
     """Ingest landing lines (file_name, line_no, body) exactly once.
 
-    A landing file arrives whole in one source file, so repeats within a file
-    are found inside one micro-batch.  Documents and quarantined lines of a
-    batch go to that batch's folders; the batch commits last.
+    Repeats are also found where a landing file is split over micro-batches: the
+    digests of its lines are kept.  Documents and quarantined lines of a batch go
+    to that batch's folders; the batch commits last.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if store.is_committed(spark, out_dir, batch_id):
             return
         attempt = store.new_attempt()
-        docs, quarantine = json_feed.ingest_feed(batch)
+        docs, quarantine = json_feed.ingest_feed(batch, store.read_batches(spark, out_dir, "lines"))
+        store.write_batch(json_feed.line_digests(batch), out_dir, "lines", batch_id, attempt)
         store.write_batch(docs, out_dir, "documents", batch_id, attempt)
         store.write_batch(quarantine, out_dir, "quarantine", batch_id, attempt)
         store.commit(spark, out_dir, batch_id, attempt)

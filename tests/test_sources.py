@@ -35,6 +35,7 @@ def test_csv_inference(spark):
     csv.write_csv(df, path)
     back = csv.read_csv(spark, path)
     assert dict(back.dtypes) == {"id": "int", "v": "double", "s": "string"}
+    assert [r.s for r in back.orderBy("id").collect()] == [None, "x"]
 
 
 def test_jdbc_append_skips_stored_keys(spark):
@@ -73,6 +74,45 @@ def test_scan_json_marks_corrupt_lines(spark):
     assert len(got) == len(FEED)
 
 
+def test_every_value_is_typed_by_itself(spark):
+    # Made-up lines: more or less than one object, and values of other JSON types than declared.
+    lines = {
+        '{"id":1}{"id":2}': (True, None, None, None, None),
+        '{"id":1} junk }': (True, None, None, None, None),
+        "{'id': 3}": (True, None, None, None, None),
+        '{"id":1},{"id":2}': (True, None, None, None, None),
+        '{"id":"-5"}': (False, None, None, 0, None),
+        '{"id":-5}': (False, -5, None, 0, None),
+        '{"id":4,"products":[1,{"id":5,"reviews":[{}]}],"customer":{"id":7.5}}': (False, 4, 2, 1, None),
+        '{"id":5,"products":{},"customer":3}': (False, 5, None, 0, None),
+    }
+    feed = spark.createDataFrame([("f", n, text) for n, text in enumerate(lines)], "file_name string, line_no bigint, body string")
+    assert [tuple(r)[2:] for r in json_feed.scan_json(feed).orderBy("line_no").collect()] == list(lines.values())
+    one = spark.createDataFrame([('{"id": 1, "total": "1.5", "totalQuantity": 3, "customer": {"firstName": 5, "lastName": "x"}, "products": [{"price": 2, "tags": ["a", 1]}]}',)], "body string")
+    doc = json_feed.parse_orders(one).first().doc
+    assert (doc.total, doc.totalQuantity, doc.customer.firstName, doc.customer.lastName) == (None, 3, None, "x")
+    assert (doc.products[0].price, doc.products[0].tags) == (2.0, ["a", None])
+
+
+def test_repeats_are_found_across_parts_of_a_file(spark):
+    df = spark.createDataFrame(FEED, "file_name string, line_no bigint, body string")
+    whole, quarantine = json_feed.ingest_feed(df)
+    early, late = df.where("line_no < 8"), df.where("line_no >= 8")
+    parts = [json_feed.ingest_feed(early), json_feed.ingest_feed(late, json_feed.line_digests(early))]
+    for at, want in enumerate((whole, quarantine)):
+        got = [r for part in parts for r in part[at].collect()]
+        assert sorted((r.file_name, r.line_no) for r in got) == sorted((r.file_name, r.line_no) for r in want.collect())
+
+
+def test_json_files_of_both_layouts(spark):
+    folder = scratch_path(spark, "json")
+    bodies = ['{"id": 1, "products": [{}]}', '{"id": "2"}']
+    spark.createDataFrame([("a", "\n".join([bodies[0], "broken", "", bodies[1]]))], "file_name string, body string").write.partitionBy("file_name").text(f"{folder}/lines")
+    spark.createDataFrame([("a", f"\ufeff[{bodies[0]},\n {bodies[1]}, 5]"), ("b", "[]"), ("c", "[{")], "file_name string, body string").write.partitionBy("file_name").text(f"{folder}/arrays")
+    got = json_feed.order_file_summary(spark, f"{folder}/lines", f"{folder}/arrays").collect()
+    assert sorted(map(tuple, got)) == [("a", layout, n, 1 if n == 1 else None, 0, None) for layout in ("array", "lines") for n in (1, 2)]
+
+
 def test_ingest_skips_repeats_and_quarantines(spark):
     df = spark.createDataFrame(FEED, "file_name string, line_no bigint, body string")
     docs, quarantine = json_feed.ingest_feed(df)
