@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField
 from tokenizers import Tokenizer
 
-from ordermart.llm.texts import WORD, PieceMemo, map_texts, read_tokenizer
+from ordermart.llm.texts import PieceMemo, map_texts, read_tokenizer
+from ordermart.llm.word_pieces import check_splitting, pieces
 from ordermart.sources.tables import read_table
 
 #: Arcs kept in the table at most; beyond it the table starts afresh.
@@ -150,10 +151,11 @@ class WordEncoder:
     """Encodes stretches of text without white space: special strings, normalizing, splitting, automaton."""
 
     def __init__(self, tokenizer_json: str):
+        check_splitting(tokenizer_json)
         spec = json.loads(tokenizer_json)
         model = spec["model"]
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or spec["decoder"] or spec["post_processor"]:
-            raise ValueError("the automaton needs a BPE model with word ends and neither decoder nor post-processor")
+        if spec["decoder"] or spec["post_processor"]:
+            raise ValueError("the automaton has neither decoder nor post-processor")
         merges = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"])
         self.splitter = Tokenizer.from_str(tokenizer_json)
@@ -164,7 +166,7 @@ class WordEncoder:
         #: Non-ASCII letters as the characters that stand for their bytes.
         self.byte_letters = {code: self.splitter.pre_tokenizer.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x180)}
         self.packed = {number: number.to_bytes(4, "little") for number in self.labels}
-        self.memo = PieceMemo(self.encoded)
+        self.memo = PieceMemo(self.encoded, limit=500_000)
 
     def split(self, stretch: str) -> list[str | int]:
         """The words of a stretch as the automaton reads them, and the ids of special strings."""
@@ -198,7 +200,7 @@ def load_encoder(tokenizer_json: str) -> WordEncoder:
 
 def encode_texts(texts: list[str], tokenizer_json: str) -> list[tuple[bytes, str]]:
     """Per text the ids as little-endian 32-bit integers, and the decoded text: the labels of the arcs taken."""
-    words = [WORD.findall(text) for text in texts]
+    words = [pieces(text) for text in texts]
     known = load_encoder(tokenizer_json).memo.learn(set().union(*words))
     found = []
     for own in words:
