@@ -10,6 +10,7 @@ argument and otherwise write under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators import checks
 from ordermart.plans import (
@@ -426,9 +427,11 @@ def merge_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_review_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out reviews with received and predicted ratings."""
-    reviews = warehouse.build_dim_product_review(_docs(spark, data_dir))
-    return ratings.predict_review_rating(reviews)
+    """Every review with its received and its predicted rating."""
+    rows = warehouse.build_dim_product_review(_docs(spark, data_dir))
+    # A product without reviews has a row too, with nothing but its ids.
+    said = F.coalesce("_src_review_rating", "review_comment", "_src_review_date", "reviewer_name", "reviewer_email")
+    return ratings.predict_review_rating(rows.where(said.isNotNull()))
 
 
 # --- single build steps -----------------------------------------------------

@@ -1,77 +1,67 @@
 """Predict a review's rating from its comment text and product.
 
-A Spark ML pipeline: comment words hashed into term frequencies and weighted
-by inverse document frequency, the product id one-hot encoded, and a linear
-regression on both.  The regularization strength is chosen on a validation
-split of the training reviews, so a table whose ratings carry little signal
-gets a model close to the mean instead of an over-fitted one.  Reviews are
-split into training and held-out sets by a hash of the review itself, so the
-split is repeatable and independent of partitioning.
+A Spark ML pipeline: comment words in any script hashed into term frequencies
+and weighted by inverse document frequency, the product id hashed likewise, and
+a linear regression on both.  The regularization strength is chosen on a
+validation split of the training reviews, so a table whose ratings carry little
+signal gets a model close to the mean instead of an over-fitted one.  One review
+in five is held out from training by a hash of the review itself, so the split is
+repeatable and independent of partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import (
-    HashingTF,
-    IDF,
-    OneHotEncoder,
-    RegexTokenizer,
-    StringIndexer,
-    VectorAssembler,
-)
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HELD_OUT_BUCKETS = 5  # one review in five is held out for evaluation
+HELD_OUT_BUCKETS = 5
 REG_PARAMS = (0.01, 0.3, 10.0)
+WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def rated_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with a rating in 0..5 and their features, with a held-out flag."""
-    r = reviews.where(F.col("review_rating").isNotNull()
-                      & F.col("review_rating").between(0, 5))
-    return r.select(
-        "review_id", F.col("product_id").cast("string").alias("product"),
+def review_features(reviews: DataFrame) -> DataFrame:
+    """All reviews with their features, the rating as ``label`` if it is usable, and a held-out flag."""
+    rating = F.col("review_rating").cast("double")
+    return reviews.select(
+        "review_id", "product_id",
+        F.array(F.coalesce(F.col("product_id").cast("string"), F.lit("none"))).alias("product"),
         F.coalesce(F.col("review_comment"), F.lit("")).alias("comment"),
-        F.col("review_rating").cast("double").alias("label"),
+        rating.alias("rating"), F.when(rating.between(0, 5), rating).alias("label"),
         (F.pmod(F.xxhash64("review_id", "product_id", "review_comment"), F.lit(HELD_OUT_BUCKETS)) == 0)
         .alias("held_out"))
 
 
 def rating_pipeline(regression: LinearRegression) -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="comment", outputCol="words", pattern=r"\W+", minTokenLength=2),
+        RegexTokenizer(inputCol="comment", outputCol="words", pattern=WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        StringIndexer(inputCol="product", outputCol="product_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCol="product_ix", outputCol="product_vec", handleInvalid="keep"),
+        IDF(inputCol="tf", outputCol="tfidf"),
+        HashingTF(inputCol="product", outputCol="product_vec", numFeatures=1 << 14, binary=True),
         VectorAssembler(inputCols=["tfidf", "product_vec"], outputCol="features"),
         regression,
     ])
 
 
-def train_rating_model(reviews: DataFrame) -> tuple[TrainValidationSplitModel, DataFrame]:
-    """Fit on the training reviews; return the model and the held-out reviews."""
-    data = rated_reviews(reviews)
+def train_rating_model(features: DataFrame) -> TrainValidationSplitModel:
+    """Fit on the rated reviews that are not held out."""
     regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50)
     search = TrainValidationSplit(
         estimator=rating_pipeline(regression),
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
         evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
         trainRatio=0.8, seed=11)
-    model = search.fit(data.where(~F.col("held_out")))
-    return model, data.where(F.col("held_out"))
+    return search.fit(features.where(~F.col("held_out") & F.col("label").isNotNull()))
 
 
 def predict_review_rating(reviews: DataFrame) -> DataFrame:
-    """Held-out reviews with their received and predicted ratings (clipped to 0..5)."""
-    model, held_out = train_rating_model(reviews)
-    scored = model.transform(held_out)
+    """Every review with its received rating, the predicted one (0 to 5), and whether it was held out."""
+    features = review_features(reviews)
+    scored = train_rating_model(features).transform(features)
     return scored.select(
-        "review_id", F.col("product").cast("bigint").alias("product_id"),
-        F.col("label").alias("rating"),
-        F.least(F.lit(5.0), F.greatest(F.lit(0.0), F.col("prediction"))).alias("predicted_rating"))
+        "review_id", "product_id", "rating",
+        F.least(F.lit(5.0), F.greatest(F.lit(0.0), F.col("prediction"))).alias("predicted_rating"), "held_out")

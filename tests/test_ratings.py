@@ -11,13 +11,14 @@ from tests.helpers import data_dir
 
 
 def rmse_and_mean_rmse(reviews):
-    data = ratings.rated_reviews(reviews)
+    data = ratings.review_features(reviews)
     mean = data.where(~F.col("held_out")).agg(F.avg("label")).first()[0]
     out = ratings.predict_review_rating(reviews).collect()
-    assert len(out) == data.where("held_out").count() > 0
+    assert len(out) == reviews.count()
     assert all(0.0 <= r["predicted_rating"] <= 5.0 for r in out)
-    rmse = math.sqrt(sum((r["rating"] - r["predicted_rating"]) ** 2 for r in out) / len(out))
-    base = math.sqrt(sum((r["rating"] - mean) ** 2 for r in out) / len(out))
+    held = [r for r in out if r["held_out"] and r["rating"] is not None and 0 <= r["rating"] <= 5]
+    rmse = math.sqrt(sum((r["rating"] - r["predicted_rating"]) ** 2 for r in held) / len(held))
+    base = math.sqrt(sum((r["rating"] - mean) ** 2 for r in held) / len(held))
     return rmse, base
 
 
@@ -41,3 +42,14 @@ def test_no_overfit_on_landing_reviews(spark):
     reviews = warehouse.build_dim_product_review(read_order_docs(spark, data_dir("sf0.01")))
     rmse, base = rmse_and_mean_rmse(reviews)
     assert rmse <= 1.02 * base
+
+
+def test_every_word_and_every_review_counts(spark):
+    # Made-up reviews: the rating hangs on a one-character word or on a non-Latin one, each with a rare companion.
+    rows = [(i, i % 3, [5, 1, 4, 2][i % 4], ["x", "y", "отлично", "плохо"][i % 4] + f" only{i}") for i in range(400)]
+    rows += [(1000, 1, None, "x"), (1001, None, None, "плохо"), (1002, 1, None, None)]
+    reviews = spark.createDataFrame(rows, "review_id bigint, product_id bigint, review_rating int, review_comment string")
+    out = {r["review_id"]: r for r in ratings.predict_review_rating(reviews).collect()}
+    assert len(out) == len(rows)
+    assert out[1000]["rating"] is None
+    assert out[1000]["predicted_rating"] > 4 > 3 > out[1001]["predicted_rating"]
