@@ -76,31 +76,27 @@ def start_dedup_documents(docs: DataFrame, out_dir: str, checkpoint_dir: str,
                           trigger_once: bool = False) -> StreamingQuery:
     """Keep one row per order id: earliest batch, earliest arrival and copies seen.
 
-    The aggregation state is keyed by order id; each micro-batch appends the
-    full current values of the ids it changed and readers keep the latest,
-    so each id appears once whatever the micro-batch sizes.
+    Each micro-batch appends what it saw of its own order ids and readers merge it,
+    so the query holds no state and forgets no order, however late a copy comes.
     """
-    per_id = (docs.withColumn("_t", event_time())
-              .withWatermark("_t", LATENESS)
-              .groupBy("id")
-              .agg(F.min("batch_date").alias("first_batch_date"),
-                   F.min("received_at").alias("first_received_at"),
-                   F.count(F.lit(1)).alias("n_rows")))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if store.is_committed(spark, out_dir, batch_id):
             return
         attempt = store.new_attempt()
-        store.write_batch(batch.withColumnRenamed("id", "order_id"), out_dir, "orders", batch_id, attempt)
+        seen = batch.groupBy(F.col("id").alias("order_id")).agg(
+            F.min("batch_date").alias("first_batch_date"), F.min("received_at").alias("first_received_at"),
+            F.count(F.lit(1)).alias("n_rows"))
+        store.write_batch(seen, out_dir, "orders", batch_id, attempt)
         store.commit(spark, out_dir, batch_id, attempt)
 
-    return _start(per_id, handle, checkpoint_dir, trigger_once)
+    return _start(docs, handle, checkpoint_dir, trigger_once, output_mode="append")
 
 
 def read_dedup_documents(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_latest(spark, out_dir, "orders", ["order_id"]).select(
-        "order_id", "first_batch_date", "first_received_at", F.col("n_rows").cast("bigint"))
+    return store.read_batches(spark, out_dir, "orders").groupBy("order_id").agg(
+        F.min("first_batch_date").alias("first_batch_date"), F.min("first_received_at").alias("first_received_at"),
+        F.sum("n_rows").cast("bigint").alias("n_rows"))
 
 
 # --- landing feed ingest -----------------------------------------------------
@@ -134,11 +130,22 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- sales by category ---------------------------------------------------------
 
+def _batch_sales(batch: DataFrame) -> DataFrame:
+    """The distinct sales of a micro-batch, with the digests that tell replays."""
+    return warehouse.type_sales(warehouse.sale_candidates(batch)).drop("_first")
+
+
+def _all_sales(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every sale once, however many micro-batches brought it."""
+    return store.read_batches(spark, state_dir, "sales").dropDuplicates(["_row_key"])
+
+
 def start_sales_by_category(docs: DataFrame, state_dir: str, checkpoint_dir: str,
                             trigger_once: bool = False) -> StreamingQuery:
     """Keep sales per category current as documents arrive.
 
-    State: the distinct sale tuples seen (append-only by batch), each
+    State: the distinct sale tuples of each batch (replays are told on reading,
+    so a batch costs the same however much came before), each
     product's first line by document position, and each raw category
     spelling's first position.  Because "first" is by document position and
     not by arrival, the result equals the batch report whatever the order or
@@ -149,17 +156,7 @@ def start_sales_by_category(docs: DataFrame, state_dir: str, checkpoint_dir: str
         if store.is_committed(spark, state_dir, batch_id):
             return
         attempt = store.new_attempt()
-        candidates = warehouse.type_sales(warehouse.sale_candidates(batch)).drop("_first")
-        earlier = store.read_batches(spark, state_dir, "sales", before=batch_id)
-        if earlier is not None:
-            keys = ["order_id", "product_id", "customer_id", "quantity", "_src_sales_total",
-                    "_src_discount_total"]
-            cond = None
-            for k in keys:
-                c = candidates[k].eqNullSafe(earlier[k])
-                cond = c if cond is None else cond & c
-            candidates = candidates.join(earlier, cond, "left_anti")
-        store.write_batch(candidates, state_dir, "sales", batch_id, attempt)
+        store.write_batch(_batch_sales(batch), state_dir, "sales", batch_id, attempt)
         lines = explode_line_fields(batch, {"id": "id", "category": "category"},
                                     ["batch_date", "received_at", "id"])
         firsts = lines.select(F.col("line.id").alias("product_id"), doc_position("line_pos").alias("pos"),
@@ -184,7 +181,7 @@ def read_sales_by_category(spark: SparkSession, state_dir: str) -> DataFrame:
     position; categories equal ignoring case and accents form one group,
     named by the spelling with the smallest position.
     """
-    sales = store.read_batches(spark, state_dir, "sales")
+    sales = _all_sales(spark, state_dir)
     products = store.read_first(spark, state_dir, "products", ["product_id"], "pos", ["category"])
     spellings = store.read_first(spark, state_dir, "spellings", ["name"], "pos", [])
     names = (spellings.groupBy(fold_key(F.col("name")).alias("_k"))
@@ -203,6 +200,34 @@ def read_sales_by_category(spark: SparkSession, state_dir: str) -> DataFrame:
                  F.sum("net").cast(reports.MONEY).alias("net")))
 
 
+# --- sales by customer ---------------------------------------------------------
+
+def start_sales_by_customer(docs: DataFrame, state_dir: str, checkpoint_dir: str,
+                            trigger_once: bool = False) -> StreamingQuery:
+    """Keep sales per customer current as documents arrive.
+
+    State: the distinct sale tuples of each batch, and each customer's names on
+    the first document by position.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if store.is_committed(spark, state_dir, batch_id):
+            return
+        attempt = store.new_attempt()
+        store.write_batch(_batch_sales(batch), state_dir, "sales", batch_id, attempt)
+        names = warehouse.first_customer_docs(batch).select("customer_id", F.col("_first").alias("pos"), "first_name", "last_name")
+        store.write_batch(names, state_dir, "customers", batch_id, attempt)
+        store.commit(spark, state_dir, batch_id, attempt)
+
+    return _start(docs, handle, checkpoint_dir, trigger_once, output_mode="append")
+
+
+def read_sales_by_customer(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The current sales-by-customer result from the streaming state."""
+    customers = store.read_first(spark, state_dir, "customers", ["customer_id"], "pos", ["first_name", "last_name"])
+    return reports.sales_by_customer(_all_sales(spark, state_dir), customers)
+
+
 # --- continuous warehouse load ---------------------------------------------------
 
 def start_load_orders(docs: DataFrame, warehouse_dir: str, checkpoint_dir: str,

@@ -55,6 +55,16 @@ def test_stream_sales_by_category_equals_batch(spark, docs):
     assert got == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_stream_sales_by_customer_equals_batch(spark, docs):
+    out = scratch_path(spark, "state")
+    run_two_waves(spark, docs, lambda s, c: sj.start_sales_by_customer(s, out, c, trigger_once=True),
+                  dt.date(2026, 1, 5))
+    got = sorted(map(tuple, sj.read_sales_by_customer(spark, out).collect()), key=repr)
+    customers = warehouse.build_dim_customer(warehouse.first_customer_docs(docs))
+    want = reports.sales_by_customer(warehouse.build_fact_sales(docs), customers)
+    assert got == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_stream_dedup_documents(spark, docs):
     out = scratch_path(spark, "out")
     run_two_waves(spark, docs, lambda s, c: sj.start_dedup_documents(s, out, c, trigger_once=True),
