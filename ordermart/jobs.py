@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators import checks
 from ordermart.plans import (
+    behaviour,
     estimates,
     identities,
     increments,
@@ -27,7 +28,7 @@ from ordermart.plans import (
     warehouse,
 )
 from ordermart.schema import SPECS
-from ordermart.session import scratch_path
+from ordermart.session import checkpoint_dir, scratch_path
 from ordermart.sources import csv, jdbc, json_feed
 from ordermart.sources.tables import read_order_docs, read_table
 
@@ -152,6 +153,27 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warehouse_row_counts(warehouse.distinct_rows(_docs(spark, data_dir)))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who come back, by week of first purchase and weeks since."""
+    return behaviour.customer_retention(_docs(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products repeatedly bought in the same order, with their lift."""
+    checkpoint_dir(spark)
+    return behaviour.products_bought_together(_sales(_docs(spark, data_dir)))
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of customers' names, e-mail and address over both quarters."""
+    return behaviour.customer_history(_docs(spark, data_dir), read_table(spark, data_dir, "customer_docs"))
+
+
+def sales_mart(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One wide sales table partitioned by day, with its dimensions beside every sale."""
+    return behaviour.sales_mart(_docs(spark, data_dir), path or scratch_path(spark, "sales-mart"))
+
+
 # --- document profiles ------------------------------------------------------
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

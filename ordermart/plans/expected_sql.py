@@ -663,6 +663,65 @@ FROM s WHERE rn = 1"""
 LOAD_WAREHOUSE_SQL = _union_distinct(CHECK_NOT_NULL_SQL, CHECK_RATING_RANGE_SQL, CHECK_GENDER_DOMAIN_SQL,
                                      CHECK_VALUE_FITS_SQL, CHECK_FOREIGN_KEYS_SQL)
 
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (
+  SELECT id, customer.id AS c, CAST(date_trunc('week', min(received_at)) AS DATE) AS week
+  FROM order_docs WHERE len(products) > 0 AND customer.id IS NOT NULL GROUP BY ALL
+),
+w AS (SELECT DISTINCT c, week, min(week) OVER (PARTITION BY c) AS cohort_week FROM p),
+s AS (SELECT cohort_week, count(DISTINCT c) AS cohort_size FROM w GROUP BY 1)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_since, count(*) AS n_customers,
+       cohort_size, count(*) / cohort_size AS share
+FROM w JOIN s USING (cohort_week) GROUP BY cohort_week, week, cohort_size"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(_LINES, _FACT) + """
+, o AS (SELECT DISTINCT order_id, product_id FROM fact_sales WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM o GROUP BY 1),
+p AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS n FROM o a JOIN o b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT a AS product_a, b AS product_b, p.n AS n_orders, x.n AS n_orders_a, y.n AS n_orders_b,
+       p.n * (SELECT count(DISTINCT order_id) FROM o) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM p JOIN n x ON a = x.product_id JOIN n y ON b = y.product_id"""
+
+DIM_CUSTOMER_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT id, batch_date, received_at, customer FROM order_docs WHERE customer.id IS NOT NULL
+  UNION ALL SELECT id, batch_date, received_at, customer FROM customer_docs WHERE customer.id IS NOT NULL
+),
+v AS (
+  SELECT customer.id AS customer_id, batch_date, received_at, id, {{{{
+    'first_name': customer.firstName, 'last_name': customer.lastName, 'email': customer.email,
+    'address_line': customer.address.address, 'city': customer.address.city, 'state': customer.address.state,
+    'postal_code': customer.address.postalCode, 'country': customer.address.country,
+    'coordinates_lat': {_dec('customer.address.coordinates.lat', 10, 6)},
+    'coordinates_lng': {_dec('customer.address.coordinates.lng', 10, 6)}}}}} AS a
+  FROM d
+),
+l AS (SELECT *, lag(a) OVER w AS b, row_number() OVER w AS rn FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY batch_date, received_at, id)),
+k AS (SELECT *, row_number() OVER w AS version, lead(batch_date) OVER w AS valid_to FROM l WHERE rn = 1 OR a IS DISTINCT FROM b
+      WINDOW w AS (PARTITION BY customer_id ORDER BY batch_date, received_at, id))
+SELECT customer_id, CAST(version AS INTEGER) AS version, a.*,
+       CASE WHEN version = 1 THEN [] ELSE list_filter([{{changed}}], lambda x: x IS NOT NULL) END AS changed,
+       batch_date AS valid_from, valid_to
+FROM k""".format(changed=", ".join(
+    f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in (
+        "first_name", "last_name", "email", "address_line", "city", "state", "postal_code", "country",
+        "coordinates_lat", "coordinates_lng")))
+
+SALES_MART_SQL = _with(_LINES, _CATEGORIES, _TAGS, _BRIDGE, _PRODUCTS, _CUSTOMERS, _FACT) + """
+, days AS (
+  SELECT order_key, product_id, customer_id, quantity, total, disc, CAST(min(received_at) AS DATE) AS sale_date FROM sale_src GROUP BY ALL
+),
+names AS (SELECT product_id, list_sort(list(DISTINCT tag_name)) AS tags FROM bridge_product_tag JOIN dim_tag USING (tag_id) GROUP BY 1)
+SELECT f.sale_id, d.sale_date, f.order_id, f.product_id, p.product_title, c.category_name, coalesce(n.tags, []) AS tags,
+       f.customer_id, e.customer_gender, e.customer_job, a.city, a.state, a.country, f.quantity, f.sales_total, f.discount_total
+FROM fact_sales f
+JOIN days d ON f.order_id = CAST(d.order_key AS VARCHAR) AND f.product_id IS NOT DISTINCT FROM d.product_id
+  AND f.customer_id IS NOT DISTINCT FROM d.customer_id AND f.quantity IS NOT DISTINCT FROM d.quantity
+  AND f.raw_total IS NOT DISTINCT FROM d.total AND f.raw_disc IS NOT DISTINCT FROM d.disc
+LEFT JOIN dim_product p ON f.product_id = p.product_id LEFT JOIN dim_category c USING (category_id)
+LEFT JOIN names n ON f.product_id = n.product_id
+LEFT JOIN dim_customer_demo e ON f.customer_id = e.demographics_id LEFT JOIN dim_address a ON f.customer_id = a.address_id"""
+
 EXPECTED_SQL: dict[str, str] = {
     "dim_category": DIM_CATEGORY_SQL,
     "dim_tag": DIM_TAG_SQL,
@@ -711,4 +770,8 @@ EXPECTED_SQL: dict[str, str] = {
     "first_per_key": FIRST_PER_KEY_SQL,
     "lookup_category": LOOKUP_CATEGORY_SQL,
     "distinct_rows": DISTINCT_ROWS_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "dim_customer_history": DIM_CUSTOMER_HISTORY_SQL,
+    "sales_mart": SALES_MART_SQL,
 }

@@ -226,11 +226,23 @@ _CUSTOMER_FIELDS = {
 
 def first_customer_docs(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per customer id (null id included) with the fields of its first document."""
-    cust = docs.select(*by, F.col("customer.id").alias("customer_id"), doc_position().alias("pos"),
-                       *[F.col(f"customer.{src}").alias(dst) for src, dst in _CUSTOMER_FIELDS.items()])
+    cust = _customer_fields(docs, by)
     return first_row_per_key(cust, [*by, "customer_id"], "pos", list(_CUSTOMER_FIELDS.values()))
 
 
+def customer_documents(docs: DataFrame) -> DataFrame:
+    """Every document's customer with its position, names, e-mail and home address as stored."""
+    return _customer_fields(docs, ()).select(
+        "customer_id", "pos", "first_name", "last_name", "email", "address_line", "city", "state", "postal_code", "country",
+        double_to_decimal(F.col("lat"), 10, 6).alias("coordinates_lat"),
+        double_to_decimal(F.col("lng"), 10, 6).alias("coordinates_lng"))
+
+
+def _customer_fields(docs: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    return docs.select(*by, F.col("customer.id").alias("customer_id"), doc_position().alias("pos"),
+                       *[F.col(f"customer.{src}").alias(dst) for src, dst in _CUSTOMER_FIELDS.items()])
+
+
 def build_dim_customer_demo(first_customers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Birth date, capitalized gender and job title, keyed by the customer id."""
     return first_customers.select(
@@ -296,13 +308,18 @@ def type_sales(df: DataFrame) -> DataFrame:
         raw_digest(_SALE_TUPLE).alias("_row_key"))
 
 
-def build_fact_sales(docs: DataFrame) -> DataFrame:
+def build_fact_sales(docs: DataFrame, dated: bool = False) -> DataFrame:
     """Distinct raw line tuples as sales, ``sale_id`` 1..N by first appearance (staged form).
 
     Identical lines of one order and replayed documents give one sale; a line
-    whose total differs only by float noise is another sale.
+    whose total differs only by float noise is another sale.  With ``dated``, sale_date
+    is the day on which the first document with the sale arrived.
     """
-    keyed = number_rows(sale_candidates(docs), ["_first", tie_break(_SALE_TUPLE)], "sale_id")
+    candidates = sale_candidates(docs)
+    if dated:
+        arrival = F.to_date(F.min("pos.received_at")).alias("sale_date")
+        candidates = sale_lines(docs).groupBy(*_SALE_TUPLE).agg(F.min("pos").alias("_first"), arrival)
+    keyed = number_rows(candidates, ["_first", tie_break(_SALE_TUPLE)], "sale_id")
     return type_sales(keyed).drop("_first")
 
 

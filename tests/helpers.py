@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-LANDING_TABLES = ("order_docs", "order_feed", "flat_stage", "wh_category", "wh_tag", "wh_product")
+LANDING_TABLES = ("order_docs", "customer_docs", "order_feed", "flat_stage", "wh_category", "wh_tag", "wh_product")
 
 
 def data_dir(name: str) -> str:
