@@ -296,12 +296,8 @@ def check_value_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose non-null foreign key has no parent row.
-
-    Parent tables serve several foreign keys, so all tables are materialized
-    once first.
-    """
-    return checks.check_foreign_keys(load.stage(_staged(spark, data_dir)))
+    """Rows whose non-null foreign key has no parent row."""
+    return checks.check_foreign_keys(warehouse.build_keys(_docs(spark, data_dir)))
 
 
 # --- loads ------------------------------------------------------------------

@@ -80,9 +80,13 @@ def create_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         "table_name string, position int, column_name string, data_type string, nullable boolean")
 
 
+#: Tables whose keys are generated: numbering has materialized their rows already.
+NUMBERED = ("dim_category", "dim_tag", "dim_product_review", "fact_sales")
+
+
 def stage(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Materialize every table to reliable storage before anything is written."""
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    """Have every table on reliable storage before anything is written."""
+    return {name: df if name in NUMBERED else df.checkpoint(eager=True) for name, df in tables.items()}
 
 
 def write_tables(tables: dict[str, DataFrame], warehouse_dir: str, mode: str = "append") -> None:

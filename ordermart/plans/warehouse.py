@@ -327,7 +327,7 @@ def build_warehouse(docs: DataFrame) -> dict[str, DataFrame]:
     """All nine staged tables, keyed by table name."""
     dim_category = build_dim_category(docs)
     dim_tag = build_dim_tag(docs)
-    customers = first_customer_docs(docs)
+    customers = first_customer_docs(docs).checkpoint()  # three tables come from it
     return {
         "dim_category": dim_category,
         "dim_tag": dim_tag,
@@ -341,6 +341,29 @@ def build_warehouse(docs: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def build_keys(docs: DataFrame) -> dict[str, DataFrame]:
+    """The key columns alone of all nine tables, with the keys that ``build_warehouse`` gives."""
+    def numbered(rows: DataFrame, values: tuple[str, ...], key: str, *kept: str) -> DataFrame:
+        narrow = rows.select("_first", tie_break(values).alias("_tie"), *kept)
+        return number_rows(narrow, ["_first", "_tie"], key).select(key, *kept)
+
+    dim_category, dim_tag = build_dim_category(docs), build_dim_tag(docs)
+    products = lookup_category(first_product_lines(docs), "category", dim_category)
+    customers = docs.select(F.col("customer.id").alias("customer_id")).distinct().checkpoint()
+    customer_id = F.col("customer_id")
+    return {
+        "dim_category": dim_category,
+        "dim_tag": dim_tag,
+        "dim_customer_demo": customers.select(customer_id.alias("demographics_id")),
+        "dim_address": customers.select(customer_id.alias("address_id")),
+        "dim_product": products.select("product_id", "category_id").checkpoint(),
+        "dim_customer": customers.select(customer_id, customer_id.alias("demographics_id"), customer_id.alias("address_id")),
+        "dim_product_review": numbered(review_candidates(docs), _REVIEW_TUPLE, "review_id", "product_id"),
+        "bridge_product_tag": build_bridge_product_tag(docs, dim_tag).checkpoint(),
+        "fact_sales": numbered(sale_candidates(docs), _SALE_TUPLE, "sale_id", "product_id", "customer_id"),
+    }
+
+
 def distinct_rows(docs: DataFrame) -> dict[str, DataFrame]:
     """The rows of all nine tables before any is typed or numbered, for counting them."""
     customers = first_customer_docs(docs)
