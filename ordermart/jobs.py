@@ -448,8 +448,9 @@ def predict_review_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with its received and its predicted rating."""
     rows = warehouse.build_dim_product_review(_docs(spark, data_dir))
     # A product without reviews has a row too, with nothing but its ids.
-    said = F.coalesce("_src_review_rating", "review_comment", "_src_review_date", "reviewer_name", "reviewer_email")
-    return ratings.predict_review_rating(rows.where(said.isNotNull()))
+    said = F.array_compact(F.array(*(F.col(c).cast("string") for c in (
+        "_src_review_rating", "review_comment", "_src_review_date", "reviewer_name", "reviewer_email"))))
+    return ratings.predict_review_rating(rows.where(F.size(said) > 0))
 
 
 # --- single build steps -----------------------------------------------------
