@@ -1,7 +1,8 @@
 """Find known licences by the digest of a canonical text.
 
-A text becomes canonical by dropping copyright lines, taking lower case, turning punctuation
-into spaces and unifying equivalent spellings. Its digest is then looked up among those of the
+A text becomes canonical by dropping copyright lines and titles, taking lower case, turning
+punctuation into spaces and unifying equivalent spellings and the parts that differ between copies
+of one licence, such as the names of its givers. Its digest is then looked up among those of the
 known licence texts with a hash join. Two kinds of text are looked up whole: documents, and
 single lines, since short notices stand on lines of their own.
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.license_texts import EQUIVALENT_SPELLINGS, KNOWN_TEXTS
+from ordermart.llm.license_texts import EQUIVALENT_SPELLINGS, KNOWN_TEXTS, TITLE, VARIABLE_PARTS
 from ordermart.sources.tables import read_table
 
 #: Characters that count as a space: ASCII punctuation and white space, typographic quotes and dashes.
@@ -23,7 +24,7 @@ COPYRIGHT = r"^(copyright\b(?! (notice|holder|owner|law))|\(c\)|©|all rights re
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of each line of a text, with copyright lines and others without words left empty."""
+    """The canonical form of each line of a text, with copyright lines, titles and others without words left empty."""
     cleaned = F.ltrim(F.lower(text))
     lines = F.split(cleaned, "\n")
     return F.transform(lines, lambda line: F.when(F.btrim(line).rlike(COPYRIGHT), F.lit("")).otherwise(canonical(line)))
@@ -34,7 +35,7 @@ def canonical(line: Column) -> Column:
     spaced = F.translate(line, PUNCTUATION, " " * len(PUNCTUATION))
     for variant, standard in EQUIVALENT_SPELLINGS:
         spaced = F.replace(spaced, F.lit(variant), F.lit(standard))
-    return F.btrim(F.regexp_replace(spaced, " {2,}", " "))
+    return F.regexp_replace(F.btrim(F.regexp_replace(spaced, " {2,}", " ")), TITLE, "")
 
 
 def whole(lines: Column) -> Column:
@@ -43,14 +44,18 @@ def whole(lines: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """SHA-256 of a text in UTF-8, as hexadecimal digits."""
-    return F.sha2(text, 256)
+    """SHA-256 of a canonical text with its variable parts unified, as hexadecimal digits."""
+    unified, varies = text, F.lit(False)
+    for phrase, pattern, standard in VARIABLE_PARTS:
+        unified = F.regexp_replace(unified, pattern, standard)
+        varies |= text.contains(phrase)
+    return F.sha2(F.when(varies, unified).otherwise(text), 256)
 
 
 def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     """Columns license_id and digest of known texts, one row per digest; the first text counts."""
     table = spark.createDataFrame([(at, name, text) for at, (name, text) in enumerate(texts)], "at int, license_id string, text string")
-    found = table.withColumn("digest", digest(whole(canonical_lines(F.col("text")))))
+    found = table.withColumn("text", whole(canonical_lines(F.col("text")))).withColumn("digest", digest(F.col("text")))
     return found.groupBy("digest").agg(F.min_by("license_id", "at").alias("license_id"))
 
 

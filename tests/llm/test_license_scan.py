@@ -1,5 +1,5 @@
 from ordermart.llm.license_scan import known_digests, scan_licenses
-from ordermart.llm.license_texts import BSD_2_CLAUSE, KNOWN_TEXTS, MIT
+from ordermart.llm.license_texts import BSD_2_CLAUSE, BSD_3_CLAUSE, KNOWN_TEXTS, MIT, long_texts
 
 
 def test_whole_texts_and_notices(spark, odd_docs):
@@ -22,6 +22,24 @@ def test_whole_texts_and_notices(spark, odd_docs):
     assert scan_licenses(odd_docs, known).count() == 0
 
 
+def test_files_of_common_licences_are_whole_texts(spark):
+    university = BSD_3_CLAUSE.replace("the copyright holder nor", "the University nor").replace("COPYRIGHT HOLDERS", "REGENTS").replace("COPYRIGHT HOLDER", "REGENTS")
+    texts = dict(long_texts()[::3])
+    docs = [
+        ("MIT", f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{MIT}"),
+        ("MIT", f"The MIT License (MIT)\n\n{MIT}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\n{university.replace('1. ', '* ').replace('2. ', '* ').replace('3. ', '* ')}"),
+        ("BSD-2-Clause", " ".join(BSD_2_CLAUSE.split())),
+        ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX")[0]),
+        ("GPL-2.0-only", texts["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        *texts.items(),
+    ]
+    table = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(docs)], "doc_id long, text string")
+    found = scan_licenses(table, known_digests(spark, KNOWN_TEXTS)).where("whole_text").collect()
+    assert {r.doc_id: r.license_id for r in found} == {n: name for n, (name, _) in enumerate(docs)}
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+
+
 def test_no_python_runs(spark, odd_docs, capsys):
     scan_licenses(odd_docs, known_digests(spark, KNOWN_TEXTS)).explain()
     assert "Python" not in capsys.readouterr().out.replace("PythonRDD", "")
