@@ -113,6 +113,21 @@ def test_json_files_of_both_layouts(spark):
     assert sorted(map(tuple, got)) == [("a", layout, n, 1 if n == 1 else None, 0, None) for layout in ("array", "lines") for n in (1, 2)]
 
 
+def test_arrays_beyond_the_size_of_a_variant_are_read_whole(spark, tmp_path):
+    filler = "x" * 1_000_000
+    (tmp_path / "large.json").write_text("[" + ",\n".join(f'{{"id": {n}, "note": "{filler}"}}' for n in range(140)) + "]")
+    assert json_feed.read_json_arrays(spark, str(tmp_path)).select("doc.id").distinct().count() == 140
+
+
+def test_files_that_are_no_array_are_listed(spark, tmp_path):
+    # Made-up files: a cut one, an object, two arrays, quotes that JSON does not know, and two good ones.
+    texts = {"cut": '[{"id": 1}, {"id"', "object": '{"id": 1}', "two": '[{"id": 1}][{"id": 2}]', "quotes": "[{'id': 1}]", "good": '[{"id": 1}, 5, null]', "none": "[]"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    listed = json_feed.unreadable_arrays(spark, str(tmp_path)).collect()
+    assert sorted(r.path.rsplit("/", 1)[1] for r in listed) == ["cut", "object", "quotes", "two"]
+
+
 def test_ingest_skips_repeats_and_quarantines(spark):
     df = spark.createDataFrame(FEED, "file_name string, line_no bigint, body string")
     docs, quarantine = json_feed.ingest_feed(df)
