@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.llm.packing import packed_sequences
 from ordermart.llm.quality_classifier import quality_model, scorer
@@ -30,9 +31,19 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    Rows are told apart by a key of their own, since ids may be null or repeated. The keyed rows are
+    written, so that every reader sees the same keys. A document without id stays only if its group has no ids.
+    """
+    path = scratch_path(spark, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    groups = near_duplicates(keyed, id_column="_row").select("_row", "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(rank)["_row"].alias("_row"))
+    others = groups.select("_row").join(first, "_row", "left_anti")
+    return keyed.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
