@@ -1,4 +1,4 @@
-"""Encode and decode text with a deterministic automaton compiled from BPE merges.
+"""Encode and decode text with a deterministic automaton defined by BPE merges.
 
 The automaton reads tokens. It starts as one state that every base symbol leads
 back to, and takes in the merges in order. The merge of u and v into w adds a
