@@ -23,6 +23,11 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
+#: Characters of scripts that are written without spaces between words, and their punctuation.
+UNSPACED = "[" + "".join(
+    rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Javanese Balinese Tai_Le New_Tai_Lue Tai_Tham".split()
+) + r"\x{3000}-\x{303F}\x{30FC}\x{FF00}-\x{FFEF}]+"
+
 #: Texts that rules are tried on, and their largest size: they pass through the driver.
 SAMPLE_TEXTS = 400
 SAMPLE_BYTES = 50_000
@@ -96,6 +101,11 @@ def n_repeat_words(text: Column) -> Column:
     return let(let(words(text), windows), count).cast("long")
 
 
+def mostly_unspaced(text: Column) -> Column:
+    """Whether over half of the code points in words belong to scripts that do not put spaces between words."""
+    return 2 * word_chars(F.regexp_replace(text, UNSPACED, "")) < word_chars(text)
+
+
 def too_short(count: Column) -> Column:
     return count < 10
 
@@ -105,11 +115,19 @@ def too_repetitive(count: Column, repeats: Column) -> Column:
 
 
 def style_rules(text: Column) -> dict[str, Column]:
-    """Rules on how a text is written: noise and tables, repeated lines, and words that are none."""
+    """Rules on how a text is written: noise and tables, repeated lines, and words that are none.
+
+    Words have no upper length where a script does not separate them by spaces.
+    """
+
+    def odd_length(count: Column) -> Column:
+        chars = word_chars(text)
+        return F.when(chars > 15 * count, ~mostly_unspaced(text)).otherwise(chars < 2 * count)
+
     return {
         "symbols": 10 * n_symbols(text) > n_words(text),
         "repeated lines": 2 * n_dup_lines(text) > F.size(lines(text)),
-        "word length": let(n_words(text), lambda count: ~word_chars(text).between(2 * count, 15 * count)),
+        "word length": let(n_words(text), odd_length),
     }
 
 

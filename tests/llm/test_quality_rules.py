@@ -37,6 +37,17 @@ def test_only_poor_texts_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 7]
 
 
+def test_scripts_without_spaces_may_have_long_words(spark):
+    chinese = "清晨的阳光照在安静的小河上，渔夫们已经开始准备一天的工作。 孩子们沿着石板路走向学校，一路上谈论着昨天看到的彩虹。 市场里飘着新鲜面包的香味，老人坐在树下慢慢地喝着热茶。 "
+    chinese += "图书馆的门刚刚打开，几位学生便走进去寻找关于历史的书籍。 下午忽然下起了小雨，街上的行人纷纷撑开了各种颜色的雨伞。 "
+    chinese += "傍晚时分云层散去，远处的山峰在夕阳中显得格外清楚。 邻居们聚在院子里分享晚餐，讲述各自年轻时候的故事。 夜里星星布满天空，村庄渐渐安静下来只剩下虫鸣。 "
+    chinese += "明天大家还要早起收割稻谷，所以都早早地回家休息了。 这样平凡而温暖的日子，在这里已经延续了许多年。"
+    thai = " ".join(f"{word}เดินทางไปตลาดในตอนเช้าทุกวัน" for word in "พ่อ แม่ พี่ น้อง ลุง ป้า น้า อา ปู่ ย่า ตา".split())
+    noise = " ".join(f"{n:x}" * 20 for n in range(20, 40))
+    docs = spark.createDataFrame([(1, chinese), (2, thai), (3, noise), (4, f"{noise} 中文")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_good_texts(docs).collect()) == [1, 2]
+
+
 def test_the_order_follows_gain_and_never_changes_the_verdict(spark, odd_docs, no_docs):
     def rules(text):
         slow = F.aggregate(F.sequence(F.lit(1), F.lit(60_000)), F.lit(0), lambda total, n: total + n % 7) > 0
