@@ -25,21 +25,28 @@ BLOCK_TAGS = frozenset(
 #: Elements whose content is no text for readers.
 HIDDEN_TAGS = frozenset("script style template noscript svg".split())
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL)
+#: The end of a tag whose last attribute has a value without quotes, to which the slash belongs.
+OPEN_VALUE = re.compile(r"=\s*[^\s\"'>]*/>\Z")
 TITLE = re.compile(r"<title[^>]*>([^<]*)", re.IGNORECASE)
 CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.IGNORECASE)
 
 COLUMNS = ["record_id", "warc_type", "refers_to", "target_uri", "content_type", "block_digest", "content_length", "record"]
 
 
-def plain_text(page: str) -> str:
-    """The readable text of an HTML page: a line for each block with words, in page order."""
+def is_empty_element(tag: str, name: str, xhtml: bool) -> bool:
+    """Whether a start tag closes itself: any may in XHTML, but in HTML only those of foreign elements like svg."""
+    return tag.endswith("/>") and (xhtml or name == "svg" and not OPEN_VALUE.search(tag))
+
+
+def plain_text(page: str, xhtml: bool = False) -> str:
+    """The readable text of an HTML or XHTML page: a line for each block with words, in page order."""
     parts, at = [], 0
     while found := TAG.search(page, at):
         parts.append(page[at : found.start()])
         at, name = found.end(), (found[2] or "").lower()
         if name in BLOCK_TAGS:
             parts.append("\n")
-        elif name in HIDDEN_TAGS and not found[1]:
+        elif name in HIDDEN_TAGS and not found[1] and not is_empty_element(found[0], name, xhtml):
             end = re.compile(f"</{name}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
     parts.append(page[at:])
@@ -104,7 +111,7 @@ def derive(source: dict[str, str], block: bytes) -> Iterator[tuple]:
         page = decoded(body, content_type)
         title = TITLE.search(page)
         fields.append(("title", " ".join(html.unescape(title[1]).split()) if title else ""))
-        text = plain_text(page)
+        text = plain_text(page, content_type.lower().startswith("application/xhtml"))
     elif content_type.lower().startswith("text/"):
         text = decoded(body, content_type)
     if text is not None:

@@ -1,4 +1,4 @@
-from ordermart.llm.warc_derivatives import derived_records, digest, plain_text
+from ordermart.llm.warc_derivatives import derive, derived_records, digest, plain_text
 
 #: A page made up for the test.
 PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -11,6 +11,16 @@ def test_text_of_a_page():
     assert plain_text("a < b <i") == "a < b"
 
 
+def test_elements_that_close_themselves_hide_nothing():
+    assert plain_text("<p>a<svg class='x'/>b</p><svg/>c<svg><path/>no</svg>d") == "ab\ncd"
+    assert plain_text("a<svg width=5/>no</svg>b") == "ab"
+    script = "a<script src='a.js'/><p>b</p><script>no</script>c"
+    assert plain_text(script) == "ac"
+    assert plain_text(script, xhtml=True) == "a\nb\nc"
+    message = b"HTTP/1.1 200 OK\r\nContent-Type: application/xhtml+xml\r\n\r\n" + script.encode()
+    assert [row[-1].partition(b"\r\n\r\n")[2] for row in derive({}, message)][1] == b"a\nb\nc\r\n\r\n"
+
+
 def parsed(record):
     """Headers and block of a WARC record."""
     head, _, rest = bytes(record).partition(b"\r\n\r\n")
