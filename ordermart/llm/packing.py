@@ -67,7 +67,7 @@ def word_ids(tokenizer_json: str) -> PieceMemo:
         alone = (np.array(x.ids, "<u4").tobytes() for x in others)
         return [next(words if one else alone) for one in single]
 
-    return PieceMemo(encode, limit=500_000)
+    return PieceMemo(encode)
 
 
 def token_pieces(

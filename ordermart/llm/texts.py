@@ -54,21 +54,38 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class PieceMemo:
-    """What a slow function gives for short pieces of text, remembered up to a number of pieces.
+    """What a slow function gives for pieces of text, remembered within a number of bytes.
 
-    When the limit is reached the memo starts afresh, so frequent pieces soon return and rare
-    ones cannot fill the memory of a long-running worker.
+    Pieces of over `kept_chars` characters, such as whole sentences of a script without spaces,
+    seldom return; they are forgotten when the next pieces are learnt. When the limit is reached
+    the memo starts afresh, so frequent pieces soon return and rare ones cannot fill the memory of
+    a long-running worker.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 400_000):
-        self.compute, self.limit = compute, limit
+    #: Bytes that a remembered piece takes at most, by itself and for each of its characters.
+    PIECE_BYTES, CHAR_BYTES = 250, 40
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit_bytes: int = 256 << 20, kept_chars: int = 64):
+        self.compute, self.limit_bytes, self.kept_chars = compute, limit_bytes, kept_chars
         self.known: dict = {}
+        self.held_bytes = 0
+        self.passing: list[str] = []
+
+    def weigh(self, pieces: list[str]) -> int:
+        return self.PIECE_BYTES * len(pieces) + self.CHAR_BYTES * sum(map(len, pieces))
 
     def learn(self, pieces: set[str]) -> dict:
-        """The memo, holding every one of `pieces`."""
+        """The memo, holding every one of `pieces` until the next call."""
+        for piece in self.passing:
+            del self.known[piece]
         new = [piece for piece in pieces if piece not in self.known]
-        if len(self.known) + len(new) > self.limit:
+        self.passing = [piece for piece in new if len(piece) > self.kept_chars]
+        added = self.weigh(new) - self.weigh(self.passing)
+        if self.held_bytes + added > self.limit_bytes:
             self.known.clear()
             new = list(pieces)
+            self.passing = [piece for piece in new if len(piece) > self.kept_chars]
+            self.held_bytes, added = 0, self.weigh(new) - self.weigh(self.passing)
+        self.held_bytes += added
         self.known.update(zip(new, self.compute(new), strict=True))
         return self.known

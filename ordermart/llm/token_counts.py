@@ -81,7 +81,7 @@ def load_tokenizer(tokenizer_json: str) -> tuple[Tokenizer, PieceMemo]:
     def lengths(pieces: list[str]) -> list[int]:
         return [len(found) for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return tokenizer, PieceMemo(lengths, limit=1_000_000)
+    return tokenizer, PieceMemo(lengths)
 
 
 def text_counts(texts: list[str], tokenizer_json: str, chunk_chars: int, overlap_chars: int) -> list[int]:
