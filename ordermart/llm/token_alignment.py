@@ -16,12 +16,14 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +36,11 @@ from ordermart.llm.token_counts import check_byte_level
 from ordermart.session import scratch_path
 from ordermart.sources.tables import read_table
 
-#: Characters of the texts that are aligned together, about, and postings of a block, about.
-CHARS_AT_ONCE, BLOCK_POSTINGS = 2_000_000, 1_000_000
+#: Bytes of the texts that are aligned together, about, and links of a block, about.
+BYTES_AT_ONCE, BLOCK_LINKS = 1_000_000, 3_000_000
 
-#: Documents of a block at most: a bitmap's bytes are numbered with 16 bits.
-BLOCK_DOCS = 8 << 16
+#: Documents of a block are numbered with so many bits: the places of a bitmap's bytes take 16.
+DOC_BITS = 19
 
 SPACED = re.compile(r"\s\x20")
 #: What lies between spaces that follow a visible character, with the white space before it.
@@ -57,10 +59,11 @@ def letters_of_bytes() -> dict[str, int]:
 
 
 class PairAligner:
-    """Aligns chunks of text, each with a space before it, between a byte-level BPE and a piece model.
+    """Aligns texts, each with a space before it, between a byte-level BPE and a piece model.
 
     The byte-level tokenizer starts a token at a space behind a visible character, and no piece
-    of the other one has a space behind another character. So chunks cut there are independent.
+    of the other one has a space behind another character. So chunks cut there are encoded
+    independently, and the ids of frequent ones remembered.
     """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
@@ -69,49 +72,33 @@ class PairAligner:
         self.first.no_truncation()
         self.first.no_padding()
         self.first.encode_special_tokens = True
-        letters = letters_of_bytes()
-        special = {token["content"] for token in json.loads(tokenizer_json)["added_tokens"]}
+        letters = set(letters_of_bytes())
         vocabulary = self.first.get_vocab(with_added_tokens=True)
-        self.first_bytes = {at: b"" if token in special else bytes(letters[x] for x in token) for token, at in vocabulary.items()}
         self.second = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.second.id_to_piece(at) for at in range(self.second.get_piece_size())]
-        if any("▁" in piece.lstrip("▁") for piece in pieces) or self.second.encode("x", out_type=str)[0][0] != "▁":
-            raise ValueError("alignment needs a piece model that adds a space and has none inside its pieces")
-        self.second_bytes = [
+        if not letters <= set(vocabulary) or any("▁" in piece.lstrip("▁") for piece in pieces) or self.second.encode("x", out_type=str)[0][0] != "▁":
+            raise ValueError("alignment needs a byte for every letter, and a piece model that adds a space and has none inside its pieces")
+        self.spelled = [
             bytes([int(piece[1:-1], 16)]) if self.second.is_byte(at) else piece.replace("▁", " ").encode() for at, piece in enumerate(pieces)
         ]
+        #: Token lengths in bytes; every letter of a byte-level token is one.
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64), np.array([len(x) for x in self.spelled])
+        self.lengths[0][list(vocabulary.values())] = [len(token) for token in vocabulary]
+        #: How an id is written inside a list of ids, and at its end.
+        marks = ((b"%d,", b"%d|"), (b"%d,", b"%d;"))
+        self.labels = [[np.array([mark % at for at in range(len(own))], object) for mark in both] for own, both in zip(self.lengths, marks, strict=True)]
         self.space = self.second.piece_to_id("▁")
-        self.memo = PieceMemo(self.align, limit_bytes=192 << 20)
+        self.memo = PieceMemo(self.encode)
 
-    def align(self, chunks: list[str]) -> list[tuple | None]:
-        """Per chunk its COUNTS, groups as text and links as bytes; None where the tokens give other bytes than the chunk."""
-        first = [found.ids for found in self.first.encode_batch_fast([" " + chunk for chunk in chunks], add_special_tokens=False)]
+    def encode(self, chunks: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
+        """Per chunk both lists of ids as 32-bit integers; None where the pieces do not spell it out."""
+        first = self.first.encode_batch_fast([" " + chunk for chunk in chunks], add_special_tokens=False)
         second = self.second.encode(chunks, num_threads=1)
-        return [self.linked(" " + chunk, a, b or [self.space]) for chunk, a, b in zip(chunks, first, second, strict=True)]
-
-    def linked(self, chunk: str, first: list[int], second: list[int]) -> tuple | None:
-        parts = [self.first_bytes[x] for x in first], [self.second_bytes[x] for x in second]
-        if not b"".join(parts[0]) == b"".join(parts[1]) == chunk.encode():
-            return None
-        groups, links = [], []
-        a = b = start_a = start_b = 0
-        end_a, end_b = len(parts[0][0]), len(parts[1][0])
-        while True:
-            links.append(first[a] << 32 | second[b])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, first[start_a : a + 1]))}|{','.join(map(str, second[start_b : b + 1]))}")
-                a, b = a + 1, b + 1
-                if a == len(first):
-                    break
-                start_a, start_b = a, b
-                end_a, end_b = end_a + len(parts[0][a]), end_b + len(parts[1][b])
-            elif end_a < end_b:
-                a += 1
-                end_a += len(parts[0][a])
-            else:
-                b += 1
-                end_b += len(parts[1][b])
-        return (len(first), len(second), len(groups), len(links)), ";".join(groups), np.array(links, "<u8").tobytes()
+        spelled = self.spelled.__getitem__
+        for chunk, a, b in zip(chunks, first, second, strict=True):
+            b = b or [self.space]
+            right = b"".join(map(spelled, b)) == b" " + chunk.encode()
+            yield (array("I", a.ids).tobytes(), array("I", b).tobytes()) if right else None
 
 
 @lru_cache(maxsize=1)
@@ -126,48 +113,68 @@ def chunks_of(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
-def align_texts(texts: list[str], aligner: PairAligner) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
-    """Per text its COUNTS and the digest of its groups; then all links: pair, text and how often."""
+def align_texts(texts: list[str], aligner: PairAligner) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Per text its COUNTS (a row each) and the digest of its groups; then all links, as pair << DOC_BITS | text.
+
+    The ends of all tokens cut the bytes into stretches; each lies in one token of either kind and
+    is their link.
+    """
     split = [chunks_of(text) for text in texts]
     known = aligner.memo.learn(set().union(*split))
-    found, links = [], []
-    for chunks in split:
-        made = [known[chunk] for chunk in chunks]
-        if not made or None in made:
-            found.append((0, 0, 0, 0, ""))
-            links.append(b"")
-            continue
-        counts, groups, pairs = zip(*made, strict=True)
-        found.append((*map(sum, zip(*counts, strict=True)), hashlib.sha256(";".join(groups).encode()).hexdigest()))
-        links.append(b"".join(pairs))
-    pairs, codes = np.unique(np.frombuffer(b"".join(links), "<u8"), return_inverse=True)
-    owner = np.repeat(np.arange(len(texts)), [len(own) // 8 for own in links])
-    keys, times = np.unique(codes * len(texts) + owner, return_counts=True)
-    return found, pairs[keys // len(texts)], keys % len(texts), times
-
-
-def planes_of(pair: np.ndarray, doc: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    made = [[known[chunk] for chunk in chunks] for chunks in split]
+    made = [[] if None in found else found for found in made]
+    sides = [np.frombuffer(b"".join([ids[side] for found in made for ids in found]), np.uint32) for side in (0, 1)]
+    counts = np.zeros((len(COUNTS), len(texts)), np.int64)
+    counts[:2] = [[sum([len(ids[side]) for ids in found]) // 4 for found in made] for side in (0, 1)]
+    ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(aligner.lengths, sides, strict=True)]
+    ending = np.zeros(1 + max((own[-1] for own in ends if len(own)), default=0), bool)
+    for own in ends:
+        ending[own] = True
+    cuts = np.flatnonzero(ending)
+    at = [np.searchsorted(own, cuts) for own in ends]
+    shared = cuts[(ends[0][at[0]] == cuts) & (ends[1][at[1]] == cuts)]
+    text_ends = np.r_[0, ends[0]][np.cumsum(counts[0])]
+    for row, places in ((2, shared), (3, cuts)):
+        counts[row] = np.diff(np.searchsorted(places, text_ends, "right"), prepend=0)
+    pairs = sides[0][at[0]].astype(np.uint64) * np.uint64(len(aligner.spelled)) + sides[1][at[1]]
+    links = pairs << np.uint64(DOC_BITS) | np.repeat(np.arange(len(texts), dtype=np.uint64), counts[3])
+    return counts, group_digests(aligner, sides, ends, shared, counts[0] + counts[1]), links
+
+
+def group_digests(aligner: PairAligner, sides: list[np.ndarray], ends: list[np.ndarray], shared: np.ndarray, sizes: np.ndarray) -> list[str]:
+    """Per text the digest of its groups as text, '' without tokens; `sizes` are the texts' tokens of both kinds."""
+    words, groups = [], []
+    for side, (ids, own) in enumerate(zip(sides, ends, strict=True)):
+        group = np.searchsorted(shared, own)
+        inside, last = (labels[ids] for labels in aligner.labels[side])
+        words.append(np.where(shared[group] == own, last, inside) if len(ids) else inside)
+        groups.append(2 * group + side)
+    ordered = np.concatenate(words)[np.argsort(np.concatenate(groups), kind="stable")].tolist()
+    stops = np.cumsum(sizes).tolist()
+    return [hashlib.sha256(b"".join(ordered[start:stop])[:-1]).hexdigest() if stop > start else "" for start, stop in zip([0, *stops], stops, strict=False)]
+
+
+def planes_of(links: np.ndarray, second_size: int) -> pa.RecordBatch:
     """The postings of a block: per pair a bitmap of its documents (plane 0) and the planes of further links.
 
     Plane k from 1 on holds the documents whose number of further links has bit k - 1 set. Of a
     bitmap only the bytes with set bits are kept, with their places.
     """
-    order = np.lexsort((doc, pair))
-    pair, doc, further = pair[order], doc[order], times[order] - 1
-    kept = [np.ones(len(pair), bool), *(further >> k & 1 == 1 for k in range(int(further.max(initial=0)).bit_length()))]
+    keys, times = np.unique(links, return_counts=True)
+    further = times - 1
+    kept = [np.ones(len(keys), bool), *(further >> k & 1 == 1 for k in range(int(further.max(initial=0)).bit_length()))]
     made = []
     for plane, chosen in enumerate(kept):
-        own, at = pair[chosen], doc[chosen]
-        new_byte = np.flatnonzero(np.r_[True, (own[1:] != own[:-1]) | (at[1:] >> 3 != at[:-1] >> 3)][: len(own)])
-        bits = np.bitwise_or.reduceat((1 << (at & 7)).astype(np.uint8), new_byte)
-        places, owner = (at[new_byte] >> 3).astype("<u2"), own[new_byte]
-        new_pair = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]][: len(owner)])
-        offsets = np.r_[new_pair, len(owner)]
-        counts = np.add.reduceat(np.bitwise_count(bits).astype(np.int64), new_pair)
-        keys = owner[new_pair]
+        own = keys[chosen]
+        new_byte = np.flatnonzero(np.diff(own >> np.uint64(3), prepend=np.uint64(2**64 - 1)))
+        bits = np.bitwise_or.reduceat(np.uint8(1) << (own & np.uint64(7)).astype(np.uint8), new_byte) if len(own) else np.zeros(0, np.uint8)
+        places, pair = (own[new_byte] >> np.uint64(3)).astype("<u2"), own[new_byte] >> np.uint64(DOC_BITS)
+        new_pair = np.flatnonzero(np.diff(pair, prepend=np.uint64(2**64 - 1)))
+        offsets = np.r_[new_pair, len(pair)]
+        counts = np.diff(np.r_[0, np.cumsum(np.bitwise_count(bits), dtype=np.int64)][offsets])
+        a, b = np.divmod(pair[new_pair].astype(np.int64), second_size)
         made.append([
-            pa.array((keys >> np.uint64(32)).astype(np.int64)), pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)),
-            pa.array(np.full(len(keys), plane, np.int32)), pa.array(counts), binary(2 * offsets, places), binary(offsets, bits),
+            pa.array(a), pa.array(b), pa.array(np.full(len(a), plane, np.int32)), pa.array(counts), binary(2 * offsets, places), binary(offsets, bits),
         ])
     return pa.RecordBatch.from_arrays([pa.concat_arrays(column) for column in zip(*made, strict=True)], names=["a", "b", "plane", "n_docs", "places", "bits"])
 
@@ -177,7 +184,7 @@ def binary(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def index_links(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *, id_column: str = "doc_id", text_column: str = "text", block_postings: int = BLOCK_POSTINGS) -> DataFrame:
+def index_links(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *, id_column: str = "doc_id", text_column: str = "text", block_links: int = BLOCK_LINKS) -> DataFrame:
     """The inverted index, written to the checkpoint folder: a row per document and a row per block, pair and plane.
 
     Rows of documents have a null plane, those of postings a null slot, which is a document's place in its block.
@@ -197,20 +204,19 @@ def index_links(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *, id_
         block, slot, held, arrow = TaskContext.get().partitionId() << 32, 0, [], None
         for part in parts_by_size(batches):
             arrow = arrow or arrow_schema(part.schema.field(0).type)
-            found, pair, doc, times = align_texts(part.column(1).to_pylist(), aligner)
-            *counts, digest = zip(*found, strict=True)
-            values = [part.column(0), pa.array(np.arange(slot, slot + len(found))), *(pa.array(x, pa.int64()) for x in counts), pa.array(digest)]
-            yield rows(block, dict(enumerate(values, 1)), arrow, len(found))
-            held.append((pair, doc + slot, times))
-            slot += len(found)
-            if sum(len(x) for x, _, _ in held) >= block_postings or slot > BLOCK_DOCS - TEXTS_AT_ONCE:
-                yield from postings(block, held, arrow)
+            counts, digests, links = align_texts(part.column(1).to_pylist(), aligner)
+            values = [part.column(0), pa.array(np.arange(slot, slot + len(digests))), *map(pa.array, counts), pa.array(digests)]
+            yield rows(block, dict(enumerate(values, 1)), arrow, len(digests))
+            held.append(links + np.uint64(slot))
+            slot += len(digests)
+            if sum(map(len, held)) >= block_links or slot + TEXTS_AT_ONCE > 1 << DOC_BITS:
+                yield from postings(block, held, arrow, len(aligner.spelled))
                 block, slot, held = block + 1, 0, []
         if held:
-            yield from postings(block, held, arrow)
+            yield from postings(block, held, arrow, len(aligner.spelled))
 
-    def postings(block: int, held: list[tuple], arrow: pa.Schema) -> Iterator[pa.RecordBatch]:
-        made = planes_of(*(np.concatenate(x) for x in zip(*held, strict=True)))
+    def postings(block: int, held: list[np.ndarray], arrow: pa.Schema, second_size: int) -> Iterator[pa.RecordBatch]:
+        made = planes_of(np.concatenate(held), second_size)
         for first in range(0, made.num_rows, 50_000):
             part = made.slice(first, 50_000)
             yield rows(block, dict(enumerate(part.columns, half)), arrow, part.num_rows)
@@ -225,12 +231,12 @@ def index_links(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *, id_
 
 
 def parts_by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most TEXTS_AT_ONCE texts, and about CHARS_AT_ONCE bytes unless one text has more."""
+    """Slices of the batches with at most TEXTS_AT_ONCE texts, and about BYTES_AT_ONCE bytes unless one text has more."""
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
         first = held = 0
         for at, size in enumerate(sizes):
-            if at > first and (at - first == TEXTS_AT_ONCE or held + size > CHARS_AT_ONCE):
+            if at > first and (at - first == TEXTS_AT_ONCE or held + size > BYTES_AT_ONCE):
                 yield batch.slice(first, at - first)
                 first, held = at, 0
             held += size
@@ -249,12 +255,12 @@ def count_pairs(index: DataFrame) -> DataFrame:
 def score_block(table: pa.Table, id_column: str) -> pa.Table:
     """The documents of a block with n_best and count_sum, which its postings return to them."""
     is_posting = table.column("plane").is_valid()
-    docs, posts = table.filter(pa.compute.invert(is_posting)).sort_by("slot"), table.filter(is_posting).combine_chunks()
+    docs, posts = table.filter(pc.invert(is_posting)).sort_by("slot"), table.filter(is_posting).combine_chunks()
     count_sum, n_best = np.zeros(docs.num_rows, np.int64), np.zeros(docs.num_rows, np.int64)
     for first in range(0, posts.num_rows, 20_000):
         part = posts.slice(first, 20_000)
         bits = b"".join(part.column("bits").to_pylist())
-        sizes = pa.compute.binary_length(part.column("bits")).to_numpy()
+        sizes = pc.binary_length(part.column("bits")).to_numpy()
         places = np.frombuffer(b"".join(part.column("places").to_pylist()), "<u2").astype(np.int64)
         set_bits = np.unpackbits(np.frombuffer(bits, np.uint8).reshape(-1, 1), axis=1, bitorder="little")
         byte, bit = np.nonzero(set_bits)
@@ -267,7 +273,7 @@ def score_block(table: pa.Table, id_column: str) -> pa.Table:
     return kept.append_column("n_best", pa.array(n_best)).append_column("count_sum", pa.array(count_sum)).append_column("groups_sha256", docs.column("groups_sha256"))
 
 
-def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *, id_column: str = "doc_id", text_column: str = "text", block_postings: int = BLOCK_POSTINGS) -> DataFrame:
+def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *, id_column: str = "doc_id", text_column: str = "text", block_links: int = BLOCK_LINKS) -> DataFrame:
     """Per document: its id, n_a and n_b tokens, n_groups, n_links, n_best, count_sum and groups_sha256.
 
     A link's count is the number of links in all of `docs` with its pair of tokens; count_sum adds
@@ -277,7 +283,7 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes, *,
     have no tokens: zeros and an empty groups_sha256. Repeated rows count each time; an empty
     table gives no rows.
     """
-    index = index_links(docs, tokenizer_json, piece_model, id_column=id_column, text_column=text_column, block_postings=block_postings)
+    index = index_links(docs, tokenizer_json, piece_model, id_column=id_column, text_column=text_column, block_links=block_links)
     counts = count_pairs(index).select("a", "b", F.col("n_links").alias("_links"), "best")
     postings = index.where("plane IS NOT NULL").select("block", "a", "b", "plane", "places", "bits").join(counts, ["a", "b"]).drop("a", "b")
     rows = index.where("plane IS NULL").select("block", id_column, *StructType.fromDDL(DOCUMENT).names)

@@ -81,8 +81,8 @@ def test_alignment_equals_that_of_whole_texts(spark, byte_bpe, pieces):
     texts = [t if t is None or len(t) < 5000 else t[:5000] for t in ODD_TEXTS] + ["".join(random.choices(PARTS, k=random.randint(0, 40))) for _ in range(800)]
     docs = spark.createDataFrame([(n, t, 1) for n, t in enumerate(texts)], "doc_id long, text string, n_links int").repartition(3)
     rows, links, holders = expected(texts, byte_bpe, pieces)
-    for block_postings in (1_000_000, 500):
-        made = {r[0]: tuple(r)[1:] for r in align_documents(docs, byte_bpe, pieces, block_postings=block_postings).collect()}
+    for block_links in (3_000_000, 500):
+        made = {r[0]: tuple(r)[1:] for r in align_documents(docs, byte_bpe, pieces, block_links=block_links).collect()}
         assert made == dict(enumerate(rows))
     pairs = {(r.a, r.b): r for r in count_pairs(index_links(docs, byte_bpe, pieces)).collect()}
     assert {key: r.n_links for key, r in pairs.items()} == links
