@@ -26,7 +26,7 @@ from ordermart.sources.tables import read_table
 
 #: Known forms in the order in which findings at one place are listed; the last group is the value.
 KNOWN_FORMS = {
-    "assign": re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII),
+    "assign": re.compile(r"""(?=[pPsStTaA])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII),
     "access": re.compile(r"(AKIA[A-Z0-9]{16,})"),
     "hex": re.compile(r"([0-9a-f]{24,})"),
 }
@@ -35,7 +35,7 @@ ASSIGNED_CHARS = 6
 
 #: A run of letters and digits that is a finding only if one owner alone has it.
 MIXED = "mixed"
-MIXED_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
+MIXED_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 #: Bits per character of a mixed run at least; words and paths have fewer.
 MIXED_BITS = 3.5
 
@@ -50,7 +50,7 @@ def bits_per_character(value: str) -> float:
 
 def looks_random(value: str) -> bool:
     """Whether a run mixes digits with letters of both cases, as generated keys do."""
-    return not (value.islower() or value.isupper() or value.isdigit()) and bits_per_character(value) >= MIXED_BITS
+    return all(re.search(kind, value) for kind in ("[0-9]", "[a-z]", "[A-Z]")) and bits_per_character(value) >= MIXED_BITS
 
 
 def candidates(text: str) -> list[tuple[int, int, int, bytes]]:

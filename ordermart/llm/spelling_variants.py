@@ -8,7 +8,8 @@ are deletions seen from the other word.
 
 An edit near the start would meet the many branches near the root. So the trie holds every word
 twice, forwards and backwards, and each edit is looked for from the side on which it lies in the
-second half. The way up to the edit needs no walk then: it is the word's own prefix.
+second half. The way up to the edit needs no walk then: it is the word's own prefix. The first edges from
+the root tell direction and length, so a state only meets words that are as long as its edit asks.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ LETTERS = re.compile("[a-zÀ-ÿ]+")
 #: The first character of a path in the trie says in which direction it holds the word.
 FORWARDS, BACKWARDS = ">", "<"
 
+#: Characters of a path before the word: its direction and its length.
+HEAD = 2
+
 #: What follows a word in the trie; no word may hold it.
 END = "\x00"
 
@@ -90,20 +94,20 @@ def counted(counts: Counter[str]) -> pa.RecordBatch:
 
 
 def trie_paths(words: DataFrame) -> DataFrame:
-    """The two paths of every word, and the depths `half` and `size` between which it is edited.
+    """The two paths of every word, and `other`, the letter for the length of a word with one character less.
 
-    The middle character belongs to the way forwards.
+    Nodes of depths from `first` to before `last` are followed by a character that may be edited;
+    the middle one belongs to the way forwards.
     """
     size = F.char_length("word")
-    return words.select(
-        F.explode(
-            F.array(
-                F.struct(F.concat(F.lit(FORWARDS), "word", F.lit(END)).alias("path"), F.floor(size / 2).cast("int").alias("half")),
-                F.struct(F.concat(F.lit(BACKWARDS), F.reverse("word"), F.lit(END)).alias("path"), F.ceil(size / 2).cast("int").alias("half")),
-            )
-        ).alias("_way"),
-        size.alias("size"),
-    ).select("_way.*", "size")
+    letters = F.lit("".join(chr(0x100 + n) for n in range(WALKED_CHARS + 2)))
+    own, other = (F.substr(letters, size + n, F.lit(1)) for n in (2, 1))
+    ways = (
+        F.struct(F.concat(F.lit(FORWARDS), own, "word", F.lit(END)).alias("path"), F.floor(size / 2).alias("_half")),
+        F.struct(F.concat(F.lit(BACKWARDS), own, F.reverse("word"), F.lit(END)).alias("path"), F.ceil(size / 2).alias("_half")),
+    )
+    both = words.select(F.explode(F.array(*ways)).alias("_way"), size.alias("_size"), other.alias("other"))
+    return both.select("_way.path", "other", (F.col("_way._half") + HEAD).cast("int").alias("first"), (F.col("_size") + HEAD).alias("last"))
 
 
 def character(path: Column, at: int | Column) -> Column:
@@ -114,24 +118,25 @@ def character(path: Column, at: int | Column) -> Column:
 def next_states(paths: DataFrame, states: DataFrame | None, depth: int) -> DataFrame:
     """The states (path, node, shift) that reach depth + 1, given those at `depth`, with one edit each.
 
-    Depth counts the characters of a node, the direction included. Of a run of equal characters
-    only the last is deleted, since all give the same word.
+    Depth counts the characters of a node, HEAD included. Of a run of equal characters only the
+    last is deleted, since all give the same word.
     """
     path, node = F.col("path"), F.left("path", F.lit(depth))
     here, after = character(path, depth), character(path, depth + 1)
-    edited = paths.where((F.col("half") < depth) & (F.col("size") >= depth))
-    deleted = edited.where(here != after).select("path", F.concat(node, after).alias("node"), F.lit(1).alias("shift"))
-    moved = deleted
+    begun = paths.where(F.col("first") <= depth)
+    edited = begun.where(F.col("last") > depth)
+    shorter = F.concat(F.left("path", F.lit(1)), "other", F.substr(path, F.lit(HEAD + 1), F.lit(depth - HEAD)), after)
+    moved = edited.where(here != after).select("path", shorter.alias("node"), F.lit(1).alias("shift"))
     if states is not None:
-        onward = F.concat("node", F.substr(path, F.lit(depth + 1) + F.col("shift"), F.lit(1)))
-        moved = deleted.unionByName(states.select("path", onward.alias("node"), "shift"))
-    nodes = paths.where(F.col("size") >= depth - 1).select(F.left("path", F.lit(depth + 1)).alias("node")).distinct()
+        onward = F.concat("node", character(path, F.lit(depth) + F.col("shift")))
+        moved = moved.unionByName(states.select("path", onward.alias("node"), "shift"))
+    nodes = begun.where(F.col("last") >= depth).select(F.left("path", F.lit(depth + 1)).alias("node")).distinct()
     # An edge with the character behind it: only branches that go on as the word does are entered.
-    edges = paths.where(F.col("size") >= depth).select(node.alias("_from"), after.alias("_after"), here.alias("_by")).distinct()
+    edges = edited.select(node.alias("_from"), after.alias("_after"), here.alias("_by")).distinct()
     replaced = (
-        edited.withColumns({"_from": node, "_after": after})
+        edited.select("path", node.alias("_from"), after.alias("_after"), here.alias("_here"))
         .join(edges, ["_from", "_after"])
-        .where(F.col("_by") > here)
+        .where("_by > _here")
         .select("path", F.concat("_from", "_by").alias("node"), F.lit(0).alias("shift"))
     )
     return moved.join(nodes, "node", "left_semi").select("path", "node", "shift").unionByName(replaced)
@@ -143,9 +148,9 @@ def walk_trie(words: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "trie-levels")
     trie_paths(words).write.parquet(f"{folder}/paths")
     paths = spark.read.parquet(f"{folder}/paths")
-    least, most = paths.agg(F.min("half"), F.max("size")).first()
+    least, most = paths.agg(F.min("first"), F.max("last")).first()
     states, levels = None, []
-    for depth in range((least or 0) + 1, (most or 0) + 2):
+    for depth in range(least or 0, (most or -1) + 1):
         next_states(paths, states, depth).write.parquet(f"{folder}/level-{depth}")
         reached = spark.read.parquet(f"{folder}/level-{depth}")
         ended = F.endswith("node", F.lit(END))
@@ -155,7 +160,7 @@ def walk_trie(words: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "a string, b string")
 
     def word(path: Column) -> Column:
-        inner = F.substr(path, F.lit(2), F.char_length(path) - 2)
+        inner = F.substr(path, F.lit(HEAD + 1), F.char_length(path) - HEAD - 1)
         return F.when(path.startswith(FORWARDS), inner).otherwise(F.reverse(inner))
 
     return reduce(DataFrame.unionByName, levels).select(word(F.col("path")).alias("a"), word(F.col("node")).alias("b"))

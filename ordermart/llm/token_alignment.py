@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -121,11 +122,15 @@ def align_texts(texts: list[str], aligner: PairAligner) -> tuple[np.ndarray, lis
     """
     split = [chunks_of(text) for text in texts]
     known = aligner.memo.learn(set().union(*split))
-    made = [[known[chunk] for chunk in chunks] for chunks in split]
+    made = [[*map(known.__getitem__, chunks)] for chunks in split]
     made = [[] if None in found else found for found in made]
-    sides = [np.frombuffer(b"".join([ids[side] for found in made for ids in found]), np.uint32) for side in (0, 1)]
+    parts = [*zip(*chain.from_iterable(made), strict=True)] or [(), ()]
+    sides = [np.frombuffer(b"".join(own), np.uint32) for own in parts]
     counts = np.zeros((len(COUNTS), len(texts)), np.int64)
-    counts[:2] = [[sum([len(ids[side]) for ids in found]) // 4 for found in made] for side in (0, 1)]
+    stops = np.cumsum([len(found) for found in made])
+    for side, own in enumerate(parts):
+        sizes = np.r_[0, np.cumsum(np.fromiter(map(len, own), np.int64, len(own)) // 4)]
+        counts[side] = np.diff(sizes[stops], prepend=0)
     ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(aligner.lengths, sides, strict=True)]
     ending = np.zeros(1 + max((own[-1] for own in ends if len(own)), default=0), bool)
     for own in ends:
