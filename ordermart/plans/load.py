@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators.checks import check_all, first_broken_rule, missing_parent_keys
+from ordermart.operators.key_index import KeyIndex
 from ordermart.plans import runs
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.schema import SPECS, TABLES, TableSpec
@@ -192,7 +193,7 @@ def load_runs(docs: DataFrame, warehouse_dir: str, n_runs: int) -> list[tuple[in
     """
     spark = docs.sparkSession
     stored = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
-    row_keys = {name: _read_if_there(spark, table_location(warehouse_dir, name), "_row_key string")
+    row_keys = {name: KeyIndex(spark, table_location(warehouse_dir, name), f"{warehouse_dir.rstrip('/')}/_keys/{name}", "_row_key")
                 for name in ("dim_product_review", "fact_sales")}
     # Every table is settled and materialized before the first write, so the
     # appends below never feed back into the rows being computed.

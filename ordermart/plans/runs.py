@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import fold_key
 from ordermart.operators.checks import first_broken_rule
+from ordermart.operators.key_index import KeyIndex
 from ordermart.operators.keys import number_rows
 from ordermart.plans import warehouse
 from ordermart.schema import SPECS, TABLES
@@ -125,10 +126,10 @@ def _named(rows: DataFrame, name: Column, ids: DataFrame, column: str) -> DataFr
     return rows.join(ids, match, "left").withColumnRenamed("_id", column).drop("_name", "_since")
 
 
-def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys: dict[str, DataFrame | None]) -> Settled:
+def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys: dict[str, KeyIndex]) -> Settled:
     """Settle all rows that the runs of ``docs``, numbered in column ``_run``, offer to a warehouse.
 
-    ``row_keys`` holds the digests of stored reviews and sales as ``_row_key``.
+    ``row_keys`` indexes the digests of stored reviews and sales.
     """
     done: dict[str, DataFrame] = {}
     categories = warehouse.category_spellings(docs, BY)
@@ -159,8 +160,7 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
         rows = _mark_orphans(candidates.withColumn(key, F.lit(0)), "product_id", present("dim_product"))
         if name == "fact_sales":
             rows = _mark_orphans(rows, "customer_id", present("dim_customer"))
-        held = row_keys[name]
-        held = None if held is None else held.withColumnRenamed("_row_key", "_key")
+        held = None if stored[name] is None else row_keys[name].held(candidates.select(F.col("_row_key").alias("_key")))
         settled = settle(rows.withColumn("_key", F.col("_row_key")), name, held, F.col("_orphan"))
         inserted = settled.where(F.col("_status") == INSERTED).drop(key)
         numbered = number_rows(inserted, [RUN, "_first", "_row_key"], key, start=_largest(stored[name], key) + 1)

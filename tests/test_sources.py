@@ -1,5 +1,6 @@
 """CSV and JDBC sinks and the JSON Lines feed, on made-up rows."""
 
+import json
 import uuid
 
 import pytest
@@ -119,6 +120,39 @@ def test_arrays_beyond_the_size_of_a_variant_are_read_whole(spark, tmp_path):
     assert json_feed.read_json_arrays(spark, str(tmp_path)).select("doc.id").distinct().count() == 140
 
 
+@pytest.mark.parametrize("part_bytes", ["90", "100000"])
+def test_arrays_are_read_in_parts(spark, tmp_path, part_bytes):
+    # Made-up documents with quotes, brackets and escapes that look like borders.
+    notes = ["}] , [{", '\\"}', "\\\\", '{"', "", "é}中", "[[", '"', "}}}}", '\\"]']
+    docs = [{"id": n, "customer": {"id": n % 3, "lastName": note}, "products": [{"title": note, "reviews": [{}] * (n % 3)}]} for n, note in enumerate(notes * 3)]
+    (tmp_path / "a.json").write_text(json.dumps(docs, indent=1))
+    (tmp_path / "b.json").write_text(json.dumps([7, "}", *docs, [3], "]"], ensure_ascii=False) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": part_bytes, "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        read = json_feed.order_export_summary(spark, str(tmp_path))
+        if part_bytes != "100000":
+            assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        got = sorted(map(tuple, read.collect()))
+        assert json_feed.unreadable_arrays(spark, str(tmp_path)).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    want = [(n + 1, d["id"], 1, len(d["products"][0]["reviews"]), d["customer"]["id"], [d["products"][0]["title"]]) for n, d in enumerate(docs)]
+    assert got == sorted(want * 2)
+
+
+def test_repeated_names_keep_the_last_value(spark, tmp_path):
+    bodies = ['{"id":4,"note":1,"note":2}', '{"id":1,"customer":{"id":7,"id":8}}', '{"id":5,"id":6}']
+    feed = spark.createDataFrame([("f", n, text) for n, text in enumerate(bodies)], "file_name string, line_no bigint, body string")
+    want = [(False, 4, None, 0, None), (False, 1, None, 0, 8), (False, 6, None, 0, None)]
+    assert [tuple(r)[2:] for r in json_feed.scan_json(feed).orderBy("line_no").collect()] == want
+    (tmp_path / "array.json").write_text("[" + ",".join(bodies) + "]")
+    assert [r.doc.id for r in json_feed.read_json_arrays(spark, str(tmp_path)).orderBy("position").collect()] == [4, 1, 6]
+
+
 def test_files_that_are_no_array_are_listed(spark, tmp_path):
     # Made-up files: a cut one, an object, two arrays, quotes that JSON does not know, and two good ones.
     texts = {"cut": '[{"id": 1}, {"id"', "object": '{"id": 1}', "two": '[{"id": 1}][{"id": 2}]', "quotes": "[{'id': 1}]", "good": '[{"id": 1}, 5, null]', "none": "[]"}
