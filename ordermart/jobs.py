@@ -361,6 +361,15 @@ def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     return load_daily_batches(spark, data_dir, warehouse_dir)
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge the many small files of daily loads into few; without a warehouse, of one loaded here batch by batch."""
+    if warehouse_dir is None:
+        warehouse_dir = scratch_path(spark, "warehouse")
+        load.seed_warehouse(stored_snapshot(spark, data_dir), warehouse_dir)
+        load.load_daily_batches(_docs(spark, data_dir), warehouse_dir)
+    return load.compact_warehouse(spark, warehouse_dir)
+
+
 # --- sources and sinks ------------------------------------------------------
 
 def scan_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ Reviews and sales are stored with ``_row_key``, a digest of their raw values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from ordermart.operators.key_index import KeyIndex
 from ordermart.plans import runs
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.schema import SPECS, TABLES, TableSpec
+from ordermart.sources.versions import compact, publish, read_version
+
+#: Tables stored with a digest of their rows' raw values.
+WITH_ROW_KEY = ("dim_product_review", "fact_sales")
 
 
 def table_location(warehouse_dir: str, name: str) -> str:
@@ -30,8 +36,33 @@ def quarantine_location(warehouse_dir: str, name: str) -> str:
 
 
 def read_stored(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame | None:
-    """The stored table, or None when the warehouse does not hold it yet."""
-    return _read_if_there(spark, table_location(warehouse_dir, name), SPECS[name].struct_type())
+    """The stored table as readers see it now, or None when the warehouse does not hold it yet."""
+    return read_version(spark, warehouse_dir, name, SPECS[name].struct_type())
+
+
+def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge the files that loads left behind into few; no row changes and old files stay readable.
+
+    Returns (table_name, n_rows, files_before, files_after), counted as a new reader finds them.
+    """
+    def files() -> dict[str, int]:
+        return {name: len(table.inputFiles()) for name in SPECS if (table := read_stored(spark, warehouse_dir, name)) is not None}
+
+    before = files()
+    compact(spark, warehouse_dir, {name: T.StructType(SPECS[name].struct_type().fields + [T.StructField("_row_key", T.StringType())] * (name in WITH_ROW_KEY))
+                                   for name in SPECS})
+    after = files()
+    rows = [(name, read_stored(spark, warehouse_dir, name).count() if name in after else 0, before.get(name, 0), after.get(name, 0)) for name in SPECS]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, files_before bigint, files_after bigint")
+
+
+def publish_load(docs: DataFrame, warehouse_dir: str, publish_tables: Callable[[dict[str, DataFrame], str], int] = publish) -> int:
+    """Build the warehouse anew from ``docs`` and publish its valid rows as one version.
+
+    Readers see all nine tables change together. Returns the version's number.
+    """
+    flagged = flag_rows(build_warehouse(docs))
+    return publish_tables({spec.name: stored_columns(flagged[spec.name].where(F.col("_rule").isNull()), spec) for spec in TABLES}, warehouse_dir)
 
 
 def _read_if_there(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
@@ -194,7 +225,7 @@ def load_runs(docs: DataFrame, warehouse_dir: str, n_runs: int) -> list[tuple[in
     spark = docs.sparkSession
     stored = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
     row_keys = {name: KeyIndex(spark, table_location(warehouse_dir, name), f"{warehouse_dir.rstrip('/')}/_keys/{name}", "_row_key")
-                for name in ("dim_product_review", "fact_sales")}
+                for name in WITH_ROW_KEY}
     # Every table is settled and materialized before the first write, so the
     # appends below never feed back into the rows being computed.
     settled = runs.settle_runs(docs, stored, row_keys)
