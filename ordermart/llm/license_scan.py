@@ -20,6 +20,9 @@ from ordermart.sources.tables import read_table
 #: Characters that count as a space: ASCII punctuation and white space, typographic quotes and dashes.
 PUNCTUATION = "\t\r\x0b\f!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”‘’«»–—•·\xa0"
 
+#: What stands around a line in source code, as comments have it.
+COMMENT_MARKS = " \t\r#/*;!%-.<>"
+
 COPYRIGHT = r"^(copyright\b(?! (notice|holder|owner|law))|\(c\)|©|all rights reserved)"
 
 
@@ -27,7 +30,7 @@ def canonical_lines(text: Column) -> Column:
     """The canonical form of each line of a text, with copyright lines, titles and others without words left empty."""
     cleaned = F.ltrim(F.lower(text))
     lines = F.split(cleaned, "\n")
-    return F.transform(lines, lambda line: F.when(F.btrim(line).rlike(COPYRIGHT), F.lit("")).otherwise(canonical(line)))
+    return F.transform(lines, lambda line: F.when(F.btrim(line, F.lit(COMMENT_MARKS)).rlike(COPYRIGHT), F.lit("")).otherwise(canonical(line)))
 
 
 def canonical(line: Column) -> Column:

@@ -161,12 +161,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def quality_model(spark: SparkSession, data_dir: str, training_texts: int = TRAINING_TEXTS) -> QualityModel:
-    """A model trained on the quality labels of documents that are not held out."""
+    """A model trained on the quality labels of documents that are not held out.
+
+    Each labelled id gives one text at most, however often it or its label is repeated.
+    """
     labels = read_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts).select("doc_id", F.col("quality").alias("label"))
+    once = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
+    chosen = once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_texts)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    examples = documents.join(F.broadcast(chosen), "doc_id").orderBy("doc_id")
-    return train(examples)
+    examples = documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    return train(examples.orderBy("doc_id"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

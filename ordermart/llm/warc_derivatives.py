@@ -9,10 +9,12 @@ Record ids are made from the response's id, so a repeated task makes the same re
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -66,6 +68,42 @@ def split_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines) if value], body
 
 
+def whole_body(chunked: bytes) -> bytes:
+    """A body that was sent in chunks; raises ValueError if a chunk's size cannot be read."""
+    parts, at = [], 0
+    while True:
+        line, found, _ = chunked[at : at + 1024].partition(b"\r\n")
+        size = int(line.partition(b";")[0], 16)
+        if not found or size < 0:
+            raise ValueError("no chunk size")
+        if not size:
+            return b"".join(parts)
+        at += len(line) + 2
+        parts.append(chunked[at : at + size])
+        at += size + 2
+
+
+def unpacked(body: bytes, headers: list[tuple[str, str]]) -> bytes | None:
+    """The body without chunks and compression, or None if that cannot be undone."""
+    def named(header: str) -> list[str]:
+        return [x.strip().lower() for name, value in headers if name.lower() == header for x in value.split(",") if x.strip()]
+
+    try:
+        if "chunked" in named("transfer-encoding"):
+            body = whole_body(body)
+        for coding in reversed(named("content-encoding")):
+            if coding in ("gzip", "x-gzip"):
+                body = gzip.decompress(body)
+            elif coding == "deflate":
+                # Some servers leave out the header that the format asks for.
+                body = zlib.decompress(body, zlib.MAX_WBITS if body[:1] and body[0] & 15 == 8 else -zlib.MAX_WBITS)
+            elif coding != "identity":
+                return None
+    except (ValueError, EOFError, OSError, zlib.error):
+        return None
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body's text in its declared encoding, or in UTF-8; what cannot be read becomes U+FFFD."""
     named = CHARSET.search(content_type) or CHARSET.search(body[:1024].decode("latin-1"))
@@ -99,14 +137,18 @@ def record_name(kind: str, refers_to: str) -> str:
 
 
 def derive(source: dict[str, str], block: bytes) -> Iterator[tuple]:
-    """The records derived from one response, given its WARC headers and its HTTP message."""
+    """The records derived from one response, given its WARC headers and its HTTP message; none for other records."""
+    if source.get("WARC-Type", "response") != "response":
+        return
     status, headers, body = split_message(block)
     content_type = next((value for name, value in headers if name.lower() == "content-type"), "")
     fields = [("http-status", status), *((f"http-header-{name.lower()}", value) for name, value in headers)]
     fields += [(f"source-{name[5:].lower()}", source[name]) for name in ("WARC-Block-Digest", "WARC-Payload-Digest") if source.get(name)]
     if not source.get("WARC-Payload-Digest"):
         fields.append(("source-payload-digest", digest(body)))
-    text = None
+    text, body = None, unpacked(body, headers)
+    if body is None:
+        content_type = ""
     if content_type.lower().startswith(("text/html", "application/xhtml")):
         page = decoded(body, content_type)
         title = TITLE.search(page)
@@ -126,7 +168,8 @@ def derived_records(responses: DataFrame, *, key_column: str, headers_column: st
 
     `headers` maps WARC header names to values and `block` holds the HTTP message. `record` is
     the whole new record, ready to be written one after another to a WARC file. Bodies that are no
-    text, and null blocks, give a metadata record alone. Repeated responses give their records
+    text or are packed in an unknown way, and null blocks, give a metadata record alone; records that are no
+    responses give none. Digests are those of the body as received. Repeated responses give their records
     again; an empty table gives none. Other columns are not read.
     """
     types = [StringType()] * 6 + [LongType(), BinaryType()]
@@ -143,6 +186,8 @@ def derived_records(responses: DataFrame, *, key_column: str, headers_column: st
                     for at, (headers, block) in enumerate(zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True))
                     for record in derive(dict(headers or ()), block or b"")
                 ]
+                if not made:
+                    continue
                 at, *columns = zip(*made, strict=True)
                 arrays = [pa.array(values, kind) for values, kind in zip(columns, arrow_types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(at)), *arrays], names=schema.names)

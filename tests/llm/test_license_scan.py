@@ -43,3 +43,12 @@ def test_files_of_common_licences_are_whole_texts(spark):
 def test_no_python_runs(spark, odd_docs, capsys):
     scan_licenses(odd_docs, known_digests(spark, KNOWN_TEXTS)).explain()
     assert "Python" not in capsys.readouterr().out.replace("PythonRDD", "")
+
+
+def test_copyright_lines_may_be_comments(spark):
+    text = next(text for name, text in KNOWN_TEXTS if name == "MIT")
+    # Made-up owners.
+    texts = [f"{mark} Copyright (c) 2020 Jane Doe\n{text}" for mark in ("#", "//", " *", "--")]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = scan_licenses(docs, known_digests(spark, KNOWN_TEXTS)).where("whole_text").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(n, "MIT") for n in range(4)]

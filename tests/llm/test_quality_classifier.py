@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from ordermart.llm import quality_classifier
 from ordermart.llm.quality_classifier import QualityModel, buckets, held_out, scorer, spans, train
 from tests.llm.conftest import ODD_TEXTS
 
@@ -48,3 +49,11 @@ def test_equal_words_share_a_bucket():
 def test_a_third_is_held_out(spark):
     rows = spark.range(3000).select("id", held_out(F.col("id")).alias("held")).collect()
     assert all(row.held == (zlib.crc32(str(row.id).encode()) % 3 == 1) for row in rows)
+
+
+def test_repeated_rows_train_once(spark, tmp_path, monkeypatch):
+    docs = [(n, f"text {n}") for n in range(20)] + [(2, "text 2")] * 500
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(n, n % 2) for n in range(20)] * 3, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(quality_classifier, "train", lambda examples: examples.count())
+    assert quality_classifier.quality_model(spark, str(tmp_path), 5) == 5

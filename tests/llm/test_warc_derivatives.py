@@ -1,3 +1,6 @@
+import gzip
+import zlib
+
 from ordermart.llm.warc_derivatives import derive, derived_records, digest, plain_text
 
 #: A page made up for the test.
@@ -21,6 +24,23 @@ def test_elements_that_close_themselves_hide_nothing():
     assert [row[-1].partition(b"\r\n\r\n")[2] for row in derive({}, message)][1] == b"a\nb\nc\r\n\r\n"
 
 
+def test_packed_bodies_are_read():
+    page, raw = "<p>héllo</p>" * 50, zlib.compressobj(wbits=-15)
+    body = page.encode()
+    chunks = b"".join(b"%x;x=y\r\n%s\r\n" % (len(body[at : at + 100]), body[at : at + 100]) for at in range(0, len(body), 100)) + b"0\r\n\r\n"
+    packed = {
+        "Content-Encoding: gzip": gzip.compress(body), "Content-Encoding: deflate": zlib.compress(body), "content-encoding: Deflate": raw.compress(body) + raw.flush(),
+        "Transfer-Encoding: chunked": chunks, "X: y": body,
+    }
+    for header, sent in packed.items():
+        rows = list(derive({}, f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{header}\r\n\r\n".encode() + sent))
+        assert rows[1][-1].partition(b"\r\n\r\n")[2].decode() == "\n".join(["héllo"] * 50) + "\r\n\r\n"
+        assert f"source-payload-digest: {digest(sent)}".encode() in rows[0][-1]
+    for header, sent in (("Content-Encoding: br", body), ("Content-Encoding: gzip", body), ("Transfer-Encoding: chunked", body)):
+        assert [row[1] for row in derive({}, f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{header}\r\n\r\n".encode() + sent)] == ["metadata"]
+    assert list(derive({"WARC-Type": "request"}, b"GET / HTTP/1.1\r\n\r\n")) == []
+
+
 def parsed(record):
     """Headers and block of a WARC record."""
     head, _, rest = bytes(record).partition(b"\r\n\r\n")
