@@ -3,7 +3,7 @@
 A warehouse is a folder with one Parquet dataset per table name.  Loads stage
 every new row (checkpointed to the session's reliable checkpoint folder)
 before the first write, check rules on the staged rows, and write parents
-before children, so a stopped load can be finished by running it again.
+before children; ``reload_warehouse`` finishes a load that stopped half-way.
 Reviews and sales are stored with ``_row_key``, a digest of their raw values.
 """
 
