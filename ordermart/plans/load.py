@@ -40,6 +40,11 @@ def read_stored(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame
     return read_version(spark, warehouse_dir, name, SPECS[name].struct_type())
 
 
+def row_key_index(spark: SparkSession, warehouse_dir: str, name: str) -> KeyIndex:
+    """The index of the digests that a table of WITH_ROW_KEY holds."""
+    return KeyIndex(spark, table_location(warehouse_dir, name), f"{warehouse_dir.rstrip('/')}/_keys/{name}", "_row_key")
+
+
 def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Merge the files that loads left behind into few; no row changes and old files stay readable.
 
@@ -65,7 +70,7 @@ def publish_load(docs: DataFrame, warehouse_dir: str, publish_tables: Callable[[
     return publish_tables({spec.name: stored_columns(flagged[spec.name].where(F.col("_rule").isNull()), spec) for spec in TABLES}, warehouse_dir)
 
 
-def _read_if_there(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+def read_parquet_if_there(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     try:
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
@@ -224,8 +229,7 @@ def load_runs(docs: DataFrame, warehouse_dir: str, n_runs: int) -> list[tuple[in
     """
     spark = docs.sparkSession
     stored = {name: read_stored(spark, warehouse_dir, name) for name in SPECS}
-    row_keys = {name: KeyIndex(spark, table_location(warehouse_dir, name), f"{warehouse_dir.rstrip('/')}/_keys/{name}", "_row_key")
-                for name in WITH_ROW_KEY}
+    row_keys = {name: row_key_index(spark, warehouse_dir, name) for name in WITH_ROW_KEY}
     # Every table is settled and materialized before the first write, so the
     # appends below never feed back into the rows being computed.
     settled = runs.settle_runs(docs, stored, row_keys)
@@ -244,7 +248,7 @@ def _add_to_quarantine(rows: DataFrame, path: str) -> None:
     """Append the rows that the quarantine at ``path`` does not hold yet."""
     content = F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("_content")
     new = rows.distinct()
-    held = _read_if_there(rows.sparkSession, path, rows.schema)
+    held = read_parquet_if_there(rows.sparkSession, path, rows.schema)
     if held is not None:
         new = new.select("*", content).join(held.select(content), "_content", "left_anti").drop("_content").checkpoint()
     new.write.mode("append").parquet(path)
@@ -284,7 +288,7 @@ def load_daily_batches(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     """
     spark = docs.sparkSession
     progress_dir = f"{warehouse_dir.rstrip('/')}/_batches"
-    progress = _read_if_there(spark, progress_dir, AUDIT)
+    progress = read_parquet_if_there(spark, progress_dir, AUDIT)
     done = {r[0] for r in progress.select("batch_date").distinct().collect()} if progress is not None else set()
     # One row per calendar day: a bounded list for the driver.
     batches = sorted({r[0] for r in docs.select("batch_date").distinct().collect()} - done)
@@ -294,5 +298,5 @@ def load_daily_batches(docs: DataFrame, warehouse_dir: str) -> DataFrame:
         rows = [(batches[at], name, sum(c.values()), c.get(runs.INSERTED, 0), c.get(runs.SKIPPED, 0), c.get(runs.QUARANTINED, 0))
                 for at, name, c in counts]
         spark.createDataFrame(rows, AUDIT).coalesce(1).write.mode("append").parquet(progress_dir)
-    found = _read_if_there(spark, progress_dir, AUDIT)
+    found = read_parquet_if_there(spark, progress_dir, AUDIT)
     return found if found is not None else spark.createDataFrame([], AUDIT)

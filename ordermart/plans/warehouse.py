@@ -157,6 +157,11 @@ def product_tag_names(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return _clean_tags(docs, by).select(*by, "product_id", fold_key(F.col("tag")).alias("_k")).distinct()
 
 
+def product_tag_days(docs: DataFrame) -> DataFrame:
+    """The pairs of ``product_tag_names``, each with its first batch as ``arrived_on``."""
+    return _clean_tags(docs).groupBy("product_id", fold_key(F.col("tag")).alias("_k")).agg(F.min("batch_date").alias("arrived_on"))
+
+
 def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame) -> DataFrame:
     """Distinct (product_id, tag_id) over every appearance of every product.
 
@@ -209,10 +214,10 @@ def type_reviews(df: DataFrame) -> DataFrame:
         raw_digest(_REVIEW_TUPLE).alias("_row_key"))
 
 
-def build_dim_product_review(docs: DataFrame) -> DataFrame:
-    """Distinct product reviews keyed 1..N by first appearance (staged form)."""
+def build_dim_product_review(docs: DataFrame, placed: bool = False) -> DataFrame:
+    """Distinct product reviews keyed 1..N by first appearance (staged form), ``placed`` with that position as ``_first``."""
     keyed = number_rows(review_candidates(docs), ["_first", tie_break(_REVIEW_TUPLE)], "review_id")
-    return type_reviews(keyed).drop("_first")
+    return type_reviews(keyed if placed else keyed.drop("_first"))
 
 
 _CUSTOMER_FIELDS = {
@@ -308,23 +313,23 @@ def type_sales(df: DataFrame) -> DataFrame:
         raw_digest(_SALE_TUPLE).alias("_row_key"))
 
 
-def build_fact_sales(docs: DataFrame, dated: bool = False) -> DataFrame:
+def build_fact_sales(docs: DataFrame, dated: bool = False, placed: bool = False) -> DataFrame:
     """Distinct raw line tuples as sales, ``sale_id`` 1..N by first appearance (staged form).
 
     Identical lines of one order and replayed documents give one sale; a line
     whose total differs only by float noise is another sale.  With ``dated``, sale_date
-    is the day on which the first document with the sale arrived.
+    is the day on which the first document with the sale arrived. With ``placed``, ``_first`` is its position.
     """
     candidates = sale_candidates(docs)
     if dated:
         arrival = F.to_date(F.min("pos.received_at")).alias("sale_date")
         candidates = sale_lines(docs).groupBy(*_SALE_TUPLE).agg(F.min("pos").alias("_first"), arrival)
     keyed = number_rows(candidates, ["_first", tie_break(_SALE_TUPLE)], "sale_id")
-    return type_sales(keyed).drop("_first")
+    return type_sales(keyed if placed else keyed.drop("_first"))
 
 
-def build_warehouse(docs: DataFrame) -> dict[str, DataFrame]:
-    """All nine staged tables, keyed by table name."""
+def build_warehouse(docs: DataFrame, placed: bool = False) -> dict[str, DataFrame]:
+    """All nine staged tables, keyed by table name; ``placed`` keeps the first position of reviews and sales."""
     dim_category = build_dim_category(docs)
     dim_tag = build_dim_tag(docs)
     customers = first_customer_docs(docs).checkpoint()  # three tables come from it
@@ -335,9 +340,9 @@ def build_warehouse(docs: DataFrame) -> dict[str, DataFrame]:
         "dim_address": build_dim_address(customers),
         "dim_product": build_dim_product(docs, dim_category),
         "dim_customer": build_dim_customer(customers),
-        "dim_product_review": build_dim_product_review(docs),
+        "dim_product_review": build_dim_product_review(docs, placed),
         "bridge_product_tag": build_bridge_product_tag(docs, dim_tag),
-        "fact_sales": build_fact_sales(docs),
+        "fact_sales": build_fact_sales(docs, placed=placed),
     }
 
 

@@ -54,3 +54,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", "true").csv(path)
+
+
+def read_csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Every record of a CSV folder or file with a header line, however many fields it has.
+
+    The fields stand as text in ``columns``, and the record as ``record``. ``n_fields`` counts its fields;
+    surplus ones stand only in ``record``, and missing ones are null.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_damaged"]])
+    found = spark.read.options(**{**_OPTIONS, "nullValue": _READ_NULL, "emptyValue": ""}).option("multiLine", "true") \
+        .option("columnNameOfCorruptRecord", "_damaged").schema(schema).csv(path)
+    # Spark keeps the text of records with another number of fields. Commas outside of quotes part their fields.
+    outside = F.regexp_replace("_damaged", '"[^"]*"', "")
+    n_fields = F.char_length(F.regexp_replace(outside, "[^,]", "")) + 1
+    text = F.to_csv(F.struct(*columns), {name: value for name, value in _OPTIONS.items() if name != "header"})
+    return found.select(*columns, F.coalesce("_damaged", text).alias("record"), F.coalesce(n_fields, F.lit(len(columns))).alias("n_fields"))
