@@ -100,6 +100,7 @@ def sales_mart(docs: DataFrame, path: str) -> DataFrame:
     columns = ["sale_id", "sale_date", "order_id", "product_id", "product_title", "category_name", "tags", "customer_id",
                "customer_gender", "customer_job", "city", "state", "country", "quantity", "sales_total", "discount_total"]
     filled = wide.withColumn("tags", F.coalesce("tags", F.array().cast("array<string>")))
-    filled.repartition("sale_date").write.partitionBy("sale_date").parquet(path)
+    # Unlike a plain repartition, a rebalance lets Spark split a day with many sales over several tasks.
+    filled.hint("rebalance", F.col("sale_date")).write.partitionBy("sale_date").parquet(path)
     schema = filled.select(*columns).schema
     return docs.sparkSession.read.schema(schema).parquet(path).select(*columns)

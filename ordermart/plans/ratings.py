@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HELD_OUT_BUCKETS = 5
+#: With fewer rated reviews to learn from, their mean is predicted.
+LEAST_RATED = 100
 REG_PARAMS = (0.01, 0.3, 10.0)
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -47,20 +49,31 @@ def rating_pipeline(regression: LinearRegression) -> Pipeline:
     ])
 
 
+def training_reviews(features: DataFrame) -> DataFrame:
+    """The rated reviews that are not held out."""
+    return features.where(~F.col("held_out") & F.col("label").isNotNull())
+
+
 def train_rating_model(features: DataFrame) -> TrainValidationSplitModel:
-    """Fit on the rated reviews that are not held out."""
+    """Fit on the training reviews."""
     regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50)
     search = TrainValidationSplit(
         estimator=rating_pipeline(regression),
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
         evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
         trainRatio=0.8, seed=11)
-    return search.fit(features.where(~F.col("held_out") & F.col("label").isNotNull()))
+    return search.fit(training_reviews(features))
 
 
 def predict_review_rating(reviews: DataFrame) -> DataFrame:
-    """Every review with its received rating, the predicted one (0 to 5), and whether it was held out."""
+    """Every review with its received rating, the predicted one (0 to 5), and whether it was held out.
+
+    The predicted rating is null where no review is rated.
+    """
     features = review_features(reviews)
+    few = training_reviews(features).select("label").limit(LEAST_RATED).agg(F.count("label"), F.avg("label")).first()
+    if few[0] < LEAST_RATED:
+        return features.select("review_id", "product_id", "rating", F.lit(few[1]).cast("double").alias("predicted_rating"), "held_out")
     scored = train_rating_model(features).transform(features)
     return scored.select(
         "review_id", "product_id", "rating",

@@ -9,16 +9,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermart.functions import fold_key
 from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.plans import load, reports, warehouse
+from ordermart.schema import ORDER_SCHEMA
 from ordermart.sources import json_feed
 from ordermart.streaming import store
 
 LATENESS = "15 days"
 
+_POSITION = "pos struct<batch_date: date, received_at: timestamp_ntz, id: bigint"
+#: What the sinks keep, for readers that come before the first micro-batch is finished.
+DAY_ORDERS = "arrival_day date, id bigint, n_rows bigint, n_late bigint"
+ORDERS = "order_id bigint, first_batch_date date, first_received_at timestamp_ntz, n_rows bigint"
+DOCUMENTS = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *ORDER_SCHEMA.fields])
+SALES = ("order_id string, product_id bigint, customer_id bigint, quantity int, sales_total decimal(10,2), "
+         "discount_total decimal(10,2), _row_key string")
+PRODUCTS = f"product_id bigint, {_POSITION}, line_pos: int>, category string"
+SPELLINGS = f"name string, {_POSITION}, line_pos: int>"
+CUSTOMERS = f"customer_id bigint, {_POSITION}>, first_name string, last_name string"
+LOADS = "table_name string, stored_rows bigint, loaded_rows bigint, quarantined_rows bigint, batch_id int"
+
 
 def event_time(c: str = "received_at") -> F.Column:
     """Arrival time as an event-time timestamp (wall-clock UTC values, UTC session)."""
@@ -63,7 +77,7 @@ def start_arrivals_by_day(docs: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_arrivals_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = store.read_latest(spark, out_dir, "day_orders", ["arrival_day", "id"])
+    rows = store.read_latest(spark, out_dir, "day_orders", ["arrival_day", "id"], DAY_ORDERS)
     return rows.groupBy("arrival_day").agg(
         F.sum("n_rows").cast("bigint").alias("n_documents"),
         F.count("id").cast("bigint").alias("n_orders"),
@@ -94,7 +108,7 @@ def start_dedup_documents(docs: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_dedup_documents(spark: SparkSession, out_dir: str) -> DataFrame:
-    return store.read_batches(spark, out_dir, "orders").groupBy("order_id").agg(
+    return store.read_batches(spark, out_dir, "orders", schema=ORDERS).groupBy("order_id").agg(
         F.min("first_batch_date").alias("first_batch_date"), F.min("first_received_at").alias("first_received_at"),
         F.sum("n_rows").cast("bigint").alias("n_rows"))
 
@@ -124,7 +138,7 @@ def start_ingest_feed(lines: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    docs = store.read_batches(spark, out_dir, "documents")
+    docs = store.read_batches(spark, out_dir, "documents", schema=DOCUMENTS)
     return json_feed.ingest_summary(docs)
 
 
@@ -137,7 +151,7 @@ def _batch_sales(batch: DataFrame) -> DataFrame:
 
 def _all_sales(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every sale once, however many micro-batches brought it."""
-    return store.read_batches(spark, state_dir, "sales").dropDuplicates(["_row_key"])
+    return store.read_batches(spark, state_dir, "sales", schema=SALES).dropDuplicates(["_row_key"])
 
 
 def start_sales_by_category(docs: DataFrame, state_dir: str, checkpoint_dir: str,
@@ -182,8 +196,8 @@ def read_sales_by_category(spark: SparkSession, state_dir: str) -> DataFrame:
     named by the spelling with the smallest position.
     """
     sales = _all_sales(spark, state_dir)
-    products = store.read_first(spark, state_dir, "products", ["product_id"], "pos", ["category"])
-    spellings = store.read_first(spark, state_dir, "spellings", ["name"], "pos", [])
+    products = store.read_first(spark, state_dir, "products", ["product_id"], "pos", ["category"], PRODUCTS)
+    spellings = store.read_first(spark, state_dir, "spellings", ["name"], "pos", [], SPELLINGS)
     names = (spellings.groupBy(fold_key(F.col("name")).alias("_k"))
              .agg(F.min(F.struct("pos", "name")).alias("_m"))
              .select("_k", F.col("_m.name").alias("category_name")))
@@ -224,7 +238,7 @@ def start_sales_by_customer(docs: DataFrame, state_dir: str, checkpoint_dir: str
 
 def read_sales_by_customer(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current sales-by-customer result from the streaming state."""
-    customers = store.read_first(spark, state_dir, "customers", ["customer_id"], "pos", ["first_name", "last_name"])
+    customers = store.read_first(spark, state_dir, "customers", ["customer_id"], "pos", ["first_name", "last_name"], CUSTOMERS)
     return reports.sales_by_customer(_all_sales(spark, state_dir), customers)
 
 
@@ -251,4 +265,4 @@ def start_load_orders(docs: DataFrame, warehouse_dir: str, checkpoint_dir: str,
 
 def read_load_progress(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Per committed micro-batch and table: stored, loaded and quarantined rows."""
-    return store.read_batches(spark, f"{warehouse_dir}/_stream", "loads", keep_batch_id=True)
+    return store.read_batches(spark, f"{warehouse_dir}/_stream", "loads", keep_batch_id=True, schema=LOADS)

@@ -18,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def new_attempt() -> str:
@@ -54,8 +55,16 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int, attempt: st
 
 
 def read_batches(spark: SparkSession, root: str, table: str, before: int | None = None,
-                 keep_batch_id: bool = False) -> DataFrame | None:
-    """Rows of committed attempts (optionally only of batches with id < ``before``)."""
+                 keep_batch_id: bool = False, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """Rows of committed attempts (optionally only of batches with id < ``before``).
+
+    Before the first commit this is an empty table of the given ``schema``, or None without one.
+    """
+    rows = _committed_rows(spark, root, table, before, keep_batch_id)
+    return spark.createDataFrame([], schema) if rows is None and schema is not None else rows
+
+
+def _committed_rows(spark: SparkSession, root: str, table: str, before: int | None, keep_batch_id: bool) -> DataFrame | None:
     marks = committed(spark, root)
     if marks is None:
         return None
@@ -70,21 +79,17 @@ def read_batches(spark: SparkSession, root: str, table: str, before: int | None
     return out if keep_batch_id else out.drop("batch_id")
 
 
-def read_latest(spark: SparkSession, root: str, table: str, keys: list[str]) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str, table: str, keys: list[str], schema: str) -> DataFrame:
     """Per key (nulls equal), the row version of the latest committed batch."""
-    rows = read_batches(spark, root, table, keep_batch_id=True)
-    if rows is None:
-        return None
+    rows = read_batches(spark, root, table, keep_batch_id=True, schema=f"{schema}, batch_id int")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
 def read_first(spark: SparkSession, root: str, table: str, keys: list[str], position: str,
-               values: list[str]) -> DataFrame | None:
+               values: list[str], schema: str) -> DataFrame:
     """Per key, the values with the smallest ``position`` over all committed batches."""
-    rows = read_batches(spark, root, table)
-    if rows is None:
-        return None
+    rows = read_batches(spark, root, table, schema=schema)
     packed = F.struct(F.col(position).alias(position), *[F.col(v) for v in values])
     return (rows.groupBy(*keys).agg(F.min(packed).alias("_m"))
             .select(*keys, *[F.col(f"_m.{c}").alias(c) for c in (position, *values)]))
