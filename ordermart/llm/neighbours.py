@@ -10,6 +10,7 @@ exact cosines of what it finds decide. Equal vectors share one node.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ordermart.session import checkpoint_dir
 from ordermart.sources.tables import read_table
 
-#: Distinct vectors in a shard, about, and queries searched together.
+#: Distinct vectors in a shard, about, and queries searched together in it.
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
 
@@ -188,31 +189,37 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, *, id_column: str =
         return named.where(F.col("id").isNotNull() & usable(F.col("vector"))).distinct()
 
     index = build_index(tidy(vectors), k).checkpoint()
-    shards = index.agg(F.max("shard")).first()[0]
-    asked = tidy(queries).checkpoint()
-    blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
-    asked = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards or 0)).cast("array<long>")))
-
-    def search(table: pa.Table) -> pa.Table:
-        row = {name: table.column(name)[0] for name in table.column_names}
-        wanted = row["queries"].values
-        names = wanted.field("id").to_numpy()
-        sought = matrix(pa.chunked_array([wanted.field("vector")]))
-        ids = row["ids"].as_py()
-        held = np.frombuffer(row["vectors"].as_py(), "<f8").reshape(len(ids), -1)
-        graph = np.frombuffer(row["graph"].as_py(), np.int32).reshape(len(ids), -1)
-        nodes, _ = beam_search(unit(held), graph, row["entry"].as_py(), unit(sought), beam)
-        found = []
-        for name, vector, near in zip(names.tolist(), sought, nodes[:, : 2 * k + 2], strict=True):
-            near = near[near >= 0]
-            scores = cosines(held[near], vector[None]).tolist()
-            own = [(-score, other) for score, node in zip(scores, near, strict=True) for other in ids[node] if other != name]
-            found += [(name, other, -score) for score, other in sorted(own)[:k]]
-        columns = zip(*found, strict=True) if found else ([], [], [])
-        return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)), pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
-
-    found = asked.join(index, "shard").groupBy("shard", "block").applyInArrow(search, "query_id long, id long, score double")
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    asked = tidy(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search one shard: its index is the first row, and queries follow."""
+        held = None
+        for batch in batches:
+            if held is None:
+                if batch.column("id")[0].is_valid:
+                    return  # no vector fell into this shard
+                row = {name: batch.column(name)[0].as_py() for name in ("vectors", "ids", "graph", "entry")}
+                ids, entry = row["ids"], row["entry"]
+                held = np.frombuffer(row["vectors"], "<f8").reshape(len(ids), -1)
+                points, graph = unit(held), np.frombuffer(row["graph"], np.int32).reshape(len(ids), -1)
+                batch = batch.slice(1)
+            for at in range(0, batch.num_rows, BLOCK_QUERIES):
+                part = batch.slice(at, BLOCK_QUERIES)
+                names, sought = part.column("id").to_pylist(), np.stack(part.column("vector").to_numpy(zero_copy_only=False))
+                nodes, _ = beam_search(points, graph, entry, unit(sought), beam)
+                found = []
+                for name, vector, near in zip(names, sought, nodes[:, : 2 * k + 2], strict=True):
+                    near = near[near >= 0]
+                    scores = cosines(held[near], vector[None]).tolist()
+                    own = [(-score, other) for score, node in zip(scores, near, strict=True) for other in ids[node] if other != name]
+                    found += [(name, other, -score) for score, other in sorted(own)[:k]]
+                columns = zip(*found, strict=True) if found else ([], [], [])
+                yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "id", "score"])
+
+    # A shard's index is sent once and meets the queries one batch after another.
+    met = index.unionByName(asked, allowMissingColumns=True).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("id")
+    found = met.mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
 

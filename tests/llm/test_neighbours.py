@@ -39,3 +39,9 @@ def test_equal_unusable_and_few_vectors(spark):
     two = table.where("vec_id IN (1, 20)")
     assert [(r.query_id, r.vec_id) for r in nearest(two, two, 5).orderBy("query_id").collect()] == [(1, 20), (20, 1)]
     assert nearest(table.limit(0), table, 3).count() == nearest(table, table.limit(0), 3).count() == 0
+
+
+def test_index_is_not_joined_with_the_queries(spark):
+    table = spark.createDataFrame([(n, [float(n), 1.0], "x") for n in range(100)], SCHEMA)
+    plan = nearest(table, table.where("vec_id % 50 = 0"), 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan
