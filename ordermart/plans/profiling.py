@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import double_to_decimal
 from ordermart.operators.keys import first_row_per_key
 from ordermart.operators.nested import doc_position, explode_line_fields, sized
+from ordermart.session import checkpoint_dir
 
 
 def _line_quantity_sum():
@@ -58,6 +59,20 @@ def late_arrivals_by_batch(docs: DataFrame) -> DataFrame:
                  F.max("delay_days").cast("int").alias("max_delay_days")))
 
 
+#: Bits of the bitmap that ids are looked up in: 16 MB at most, however many ids there are.
+ID_BITS = 1 << 27
+
+
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is in ``ids``, and a few others whose id has the same hash; nothing is shuffled."""
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bitmap"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == F.col("_bucket")) & is_set, "left_semi")
+
+
 def document_replays(docs: DataFrame) -> DataFrame:
     """Order ids received more than once, with batches and whether all copies are identical.
 
@@ -65,10 +80,11 @@ def document_replays(docs: DataFrame) -> DataFrame:
     batch columns.  A narrow first pass groups only ids, batch dates and two
     independent content hashes: copies whose hashes differ are not
     identical.  Only replayed ids whose hashes agree are then checked
-    exactly, by comparing the smallest and largest full content of the id,
-    so the full documents of the (few) replayed ids are shuffled instead of
-    every document.
+    exactly, by comparing the smallest and largest full content of the id.
+    A bitmap of those ids keeps nearly all other documents out of that
+    shuffle.
     """
+    checkpoint_dir(docs.sparkSession)
     content = F.struct(*[F.col(c) for c in docs.columns if c not in ("batch_date", "received_at", "id")])
     hashed = docs.select("id", "batch_date", F.xxhash64(content).alias("h1"), F.hash(content).alias("h2"))
     per_id = (hashed.groupBy("id")
@@ -77,9 +93,9 @@ def document_replays(docs: DataFrame) -> DataFrame:
                    F.min("batch_date").alias("first_batch"),
                    F.max("batch_date").alias("last_batch"),
                    ((F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))).alias("same_hash"))
-              .where(F.col("n_rows") > 1))
+              .where(F.col("n_rows") > 1).checkpoint())
     candidates = per_id.where("same_hash").select("id")
-    exact = (docs.join(candidates, "id", "left_semi")
+    exact = (likely_among(docs, candidates).join(candidates, "id", "left_semi")
              .select("id", content.alias("content"))
              .groupBy("id")
              .agg(F.min("content").eqNullSafe(F.max("content")).alias("identical")))

@@ -31,3 +31,12 @@ def test_reconciliation_flags_disagreeing_totals(spark):
     got = {r["order_id"] for r in profiling.order_total_reconciliation(to_df(spark, docs)).collect()}
     # Order 20 agrees (19.98 + 4 + 4), order 10 agrees, order 30 has null totals against zero sums.
     assert got == {30}
+
+
+def test_only_likely_replays_are_compared_in_full(spark):
+    docs = spark.range(-5000, 5000)
+    ids = spark.range(-5000, 5000, 100)
+    kept = profiling.likely_among(docs, ids)
+    assert {r.id for r in kept.collect()} == set(range(-5000, 5000, 100))
+    assert "Exchange hashpartitioning(id" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert profiling.likely_among(docs, ids.limit(0)).count() == 0
