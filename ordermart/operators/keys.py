@@ -19,6 +19,9 @@ from ordermart.session import checkpoint_dir
 
 ColumnLike = str | Column
 
+#: So many keys are sent to every task; more are joined by a shuffle.
+FEW_KEYS = 200_000
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,6 +46,16 @@ def first_row_per_key(df: DataFrame, keys: Sequence[str], position: ColumnLike,
     return agg.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in (position_name, *values)])
 
 
+def broadcast_few(keys: DataFrame) -> DataFrame:
+    """Computed and counted ``keys``, marked for a broadcast if they are few.
+
+    For keys that are usually few, such as those without a parent: rows joined with them then stay where they are.
+    """
+    checkpoint_dir(keys.sparkSession)
+    found = keys.checkpoint()
+    return F.broadcast(found) if found.count() <= FEW_KEYS else found
+
+
 def number_rows(df: DataFrame, order: Sequence[ColumnLike], name: str,
                 start: int = 1, type_name: str = "bigint") -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``, with no gaps.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import fold_key
 from ordermart.operators.checks import first_broken_rule
 from ordermart.operators.key_index import KeyIndex
-from ordermart.operators.keys import number_rows
+from ordermart.operators.keys import broadcast_few, number_rows
 from ordermart.plans import warehouse
 from ordermart.schema import SPECS, TABLES
 
@@ -88,14 +88,18 @@ def _present(settled: DataFrame, stored: DataFrame | None, column: str) -> DataF
     return new.unionByName(stored.select(F.col(column).alias("_parent"), F.lit(BEFORE).alias("_since")))
 
 
-def _mark_orphans(child: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+def _mark_orphans(child: DataFrame, column: str, parents: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Set ``_orphan`` where a non-null ``column`` has no parent by the row's run.
 
-    Only distinct keys are compared with the parents, so a hot key costs one row per run.
+    Only distinct keys are compared with the parents, so a hot key costs one row per run. A ``source``
+    that holds the same keys and is cheap to read lets them be compared first: the rows of ``child``
+    are then shuffled only where many keys lack a parent.
     """
-    wanted = child.select(F.col(column).alias("_parent"), F.col(RUN).alias("_at")).where("_parent IS NOT NULL").distinct()
+    wanted = (child if source is None else source).select(F.col(column).alias("_parent"), F.col(RUN).alias("_at")).where("_parent IS NOT NULL").distinct()
     missing = (wanted.join(parents, "_parent", "left").groupBy("_parent", "_at").agg(F.min("_since").alias("_since"))
                .where("_since IS NULL OR _since > _at").select("_parent", "_at", F.lit(True).alias("_missing")))
+    if source is not None:
+        missing = broadcast_few(missing)
     joined = child.join(missing, (F.col(column) == F.col("_parent")) & (F.col(RUN) == F.col("_at")), "left")
     before = F.col("_orphan") if "_orphan" in child.columns else F.lit(False)
     return joined.withColumn("_orphan", before | F.coalesce("_missing", F.lit(False))).drop("_parent", "_at", "_missing")
@@ -153,15 +157,18 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
     customer = _mark_orphans(warehouse.build_dim_customer(customers, BY), "demographics_id", present("dim_customer_demo"))
     keyed("dim_customer", _mark_orphans(customer, "address_id", present("dim_address")), F.col("_orphan"))
 
+    lines = warehouse.sale_lines(docs, BY)
     for name, key, candidates in (
         ("dim_product_review", "review_id", warehouse.type_reviews(warehouse.review_candidates(docs, BY))),
         ("fact_sales", "sale_id", warehouse.type_sales(warehouse.sale_candidates(docs, BY))),
     ):
-        rows = _mark_orphans(candidates.withColumn(key, F.lit(0)), "product_id", present("dim_product"))
+        rows = _mark_orphans(candidates.withColumn(key, F.lit(0)), "product_id", present("dim_product"), lines)
         if name == "fact_sales":
-            rows = _mark_orphans(rows, "customer_id", present("dim_customer"))
+            rows = _mark_orphans(rows, "customer_id", present("dim_customer"), lines)
         held = None if stored[name] is None else row_keys[name].held(candidates.select(F.col("_row_key").alias("_key")))
         settled = settle(rows.withColumn("_key", F.col("_row_key")), name, held, F.col("_orphan"))
+        raw = [c for c in settled.columns if c.startswith("_src_")]
+        settled = settled.drop("_key", "_orphan", *raw)  # needed for the rules alone
         inserted = settled.where(F.col("_status") == INSERTED).drop(key)
         numbered = number_rows(inserted, [RUN, "_first", "_row_key"], key, start=_largest(stored[name], key) + 1)
         done[name] = settled.where(F.col("_status") != INSERTED).withColumn(key, F.lit(None).cast("bigint")).unionByName(numbered)

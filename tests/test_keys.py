@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ordermart.operators import keys
 from ordermart.operators.keys import first_row_per_key, number_rows
 
 
@@ -33,3 +34,16 @@ def test_first_row_per_key_takes_smallest_position(spark):
                                "k int, pos int, v string")
     got = sorted(map(tuple, first_row_per_key(df, ["k"], "pos", ["v"]).collect()), key=repr)
     assert got == sorted([(1, 1, "a"), (2, 5, "x"), (None, 1, "n")], key=repr)
+
+
+def test_rows_joined_with_few_keys_stay_where_they_are(spark, monkeypatch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, moved in ((3, False), (2, True)):
+            monkeypatch.setattr(keys, "FEW_KEYS", most)
+            joined = spark.range(100).join(keys.broadcast_few(spark.range(3)), "id")
+            assert ("SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()) == moved
+            assert joined.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
