@@ -166,12 +166,15 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
         if name == "fact_sales":
             rows = _mark_orphans(rows, "customer_id", present("dim_customer"), lines)
         held = None if stored[name] is None else row_keys[name].held(candidates.select(F.col("_row_key").alias("_key")))
-        settled = settle(rows.withColumn("_key", F.col("_row_key")), name, held, F.col("_orphan"))
+        # Digests travel as bytes, half as long as their text.
+        held = None if held is None else held.select(F.unhex("_key").alias("_key"))
+        settled = settle(rows.withColumn("_key", F.unhex("_row_key")).drop("_row_key"), name, held, F.col("_orphan"))
         raw = [c for c in settled.columns if c.startswith("_src_")]
-        settled = settled.drop("_key", "_orphan", *raw)  # needed for the rules alone
+        settled = settled.drop("_orphan", *raw)  # needed for the rules alone
         inserted = settled.where(F.col("_status") == INSERTED).drop(key)
-        numbered = number_rows(inserted, [RUN, "_first", "_row_key"], key, start=_largest(stored[name], key) + 1)
-        done[name] = settled.where(F.col("_status") != INSERTED).withColumn(key, F.lit(None).cast("bigint")).unionByName(numbered)
+        numbered = number_rows(inserted, [RUN, "_first", "_key"], key, start=_largest(stored[name], key) + 1)
+        others = settled.where(F.col("_status") != INSERTED).withColumn(key, F.lit(None).cast("bigint"))
+        done[name] = others.unionByName(numbered).withColumn("_row_key", F.lower(F.hex("_key"))).drop("_key")
 
     pairs = _named(warehouse.product_tag_names(docs, BY), F.col("_k"), tag_ids, "tag_id")
     pairs = _mark_orphans(pairs, "product_id", present("dim_product"))
