@@ -82,7 +82,7 @@ def read_version(spark: SparkSession, folder: str, name: str, schema: T.StructTy
 def compact(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType], file_bytes: int = FILE_BYTES) -> int:
     """Rewrite what readers see now into few files, as a new version; returns its number.
 
-    A table gets one file for each full ``file_bytes`` that it takes, one at least. Readers who
+    A table gets at most one file for each full ``file_bytes`` that it takes, one at least. Readers who
     began earlier finish on the old files, which stay. A load may run at the same time: what it
     appends after the tables were listed is read beside the new version.
     """
@@ -96,7 +96,7 @@ def compact(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType
         taken[name] = sorted(set(files) & set(own.inputFiles())) if own is not None else []
         taken[name] += _taken_before(spark, folder, name)
         size = now.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).distinct().agg(F.sum("size")).first()[0]
-        tables[name] = now.repartition(max(1, (size or 0) // file_bytes))
+        tables[name] = now.coalesce(max(1, (size or 0) // file_bytes))  # merges files without a shuffle
     return publish(tables, folder, taken) if tables else latest_version(spark, folder)
 
 

@@ -5,6 +5,7 @@ import pytest
 from ordermart.plans import load
 from ordermart.schema import SPECS
 from ordermart.session import scratch_path
+from ordermart.sources import versions
 from ordermart.sources.versions import compact, latest_version, publish, read_version
 from tests.docs import golden_docs, to_df
 
@@ -42,6 +43,15 @@ def test_many_small_loads_end_in_few_files(spark, tmp_path):
     assert read_version(spark, folder, "t", schemas["t"]).count() == 23
 
 
+def test_compaction_merges_files_without_a_shuffle(spark, tmp_path, monkeypatch):
+    spark.range(1000).repartition(10).write.parquet(f"{tmp_path}/t")
+    written = {}
+    monkeypatch.setattr(versions, "publish", lambda tables, folder, taken: written.update(tables))
+    compact(spark, str(tmp_path), {"t": spark.range(1).schema})
+    assert "Exchange" not in written["t"]._jdf.queryExecution().executedPlan().toString()
+    assert written["t"].rdd.getNumPartitions() == 1 and written["t"].count() == 1000
+
+
 def test_a_compacted_warehouse_takes_further_loads(spark):
     wh, docs = scratch_path(spark, "wh"), to_df(spark, golden_docs())
     load.reload_warehouse(docs.limit(1), wh)
