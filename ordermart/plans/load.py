@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ordermart.operators.checks import check_all, first_broken_rule, missing_parent_keys
 from ordermart.operators.key_index import KeyIndex
+from ordermart.operators.keys import broadcast_few
 from ordermart.plans import runs
 from ordermart.plans.warehouse import build_warehouse
 from ordermart.schema import SPECS, TABLES, TableSpec
@@ -163,6 +164,8 @@ def flag_rows(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
             valid = flagged[fk.parent].where(F.col("_rule").isNull())
             missing = missing_parent_keys(df, fk.column, valid, fk.parent_column) \
                 .withColumn("_orphan", F.lit(True))
+            if spec.name in NUMBERED:
+                missing = broadcast_few(missing)
             df = (df.join(missing, F.col(fk.column) == F.col("_fk"), "left")
                     .withColumn("_rule", F.coalesce(F.col("_rule"),
                                                     F.when(F.col("_orphan"), F.lit("foreign_key"))))
