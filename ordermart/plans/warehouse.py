@@ -57,14 +57,21 @@ def _lines(docs: DataFrame, fields: dict[str, str], keep: tuple[str, ...] = ())
     return explode_line_fields(docs, fields, ["batch_date", "received_at", "id", *keep])
 
 
-def _clean_tags(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Stripped, non-blank tags of every line with product id and position."""
-    tags = _lines(docs, {"id": "id", "tags": "tags"}, by).select(
-        *by, F.col("line.id").alias("product_id"),
-        "batch_date", "received_at", "id", "line_pos",
-        F.posexplode("line.tags").alias("tag_pos", "raw_tag"))
-    return (tags.withColumn("tag", strip_unicode_space(F.col("raw_tag")))
-                .where(F.col("tag").isNotNull() & (F.length("tag") > 0)))
+def _clean_tag() -> Column:
+    """The stripped text of ``raw_tag``, null if it is blank.
+
+    Stripping and comparing without regard to case and accents cost far more than comparing
+    texts as they are, so rows are reduced to distinct raw tags first. Blank tags are dropped after
+    that, since Spark would move an earlier filter, and the stripping with it, to every line.
+    """
+    tag = strip_unicode_space(F.col("raw_tag"))
+    return F.when(F.length(tag) > 0, tag)
+
+
+def _product_tags(docs: DataFrame, by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every tag as received with its product id."""
+    return _lines(docs, {"id": "id", "tags": "tags"}, by).select(
+        *by, *keep, F.col("line.id").alias("product_id"), F.explode("line.tags").alias("raw_tag"))
 
 
 def category_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -74,7 +81,9 @@ def category_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """
     cats = _lines(docs, {"category": "category"}, by).select(
         *by, doc_position("line_pos").alias("pos"), F.col("line.category").alias("name"))
-    return (cats.groupBy(*by, fold_key(F.col("name")).alias("_k"))
+    # Few spellings are left for the costly comparison without case and accents.
+    return (first_appearance(cats, [*by, "name"], "pos", "pos")
+                .groupBy(*by, fold_key(F.col("name")).alias("_k"))
                 .agg(F.min(F.struct("pos", "name")).alias("_m"))
                 .select(*by, F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
 
@@ -87,9 +96,12 @@ def build_dim_category(docs: DataFrame) -> DataFrame:
 
 def tag_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One ``tag_name`` per stripped tag ignoring case and accents, spelled as first seen."""
-    tags = _clean_tags(docs, by).select(*by, doc_position("line_pos", "tag_pos").alias("pos"), "tag")
-    return (tags.groupBy(*by, fold_key(F.col("tag")).alias("_k"))
-                .agg(F.min(F.struct("pos", "tag")).alias("_m"))
+    tags = _lines(docs, {"tags": "tags"}, by).select(
+        *by, "batch_date", "received_at", "id", "line_pos", F.posexplode("line.tags").alias("tag_pos", "raw_tag"))
+    first = first_appearance(tags, [*by, "raw_tag"], doc_position("line_pos", "tag_pos"), "pos")
+    cleaned = first.withColumn("tag", _clean_tag())
+    return (cleaned.groupBy(*by, fold_key(F.col("tag")).alias("_k"))
+                .agg(F.min(F.when(F.col("tag").isNotNull(), F.struct("pos", "tag"))).alias("_m")).where("_m IS NOT NULL")
                 .select(*by, unfold(F.col("_m.tag")).alias("tag_name")))
 
 
@@ -154,12 +166,21 @@ def build_dim_product(docs: DataFrame, dim_category: DataFrame) -> DataFrame:
 
 def product_tag_names(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct pairs of product and tag name, as ``_k`` without regard to case and accents."""
-    return _clean_tags(docs, by).select(*by, "product_id", fold_key(F.col("tag")).alias("_k")).distinct()
+    # Spark would merge two plain distincts into one, over every line; the count keeps them apart.
+    raw = _product_tags(docs, by).groupBy(*by, "product_id", "raw_tag").agg(F.count(F.lit(1)).alias("_n")).where("_n > 0")
+    return _fold_tags(raw, [*by, "product_id"])
 
 
 def product_tag_days(docs: DataFrame) -> DataFrame:
     """The pairs of ``product_tag_names``, each with its first batch as ``arrived_on``."""
-    return _clean_tags(docs).groupBy("product_id", fold_key(F.col("tag")).alias("_k")).agg(F.min("batch_date").alias("arrived_on"))
+    days = _product_tags(docs, keep=("batch_date",)).groupBy("product_id", "raw_tag").agg(F.min("batch_date").alias("arrived_on"))
+    return _fold_tags(days, ["product_id"], F.min("arrived_on").alias("arrived_on"))
+
+
+def _fold_tags(raw: DataFrame, keys: list[str], *values: Column) -> DataFrame:
+    """Distinct non-blank tags of each key, as ``_k`` without regard to case and accents."""
+    merged = raw.withColumn("tag", _clean_tag()).groupBy(*keys, fold_key(F.col("tag")).alias("_same")).agg(F.min("tag").alias("tag"), *values)
+    return merged.where("tag IS NOT NULL").withColumn("_k", fold_key(F.col("tag"))).drop("_same", "tag")
 
 
 def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame) -> DataFrame:
@@ -341,7 +362,7 @@ def build_warehouse(docs: DataFrame, placed: bool = False) -> dict[str, DataFram
         "dim_product": build_dim_product(docs, dim_category),
         "dim_customer": build_dim_customer(customers),
         "dim_product_review": build_dim_product_review(docs, placed),
-        "bridge_product_tag": build_bridge_product_tag(docs, dim_tag),
+        "bridge_product_tag": build_bridge_product_tag(docs, dim_tag).checkpoint(),  # read again to look for missing parents
         "fact_sales": build_fact_sales(docs, placed=placed),
     }
 

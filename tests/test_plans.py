@@ -47,3 +47,11 @@ def test_numbering_is_range_partitioned_not_single_task(docs, spark):
     # single-partition step is that table's running total.
     text = plan_text(numbered)
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_names_are_folded_after_equal_texts_are_merged(docs):
+    bridge = warehouse.build_bridge_product_tag(docs, warehouse.build_dim_tag(docs))
+    for table in (warehouse.category_spellings(docs), warehouse.tag_spellings(docs), warehouse.product_tag_days(docs), bridge):
+        # What runs on every line lies between the scan and the exchange next to it.
+        per_line = plan_text(table).split("FileScan")[0].split("Exchange")[-1]
+        assert "Aggregate" in per_line and "UNICODE_CI_AI" not in per_line and "regexp_replace" not in per_line, per_line
