@@ -7,6 +7,9 @@ validation split of the training reviews, so a table whose ratings carry little
 signal gets a model close to the mean instead of an over-fitted one.  One review
 in five is held out from training by a hash of the review itself, so the split is
 repeatable and independent of partitioning.
+
+Words are split and hashed once. The search for the regularization then reads only
+the counts, however many models it fits.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import checkpoint_dir
+
 HELD_OUT_BUCKETS = 5
 #: With fewer rated reviews to learn from, their mean is predicted.
 LEAST_RATED = 100
@@ -38,12 +43,18 @@ def review_features(reviews: DataFrame) -> DataFrame:
         .alias("held_out"))
 
 
+def hash_words(features: DataFrame) -> DataFrame:
+    """Replace each comment by its word counts ``tf`` and each product by ``product_vec``, written once for all readers."""
+    checkpoint_dir(features.sparkSession)
+    words = RegexTokenizer(inputCol="comment", outputCol="words", pattern=WORD, gaps=False).transform(features)
+    counts = HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14).transform(words)
+    products = HashingTF(inputCol="product", outputCol="product_vec", numFeatures=1 << 14, binary=True).transform(counts)
+    return products.drop("comment", "words", "product").checkpoint()
+
+
 def rating_pipeline(regression: LinearRegression) -> Pipeline:
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="comment", outputCol="words", pattern=WORD, gaps=False),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="tfidf"),
-        HashingTF(inputCol="product", outputCol="product_vec", numFeatures=1 << 14, binary=True),
         VectorAssembler(inputCols=["tfidf", "product_vec"], outputCol="features"),
         regression,
     ])
@@ -54,15 +65,15 @@ def training_reviews(features: DataFrame) -> DataFrame:
     return features.where(~F.col("held_out") & F.col("label").isNotNull())
 
 
-def train_rating_model(features: DataFrame) -> TrainValidationSplitModel:
-    """Fit on the training reviews."""
+def train_rating_model(hashed: DataFrame) -> TrainValidationSplitModel:
+    """Fit on the training reviews of ``hash_words``."""
     regression = LinearRegression(featuresCol="features", labelCol="label", maxIter=50)
     search = TrainValidationSplit(
         estimator=rating_pipeline(regression),
         estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_PARAMS)).build(),
         evaluator=RegressionEvaluator(labelCol="label", metricName="rmse"),
         trainRatio=0.8, seed=11)
-    return search.fit(training_reviews(features))
+    return search.fit(training_reviews(hashed))
 
 
 def predict_review_rating(reviews: DataFrame) -> DataFrame:
@@ -74,7 +85,8 @@ def predict_review_rating(reviews: DataFrame) -> DataFrame:
     few = training_reviews(features).select("label").limit(LEAST_RATED).agg(F.count("label"), F.avg("label")).first()
     if few[0] < LEAST_RATED:
         return features.select("review_id", "product_id", "rating", F.lit(few[1]).cast("double").alias("predicted_rating"), "held_out")
-    scored = train_rating_model(features).transform(features)
+    hashed = hash_words(features)
+    scored = train_rating_model(hashed).transform(hashed)
     return scored.select(
         "review_id", "product_id", "rating",
         F.least(F.lit(5.0), F.greatest(F.lit(0.0), F.col("prediction"))).alias("predicted_rating"), "held_out")

@@ -53,3 +53,12 @@ def test_every_word_and_every_review_counts(spark):
     assert len(out) == len(rows)
     assert out[1000]["rating"] is None
     assert out[1000]["predicted_rating"] > 4 > 3 > out[1001]["predicted_rating"]
+
+
+def test_comments_are_split_once_for_all_models(spark):
+    rows = [(i, i % 3, i % 5, f"word{i % 7}") for i in range(40)]
+    reviews = spark.createDataFrame(rows, "review_id bigint, product_id bigint, review_rating int, review_comment string")
+    hashed = ratings.hash_words(ratings.review_features(reviews))
+    plan = hashed._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan and "comment" not in hashed.columns
+    assert hashed.count() == len(rows)
