@@ -150,14 +150,16 @@ def load_warehouse(docs: DataFrame, warehouse_dir: str) -> DataFrame:
     return violations
 
 
-def flag_rows(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def flag_rows(staged: dict[str, DataFrame], read_once: bool = False) -> dict[str, DataFrame]:
     """Add ``_rule`` to every staged table: the first rule each row breaks.
 
     A row is also flagged ``foreign_key`` when a non-null foreign key points
     to a parent that is flagged or absent, which carries a quarantine from
-    parents to their children.
+    parents to their children. With ``read_once``, tables that are no parents are
+    left to be computed by the caller's only use of them.
     """
     flagged: dict[str, DataFrame] = {}
+    parents = {fk.parent for spec in TABLES for fk in spec.foreign_keys}
     for spec in TABLES:
         df = staged[spec.name].withColumn("_rule", first_broken_rule(spec, staged[spec.name]))
         for fk in spec.foreign_keys:
@@ -170,7 +172,7 @@ def flag_rows(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
                     .withColumn("_rule", F.coalesce(F.col("_rule"),
                                                     F.when(F.col("_orphan"), F.lit("foreign_key"))))
                     .drop("_fk", "_orphan"))
-        flagged[spec.name] = df.checkpoint(eager=True)
+        flagged[spec.name] = df if read_once and spec.name not in parents else df.checkpoint(eager=True)
     return flagged
 
 

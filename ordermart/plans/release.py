@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions import fold_key
 from ordermart.operators.checks import row_key
+from ordermart.operators.keys import broadcast_few
 from ordermart.plans import warehouse
 from ordermart.plans.load import flag_rows, read_parquet_if_there, read_stored, row_key_index, stored_columns, table_location
 from ordermart.schema import SPECS, TABLES, TableSpec
+from ordermart.session import scratch_path
 from ordermart.sources.versions import publish, read_version
 
 #: Stands for the run of rows that were stored before.
@@ -40,23 +41,24 @@ def arriving_rows(docs: DataFrame) -> dict[str, DataFrame]:
 
     Rows that break a rule and their dependents are left out.
     """
-    day = F.min("batch_date").alias("arrived_on")
-    pairs = warehouse.product_tag_days(docs)
-    customers = docs.groupBy(F.col("customer.id").alias("_id")).agg(day)
-    products = docs.select("batch_date", F.explode("products.id").alias("_id")).groupBy("_id").agg(day)
-    categories = warehouse.category_spellings(docs).select(fold_key(F.col("category_name")).alias("_id"), F.col("_first.batch_date").alias("arrived_on"))
-    tags = pairs.groupBy(F.col("_k").alias("_id")).agg(F.min("arrived_on").alias("arrived_on"))
-    named = {"dim_category": (categories, fold_key(F.col("category_name"))), "dim_tag": (tags, fold_key(F.col("tag_name"))),
-             "dim_product": (products, F.col("product_id"))}
-    named |= {name: (customers, F.col(SPECS[name].key[0])) for name in ("dim_customer_demo", "dim_address", "dim_customer")}
-
-    valid = {name: table.where(F.col("_rule").isNull()) for name, table in flag_rows(warehouse.build_warehouse(docs, placed=True)).items()}
-    dated = {name: valid[name].join(days, key == F.col("_id")) for name, (days, key) in named.items()}
-    for name in ("dim_product_review", "fact_sales"):
-        dated[name] = valid[name].withColumn("arrived_on", F.col("_first.batch_date"))
-    tag_names = valid["dim_tag"].select("tag_id", fold_key(F.col("tag_name")).alias("_k"))
-    dated["bridge_product_tag"] = valid["bridge_product_tag"].join(pairs.join(tag_names, "_k").drop("_k"), ["product_id", "tag_id"])
-    return {spec.name: _kept(dated[spec.name], spec, F.col("arrived_on")).checkpoint() for spec in TABLES}
+    staged = warehouse.build_warehouse(docs, placed=True)
+    tag_days = staged["bridge_product_tag"].groupBy("tag_id").agg(F.min("arrived_on").alias("arrived_on"))
+    dated = {}
+    for name, table in flag_rows(staged, read_once=True).items():
+        valid = table.where(F.col("_rule").isNull())
+        if name == "dim_tag":
+            valid = valid.join(tag_days, "tag_id")
+        elif name != "bridge_product_tag":
+            valid = valid.withColumn("arrived_on", F.col("_first.batch_date"))
+        dated[name] = _written(_kept(valid, SPECS[name], F.col("arrived_on")))
+    return dated
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in columns, so that looking at keys or days alone is cheap."""
+    path = scratch_path(rows.sparkSession, "arrivals")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _kept(rows: DataFrame, spec: TableSpec, *more: Column) -> DataFrame:
@@ -80,14 +82,31 @@ def _unstored(arriving: DataFrame, spec: TableSpec, warehouse_dir: str) -> DataF
     spark = arriving.sparkSession
     waiting = read_waiting(spark, warehouse_dir, spec.name, arriving.schema)
     offered = arriving if waiting is None else arriving.unionByName(waiting.drop("missing"))
-    key = ["_row_key"] if "_row_key" in arriving.columns else list(spec.key)
-    first = Window.partitionBy(*key).orderBy("arrived_on", *spec.key)
-    once = offered.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth").checkpoint()
     if "_row_key" in arriving.columns:
+        once = _first_arrivals(offered, ["_row_key"], spec)
         held = row_key_index(spark, warehouse_dir, spec.name).held(once.select(F.col("_row_key").alias("_key")))
-        return once if held is None else once.join(held.withColumnRenamed("_key", "_row_key"), "_row_key", "left_anti")
+        if held is None:
+            return once
+        stored = once.select("_row_key").join(held.withColumnRenamed("_key", "_row_key"), "_row_key", "left_semi")
+        return once.join(broadcast_few(stored), "_row_key", "left_anti")
+    once = _earliest(offered, list(spec.key), spec).checkpoint()
     held = read_stored(spark, warehouse_dir, spec.name)
-    return once if held is None else once.join(held.select(*key), key, "left_anti")
+    return once if held is None else once.join(held.select(*spec.key), list(spec.key), "left_anti")
+
+
+def _earliest(offered: DataFrame, key: list[str], spec: TableSpec) -> DataFrame:
+    first = Window.partitionBy(*key).orderBy("arrived_on", *spec.key)
+    return offered.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth")
+
+
+def _first_arrivals(offered: DataFrame, key: list[str], spec: TableSpec) -> DataFrame:
+    """Each row once, with its first arrival. Few rows come twice: only those are shuffled, after a look at hashes of the keys."""
+    hashed = offered.withColumn("_hash", F.xxhash64(*key))
+    repeated = broadcast_few(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeated.isEmpty():
+        return offered
+    again = _earliest(hashed.join(repeated, "_hash", "left_semi"), key, spec)
+    return hashed.join(repeated, "_hash", "left_anti").unionByName(again).drop("_hash")
 
 
 def _settle(rows: DataFrame, spec: TableSpec, since: dict[str, DataFrame]) -> DataFrame:
@@ -100,12 +119,14 @@ def _settle(rows: DataFrame, spec: TableSpec, since: dict[str, DataFrame]) -> Da
         wanted = rows.select(F.col(fk.column).alias("_parent"), F.col("arrived_on").alias("_day")).where("_parent IS NOT NULL").distinct()
         late = (wanted.join(since[fk.parent], "_parent", "left").where("_since IS NULL OR _since > _day")
                 .withColumn("_lacks", F.when(F.col("_since").isNull(), F.concat(F.lit(f"{fk.parent} "), F.col("_parent").cast("string")))))
+        if "_row_key" in rows.columns:
+            late = broadcast_few(late)
         settled = settled.join(late, (F.col(fk.column) == F.col("_parent")) & (F.col("arrived_on") == F.col("_day")), "left")
         settled = settled.withColumns({
             "released_on": F.greatest("released_on", "_since"),
             "missing": F.when(F.col("_lacks").isNull(), F.col("missing")).otherwise(F.array_append("missing", F.col("_lacks"))),
         }).drop("_parent", "_day", "_since", "_lacks")
-    return settled.withColumn("released_on", F.when(F.size("missing") == 0, F.col("released_on"))).checkpoint()
+    return _written(settled.withColumn("released_on", F.when(F.size("missing") == 0, F.col("released_on"))))
 
 
 def store_arrivals(arriving: dict[str, DataFrame], warehouse_dir: str) -> None:

@@ -88,10 +88,10 @@ def category_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                 .select(*by, F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
 
 
-def build_dim_category(docs: DataFrame) -> DataFrame:
-    """Distinct categories; ``category_id`` is 1..N in order of first appearance."""
+def build_dim_category(docs: DataFrame, placed: bool = False) -> DataFrame:
+    """Distinct categories; ``category_id`` is 1..N in order of first appearance, ``placed`` with that position as ``_first``."""
     keyed = number_rows(category_spellings(docs), ["_first", "category_name"], "category_id", type_name="int")
-    return keyed.select("category_id", "category_name")
+    return keyed.select("category_id", "category_name", *(["_first"] if placed else []))
 
 
 def tag_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -158,10 +158,10 @@ def type_product(first: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return first.select(*cols)
 
 
-def build_dim_product(docs: DataFrame, dim_category: DataFrame) -> DataFrame:
-    """One row per product id with the attributes of its first line and its category key."""
+def build_dim_product(docs: DataFrame, dim_category: DataFrame, placed: bool = False) -> DataFrame:
+    """One row per product id with the attributes of its first line and its category key, ``placed`` with that line's position as ``_first``."""
     first = first_product_lines(docs)
-    return type_product(lookup_category(first, "category", dim_category))
+    return type_product(lookup_category(first, "category", dim_category), ("_first",) if placed else ())
 
 
 def product_tag_names(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -183,16 +183,16 @@ def _fold_tags(raw: DataFrame, keys: list[str], *values: Column) -> DataFrame:
     return merged.where("tag IS NOT NULL").withColumn("_k", fold_key(F.col("tag"))).drop("_same", "tag")
 
 
-def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame) -> DataFrame:
-    """Distinct (product_id, tag_id) over every appearance of every product.
+def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame, dated: bool = False) -> DataFrame:
+    """Distinct (product_id, tag_id) over every appearance of every product, ``dated`` with its first batch as ``arrived_on``.
 
     Pairs are reduced to distinct (product, tag name) map-side before the
     lookup, so hot products shuffle one row per tag.
     """
-    pairs = product_tag_names(docs)
+    pairs = product_tag_days(docs) if dated else product_tag_names(docs)
     tags = dim_tag.select("tag_id", fold_key(F.col("tag_name")).alias("_tk"))
     return (pairs.join(tags, F.col("_k") == F.col("_tk"), "inner")
-                 .select("product_id", "tag_id"))
+                 .select("product_id", "tag_id", *(["arrived_on"] if dated else [])))
 
 
 _REVIEW_TUPLE = ("product_id", "rating", "comment", "date", "reviewer_name", "reviewer_email")
@@ -350,19 +350,24 @@ def build_fact_sales(docs: DataFrame, dated: bool = False, placed: bool = False)
 
 
 def build_warehouse(docs: DataFrame, placed: bool = False) -> dict[str, DataFrame]:
-    """All nine staged tables, keyed by table name; ``placed`` keeps the first position of reviews and sales."""
-    dim_category = build_dim_category(docs)
+    """All nine staged tables, keyed by table name.
+
+    ``placed`` keeps the first position of each row as ``_first``; the bridge has its first batch as
+    ``arrived_on`` instead, and tags, which all come with a pair of the bridge, have neither.
+    """
+    first = ("_first",) if placed else ()
+    dim_category = build_dim_category(docs, placed)
     dim_tag = build_dim_tag(docs)
     customers = first_customer_docs(docs).checkpoint()  # three tables come from it
     return {
         "dim_category": dim_category,
         "dim_tag": dim_tag,
-        "dim_customer_demo": build_dim_customer_demo(customers),
-        "dim_address": build_dim_address(customers),
-        "dim_product": build_dim_product(docs, dim_category),
-        "dim_customer": build_dim_customer(customers),
+        "dim_customer_demo": build_dim_customer_demo(customers, first),
+        "dim_address": build_dim_address(customers, first),
+        "dim_product": build_dim_product(docs, dim_category, placed),
+        "dim_customer": build_dim_customer(customers, first),
         "dim_product_review": build_dim_product_review(docs, placed),
-        "bridge_product_tag": build_bridge_product_tag(docs, dim_tag).checkpoint(),  # read again to look for missing parents
+        "bridge_product_tag": build_bridge_product_tag(docs, dim_tag, placed).checkpoint(),  # read again to look for missing parents
         "fact_sales": build_fact_sales(docs, placed=placed),
     }
 

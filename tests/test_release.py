@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.plans import load, release
 from ordermart.schema import SPECS
@@ -66,3 +67,19 @@ def test_nothing_arriving_leaves_nothing_waiting(spark):
     release.store_arrivals(release.arriving_rows(to_df(spark, [])), wh)
     assert delayed(spark, wh) == []
     assert set(n_stored(spark, wh).values()) == {0}
+
+
+def test_rows_that_arrive_twice_are_stored_once_on_their_first_day(spark, arrivals):
+    early, late = arrivals
+    once, twice = scratch_path(spark, "wh"), scratch_path(spark, "wh")
+    again = {name: rows.unionByName(rows.withColumn("arrived_on", F.date_add("arrived_on", 1))) for name, rows in early.items()}
+    for wh, first in ((once, early), (twice, again)):
+        release.store_arrivals(first, wh)
+        release.store_arrivals(late, wh)
+    assert n_stored(spark, twice) == n_stored(spark, once)
+    assert delayed(spark, twice) == delayed(spark, once) != []
+
+
+def test_keys_of_arriving_rows_are_read_without_the_other_columns(arrivals):
+    early, _ = arrivals
+    assert all(rows.inputFiles() for name, rows in early.items() if name != "dim_category")
