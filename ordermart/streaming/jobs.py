@@ -16,6 +16,7 @@ from ordermart.functions import fold_key
 from ordermart.operators.nested import doc_position, explode_line_fields
 from ordermart.plans import load, reports, warehouse
 from ordermart.schema import ORDER_SCHEMA
+from ordermart.session import scratch_path
 from ordermart.sources import json_feed
 from ordermart.streaming import store
 
@@ -250,13 +251,18 @@ def start_load_orders(docs: DataFrame, warehouse_dir: str, checkpoint_dir: str,
 
     Every load inserts only absent rows, so a re-run batch adds nothing
     twice; the commit marker records finished batches.
+
+    A load reads its documents once for each table. Spark reads a micro-batch whole each
+    time, so it is written first; the load then reads only the fields that a table needs.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if store.is_committed(spark, f"{warehouse_dir}/_stream", batch_id):
             return
         attempt = store.new_attempt()
-        counts = load.reload_warehouse(batch, warehouse_dir)
+        arrived = scratch_path(spark, "arrived")
+        batch.write.parquet(arrived)
+        counts = load.reload_warehouse(spark.read.schema(batch.schema).parquet(arrived), warehouse_dir)
         store.write_batch(counts, f"{warehouse_dir}/_stream", "loads", batch_id, attempt)
         store.commit(spark, f"{warehouse_dir}/_stream", batch_id, attempt)
 

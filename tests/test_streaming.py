@@ -114,5 +114,22 @@ def test_stream_load_orders_adds_each_sale_once(spark, docs):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_stream_load_orders_reads_only_the_fields_that_a_table_needs(spark, docs, monkeypatch):
+    tmp = scratch_path(spark, "stream")
+    docs.coalesce(1).write.parquet(f"{tmp}/landing")
+    sources = []
+
+    def loaded(batch, _):
+        sources.append((batch.inputFiles(), batch.count()))
+        return spark.createDataFrame([], "table_name string, stored_rows bigint, loaded_rows bigint, quarantined_rows bigint")
+
+    monkeypatch.setattr(sj.load, "reload_warehouse", loaded)
+    stream = spark.readStream.schema(docs.schema).parquet(f"{tmp}/landing")
+    sj.start_load_orders(stream, f"{tmp}/wh", f"{tmp}/checkpoint", trigger_once=True).awaitTermination()
+    # Spark can leave out fields only where it reads files, not rows computed before.
+    (files, n_rows), = sources
+    assert files and n_rows == docs.count()
+
+
 def test_stream_schema_is_declared():
     assert "received_at" in ORDER_DOCS_SCHEMA.fieldNames()
