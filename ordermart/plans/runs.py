compact_warehouse: find missing parents without reading the documents again

Symptom: loading the daily batches and compacting the warehouse read the order documents twelve times and every stored table three times.
Evidence: over 0.01 GB of input, compact_warehouse read 662,182 rows. Looking for missing parents took three more scans of the order lines, tagged products were computed twice, and table sizes were added up row by row.
Fix: a run offers every parent that its rows refer to, so a parent is missing exactly where its own row was quarantined; those few rows are already there. Compaction takes sizes from one row per file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2215 -> 1951 s, shuffle 8.80 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.61 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 304 -> 304 MB; at 6 GB of input CPU 8882 -> 7007 s, shuffle 54.01 -> 35.91 GB, spill 0.00 -> 0.00 GB, read 18.39 -> 15.69 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2448 -> 2127 s, shuffle 8.76 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -80,27 +80,19 @@ def settle(offered: DataFrame, name: str, stored: DataFrame | None, orphan: Colu
             .drop("_since", "_held").checkpoint())
 
 
-def _present(settled: DataFrame, stored: DataFrame | None, column: str) -> DataFrame:
-    """Keys of valid parents as ``_parent``, and the run ``_since`` which they count."""
-    new = settled.where(F.col("_status") == INSERTED).select(F.col(column).alias("_parent"), F.col(RUN).alias("_since"))
-    if stored is None:
-        return new
-    return new.unionByName(stored.select(F.col(column).alias("_parent"), F.lit(BEFORE).alias("_since")))
+def _lacking(settled: DataFrame, column: str) -> DataFrame:
+    """Keys of parents that a run lacks, as ``_parent`` with the run ``_at``.
 
+    The documents that hold a child hold its parent too, so a run that needs a parent also offers it:
+    the parent is missing exactly where that offer was quarantined.
+    """
+    quarantined = settled.where((F.col("_status") == QUARANTINED) & F.col(column).isNotNull())
+    return broadcast_few(quarantined.select(F.col(column).alias("_parent"), F.col(RUN).alias("_at"), F.lit(True).alias("_missing")))
 
-def _mark_orphans(child: DataFrame, column: str, parents: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Set ``_orphan`` where a non-null ``column`` has no parent by the row's run.
 
-    Only distinct keys are compared with the parents, so a hot key costs one row per run. A ``source``
-    that holds the same keys and is cheap to read lets them be compared first: the rows of ``child``
-    are then shuffled only where many keys lack a parent.
-    """
-    wanted = (child if source is None else source).select(F.col(column).alias("_parent"), F.col(RUN).alias("_at")).where("_parent IS NOT NULL").distinct()
-    missing = (wanted.join(parents, "_parent", "left").groupBy("_parent", "_at").agg(F.min("_since").alias("_since"))
-               .where("_since IS NULL OR _since > _at").select("_parent", "_at", F.lit(True).alias("_missing")))
-    if source is not None:
-        missing = broadcast_few(missing)
-    joined = child.join(missing, (F.col(column) == F.col("_parent")) & (F.col(RUN) == F.col("_at")), "left")
+def _mark_orphans(child: DataFrame, column: str, lacking: DataFrame) -> DataFrame:
+    """Set ``_orphan`` where a non-null ``column`` has no parent by the row's run."""
+    joined = child.join(lacking, (F.col(column) == F.col("_parent")) & (F.col(RUN) == F.col("_at")), "left")
     before = F.col("_orphan") if "_orphan" in child.columns else F.lit(False)
     return joined.withColumn("_orphan", before | F.coalesce("_missing", F.lit(False))).drop("_parent", "_at", "_missing")
 
@@ -146,25 +138,25 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
         held = None if held is None else held.select(F.col(key).alias("_key"))
         done[name] = settle(offered.withColumn("_key", F.col(key)), name, held, orphan)
 
-    def present(name: str) -> DataFrame:
-        return _present(done[name], stored[name], SPECS[name].key[0])
+    def lacking(name: str) -> DataFrame:
+        return _lacking(done[name], SPECS[name].key[0])
 
     customers = warehouse.first_customer_docs(docs, BY).checkpoint()
     keyed("dim_customer_demo", warehouse.build_dim_customer_demo(customers, BY))
     keyed("dim_address", warehouse.build_dim_address(customers, BY))
     products = _named(warehouse.first_product_lines(docs, BY), fold_key(F.col("category")), category_ids, "category_id")
     keyed("dim_product", warehouse.type_product(products, BY), F.col("category_id").isNull())
-    customer = _mark_orphans(warehouse.build_dim_customer(customers, BY), "demographics_id", present("dim_customer_demo"))
-    keyed("dim_customer", _mark_orphans(customer, "address_id", present("dim_address")), F.col("_orphan"))
+    customer = _mark_orphans(warehouse.build_dim_customer(customers, BY), "demographics_id", lacking("dim_customer_demo"))
+    keyed("dim_customer", _mark_orphans(customer, "address_id", lacking("dim_address")), F.col("_orphan"))
 
-    lines = warehouse.sale_lines(docs, BY)
+    no_product, no_customer = lacking("dim_product"), lacking("dim_customer")
     for name, key, candidates in (
         ("dim_product_review", "review_id", warehouse.type_reviews(warehouse.review_candidates(docs, BY))),
         ("fact_sales", "sale_id", warehouse.type_sales(warehouse.sale_candidates(docs, BY))),
     ):
-        rows = _mark_orphans(candidates.withColumn(key, F.lit(0)), "product_id", present("dim_product"), lines)
+        rows = _mark_orphans(candidates.withColumn(key, F.lit(0)), "product_id", no_product)
         if name == "fact_sales":
-            rows = _mark_orphans(rows, "customer_id", present("dim_customer"), lines)
+            rows = _mark_orphans(rows, "customer_id", no_customer)
         held = None if stored[name] is None else row_keys[name].held(candidates.select(F.col("_row_key").alias("_key")))
         # Digests travel as bytes, half as long as their text.
         held = None if held is None else held.select(F.unhex("_key").alias("_key"))
@@ -177,7 +169,7 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
         done[name] = others.unionByName(numbered).withColumn("_row_key", F.lower(F.hex("_key"))).drop("_key")
 
     pairs = _named(warehouse.product_tag_names(docs, BY), F.col("_k"), tag_ids, "tag_id")
-    pairs = _mark_orphans(pairs, "product_id", present("dim_product"))
+    pairs = _mark_orphans(pairs, "product_id", no_product)
     held = stored["bridge_product_tag"]
     pair = F.struct("product_id", "tag_id")
     held = None if held is None else held.select(pair.alias("_key"))

@@ -95,8 +95,9 @@ def compact(spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType
         own = _read(spark, [f"{folder.rstrip('/')}/{name}"], schema)
         taken[name] = sorted(set(files) & set(own.inputFiles())) if own is not None else []
         taken[name] += _taken_before(spark, folder, name)
-        size = now.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")).distinct().agg(F.sum("size")).first()[0]
-        tables[name] = now.coalesce(max(1, (size or 0) // file_bytes))  # merges files without a shuffle
+        # One row per file: no file is opened to learn its length.
+        size = spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] if files else 0
+        tables[name] = now.coalesce(max(1, size // file_bytes))  # merges files without a shuffle
     return publish(tables, folder, taken) if tables else latest_version(spark, folder)
 
 

@@ -128,6 +128,34 @@ def test_batches_together_equal_batches_one_by_one(spark):
         assert stored(spark, together, spec.name) == stored(spark, apart, spec.name), spec.name
 
 
+def test_a_load_reads_the_documents_once_for_each_kind_of_row(spark):
+    docs, read = to_df(spark, golden_docs()), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    load.reload_warehouse(docs.mapInArrow(counted, docs.schema), scratch_path(spark, "wh"))
+    # Categories, tags, customers, products, reviews, sales and tagged products.
+    assert read.value == 7 * len(golden_docs())
+
+
+def test_rows_wait_for_a_valid_parent_and_need_none_for_null(spark):
+    docs = copy.deepcopy(golden_docs())
+    late = copy.deepcopy(docs[0])
+    late["id"], late["batch_date"] = 21, dt.date(2026, 1, 5)
+    docs[0]["products"][0]["title"] = None
+    docs[0]["customer"]["gender"] = "unknown"
+    docs[1]["products"][0]["id"] = None
+    docs[1]["customer"]["id"] = None
+    wh = scratch_path(spark, "wh")
+    got = audit_rows(load.load_daily_batches(to_df(spark, [*docs, late]), wh))
+    assert got[(dt.date(2026, 1, 2), "fact_sales")] == (3, 1, 0, 2)
+    assert got[(dt.date(2026, 1, 5), "fact_sales")] == (2, 2, 0, 0)
+    assert {(row[1], row[2]) for row in stored(spark, wh, "fact_sales")} == {("10", None), ("21", 3), ("21", 5)}
+
+
 def test_later_loads_lose_no_review_and_no_sale(spark):
     docs = copy.deepcopy(golden_docs())
     later = copy.deepcopy(docs[0])

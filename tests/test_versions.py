@@ -52,6 +52,14 @@ def test_compaction_merges_files_without_a_shuffle(spark, tmp_path, monkeypatch)
     assert written["t"].rdd.getNumPartitions() == 1 and written["t"].count() == 1000
 
 
+def test_compaction_gives_a_file_for_each_full_size(spark, tmp_path):
+    spark.range(4000).repartition(8).write.parquet(f"{tmp_path}/t")
+    size = sum(file.stat().st_size for file in (tmp_path / "t").glob("*.parquet"))
+    compact(spark, str(tmp_path), {"t": spark.range(1).schema}, file_bytes=size // 3)
+    now = read_version(spark, str(tmp_path), "t", spark.range(1).schema)
+    assert len(now.inputFiles()) == 3 and now.count() == 4000
+
+
 def test_a_compacted_warehouse_takes_further_loads(spark):
     wh, docs = scratch_path(spark, "wh"), to_df(spark, golden_docs())
     load.reload_warehouse(docs.limit(1), wh)
