@@ -28,9 +28,9 @@ def _col(c: ColumnLike) -> Column:
 
 
 def first_appearance(df: DataFrame, keys: Sequence[ColumnLike], position: ColumnLike,
-                     name: str = "_first") -> DataFrame:
-    """Distinct ``keys`` (nulls equal) with the smallest ``position`` of each."""
-    return df.groupBy(*keys).agg(F.min(_col(position)).alias(name))
+                     name: str = "_first", more: Sequence[Column] = ()) -> DataFrame:
+    """Distinct ``keys`` (nulls equal) with the smallest ``position`` of each, and ``more`` aggregates."""
+    return df.groupBy(*keys).agg(F.min(_col(position)).alias(name), *more)
 
 
 def first_row_per_key(df: DataFrame, keys: Sequence[str], position: ColumnLike,

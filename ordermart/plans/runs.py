@@ -58,26 +58,46 @@ class Settled:
         return union
 
 
-def settle(offered: DataFrame, name: str, stored: DataFrame | None, orphan: Column | None = None) -> DataFrame:
-    """Decide on every offered row of a table; ``offered`` and ``stored`` have a column ``_key``.
-
-    ``orphan`` marks rows that lack a parent. A row with a null key always breaks a rule.
-    """
+def _check(offered: DataFrame, name: str, stored: DataFrame | None, orphan: Column | None = None) -> DataFrame:
+    """Add the broken rule of each row as ``_rule``, and as ``_held`` whether its ``_key`` is stored."""
     rule = first_broken_rule(SPECS[name], offered)
     if orphan is not None:
         rule = F.coalesce(rule, F.when(orphan, F.lit("foreign_key")))
-    ruled = offered.withColumn("_rule", rule)
+    # Values as received are needed for the rules alone: they are dropped before rows are shuffled by key.
+    received = [c for c in offered.columns if c.startswith("_src_")]
+    ruled = offered.withColumn("_rule", rule).drop("_orphan", *received)
     if stored is None:
-        known = ruled.withColumn("_held", F.lit(False))
-    else:
-        held = stored.select("_key").distinct().withColumn("_held", F.lit(True))
-        known = ruled.join(held, "_key", "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
-    valid = F.when(F.col("_rule").isNull() & ~F.col("_held"), F.col(RUN))
-    since = F.min(valid).over(Window.partitionBy("_key"))
+        return ruled.withColumn("_held", F.lit(False))
+    held = stored.select("_key").distinct().withColumn("_held", F.lit(True))
+    return ruled.join(held, "_key", "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
+
+
+def _decide(known: DataFrame) -> DataFrame:
+    """Add ``_status``, given the run ``_since`` that inserts a row's key."""
     status = (F.when(F.col("_held") | (F.col(RUN) > F.col("_since")), SKIPPED)
               .when(F.col(RUN) == F.col("_since"), INSERTED).otherwise(QUARANTINED))
-    return (known.withColumn("_since", since).withColumn("_status", status)
-            .drop("_since", "_held").checkpoint())
+    return known.withColumn("_status", status).drop("_since", "_held")
+
+
+def settle(offered: DataFrame, name: str, stored: DataFrame | None, orphan: Column | None = None) -> DataFrame:
+    """Decide on every offered row of a table; ``offered`` and ``stored`` have a column ``_key``.
+
+    ``orphan`` marks rows that lack a parent. A row with a null key always breaks a rule.
+    """
+    known = _check(offered, name, stored, orphan)
+    valid = F.when(F.col("_rule").isNull() & ~F.col("_held"), F.col(RUN))
+    return _decide(known.withColumn("_since", F.min(valid).over(Window.partitionBy("_key")))).checkpoint()
+
+
+def settle_alike(offered: DataFrame, name: str, stored: DataFrame | None) -> DataFrame:
+    """Decide as ``settle`` does on rows that come once for all their ``_runs``, since they are the same in each.
+
+    ``_first`` holds the first run and position with all parents, null without any. Such rows need not
+    meet by key again, after the shuffle that made them distinct.
+    """
+    known = _check(offered, name, stored).withColumn("_since", F.when(F.col("_rule").isNull(), F.col(f"_first.{RUN}")))
+    decided = _decide(known.withColumn(RUN, F.explode("_runs")).drop("_runs"))
+    return decided.withColumn("_rule", F.coalesce("_rule", F.when(F.col("_status") == QUARANTINED, F.lit("foreign_key")))).checkpoint()
 
 
 def _lacking(settled: DataFrame, column: str) -> DataFrame:
@@ -128,7 +148,8 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
     ``row_keys`` indexes the digests of stored reviews and sales.
     """
     done: dict[str, DataFrame] = {}
-    categories = warehouse.category_spellings(docs, BY)
+    received = warehouse.received_categories(docs, BY).checkpoint()
+    categories = warehouse.category_spellings(docs, BY, received)
     done["dim_category"], category_ids = _names(categories, stored["dim_category"], "dim_category", ["_first"])
     done["dim_tag"], tag_ids = _names(warehouse.tag_spellings(docs, BY), stored["dim_tag"], "dim_tag", ["tag_name"])
 
@@ -144,25 +165,26 @@ def settle_runs(docs: DataFrame, stored: dict[str, DataFrame | None], row_keys:
     customers = warehouse.first_customer_docs(docs, BY).checkpoint()
     keyed("dim_customer_demo", warehouse.build_dim_customer_demo(customers, BY))
     keyed("dim_address", warehouse.build_dim_address(customers, BY))
-    products = _named(warehouse.first_product_lines(docs, BY), fold_key(F.col("category")), category_ids, "category_id")
+    # Spark joins names without regard to case and accents by a shuffle alone, so only the few names as received take part.
+    names = _named(received.select(F.col(RUN).alias("_at"), RUN, "name"), fold_key(F.col("name")), category_ids, "category_id").drop(RUN)
+    same_name = (F.col(RUN) == F.col("_at")) & (F.col("category") == F.col("name"))
+    products = warehouse.first_product_lines(docs, BY).join(broadcast_few(names), same_name, "left")
     keyed("dim_product", warehouse.type_product(products, BY), F.col("category_id").isNull())
     customer = _mark_orphans(warehouse.build_dim_customer(customers, BY), "demographics_id", lacking("dim_customer_demo"))
     keyed("dim_customer", _mark_orphans(customer, "address_id", lacking("dim_address")), F.col("_orphan"))
 
     no_product, no_customer = lacking("dim_product"), lacking("dim_customer")
+    reviews = _mark_orphans(warehouse.line_reviews(docs, BY), "product_id", no_product)
+    sales = _mark_orphans(_mark_orphans(warehouse.sale_lines(docs, BY), "product_id", no_product), "customer_id", no_customer)
+    first_offer, all_runs = F.when(~F.col("_orphan"), F.struct(RUN, "pos")), F.collect_set(RUN).alias("_runs")
     for name, key, candidates in (
-        ("dim_product_review", "review_id", warehouse.type_reviews(warehouse.review_candidates(docs, BY))),
-        ("fact_sales", "sale_id", warehouse.type_sales(warehouse.sale_candidates(docs, BY))),
+        ("dim_product_review", "review_id", warehouse.type_reviews(warehouse.review_candidates(docs, (), reviews, first_offer, (all_runs,)))),
+        ("fact_sales", "sale_id", warehouse.type_sales(warehouse.sale_candidates(docs, (), sales, first_offer, (all_runs,)))),
     ):
-        rows = _mark_orphans(candidates.withColumn(key, F.lit(0)), "product_id", no_product)
-        if name == "fact_sales":
-            rows = _mark_orphans(rows, "customer_id", no_customer)
         held = None if stored[name] is None else row_keys[name].held(candidates.select(F.col("_row_key").alias("_key")))
         # Digests travel as bytes, half as long as their text.
         held = None if held is None else held.select(F.unhex("_key").alias("_key"))
-        settled = settle(rows.withColumn("_key", F.unhex("_row_key")).drop("_row_key"), name, held, F.col("_orphan"))
-        raw = [c for c in settled.columns if c.startswith("_src_")]
-        settled = settled.drop("_orphan", *raw)  # needed for the rules alone
+        settled = settle_alike(candidates.withColumns({key: F.lit(0), "_key": F.unhex("_row_key")}).drop("_row_key"), name, held)
         inserted = settled.where(F.col("_status") == INSERTED).drop(key)
         numbered = number_rows(inserted, [RUN, "_first", "_key"], key, start=_largest(stored[name], key) + 1)
         others = settled.where(F.col("_status") != INSERTED).withColumn(key, F.lit(None).cast("bigint"))

@@ -74,15 +74,21 @@ def _product_tags(docs: DataFrame, by: tuple[str, ...] = (), keep: tuple[str, ..
         *by, *keep, F.col("line.id").alias("product_id"), F.explode("line.tags").alias("raw_tag"))
 
 
-def category_spellings(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def received_categories(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct category names as received, as ``name`` with the first position ``pos``."""
+    cats = _lines(docs, {"category": "category"}, by).select(
+        *by, doc_position("line_pos").alias("pos"), F.col("line.category").alias("name"))
+    return first_appearance(cats, [*by, "name"], "pos", "pos")
+
+
+def category_spellings(docs: DataFrame, by: tuple[str, ...] = (), received: DataFrame | None = None) -> DataFrame:
     """One ``category_name`` per category ignoring case and accents, with its first position.
 
-    Spelled as first seen; a null category is one row with a null name.
+    Spelled as first seen; a null category is one row with a null name. ``received`` are the
+    names of ``received_categories``, if they are there already.
     """
-    cats = _lines(docs, {"category": "category"}, by).select(
-        *by, doc_position("line_pos").alias("pos"), F.col("line.category").alias("name"))
     # Few spellings are left for the costly comparison without case and accents.
-    return (first_appearance(cats, [*by, "name"], "pos", "pos")
+    return ((received_categories(docs, by) if received is None else received)
                 .groupBy(*by, fold_key(F.col("name")).alias("_k"))
                 .agg(F.min(F.struct("pos", "name")).alias("_m"))
                 .select(*by, F.col("_m.pos").alias("_first"), F.col("_m.name").alias("category_name")))
@@ -198,14 +204,9 @@ def build_bridge_product_tag(docs: DataFrame, dim_tag: DataFrame, dated: bool =
 _REVIEW_TUPLE = ("product_id", "rating", "comment", "date", "reviewer_name", "reviewer_email")
 
 
-def review_candidates(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct raw review tuples with their first position ``_first``.
-
-    A line without reviews gives (product id, five nulls).  Raw values are
-    compared before typing, so reviews differing only in time of day stay two
-    rows.
-    """
-    reviews = (_lines(docs, {"id": "id", "reviews": "reviews"}, by)
+def line_reviews(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Raw review tuples of every line with their position; a line without reviews gives (product id, five nulls)."""
+    return (_lines(docs, {"id": "id", "reviews": "reviews"}, by)
                .select(*by, "batch_date", "received_at", "id", "line_pos",
                        F.col("line.id").alias("product_id"),
                        F.posexplode_outer("line.reviews").alias("review_pos", "r"))
@@ -213,7 +214,17 @@ def review_candidates(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
                        F.col("r.rating").alias("rating"), F.col("r.comment").alias("comment"),
                        F.col("r.date").alias("date"), F.col("r.reviewerName").alias("reviewer_name"),
                        F.col("r.reviewerEmail").alias("reviewer_email")))
-    return first_appearance(reviews, [*by, *_REVIEW_TUPLE], "pos")
+
+
+def review_candidates(docs: DataFrame, by: tuple[str, ...] = (), rows: DataFrame | None = None,
+                      position: str | Column = "pos", more: tuple[Column, ...] = ()) -> DataFrame:
+    """Distinct raw review tuples with their first position ``_first``, and ``more`` aggregates.
+
+    Raw values are compared before typing, so reviews differing only in time of
+    day stay two rows.  ``rows`` are those of ``line_reviews``, if the caller
+    added columns to them.
+    """
+    return first_appearance(line_reviews(docs, by) if rows is None else rows, [*by, *_REVIEW_TUPLE], position, more=more)
 
 
 def raw_digest(columns: tuple[str, ...]) -> Column:
@@ -315,9 +326,10 @@ def sale_lines(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.col("line.total").alias("total"), F.col("line.discountedTotal").alias("discounted_total"))
 
 
-def sale_candidates(docs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct raw sale tuples with their first position ``_first``."""
-    return first_appearance(sale_lines(docs, by), [*by, *_SALE_TUPLE], "pos")
+def sale_candidates(docs: DataFrame, by: tuple[str, ...] = (), rows: DataFrame | None = None,
+                    position: str | Column = "pos", more: tuple[Column, ...] = ()) -> DataFrame:
+    """Distinct raw sale tuples, as ``review_candidates`` gives reviews; ``rows`` are those of ``sale_lines``."""
+    return first_appearance(sale_lines(docs, by) if rows is None else rows, [*by, *_SALE_TUPLE], position, more=more)
 
 
 def type_sales(df: DataFrame) -> DataFrame:

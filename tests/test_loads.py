@@ -141,6 +141,20 @@ def test_a_load_reads_the_documents_once_for_each_kind_of_row(spark):
     assert read.value == 7 * len(golden_docs())
 
 
+def test_reviews_and_sales_are_settled_where_they_became_distinct(spark, monkeypatch):
+    docs, plans = to_df(spark, golden_docs()), []
+    checkpoint = type(docs).checkpoint
+
+    def noted(table, *args, **kwargs):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(table, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "checkpoint", noted)
+    load.reload_warehouse(docs, scratch_path(spark, "wh"))
+    for column in ("review_comment", "sales_total"):
+        assert max(plan.count("Exchange hashpartitioning") for plan in plans if column in plan) == 1
+
+
 def test_rows_wait_for_a_valid_parent_and_need_none_for_null(spark):
     docs = copy.deepcopy(golden_docs())
     late = copy.deepcopy(docs[0])
